@@ -1,0 +1,25 @@
+"""Presentation of job results."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..functions.columns import col
+
+#: Decimal places of reported statistics and metrics.
+REPORT_DIGITS = 6
+#: Decimal places of reported model weights, as in the stored parameter tables.
+WEIGHT_DIGITS = 4
+
+
+def rounded(df: DataFrame, digits: int = REPORT_DIGITS) -> DataFrame:
+    """Round every DOUBLE column to ``digits`` places (negative zero becomes zero)."""
+    out = []
+    for field in df.schema.fields:
+        c = col(field.name)
+        if isinstance(field.dataType, T.DoubleType):
+            c = (F.round(c, digits) + F.lit(0.0)).alias(field.name)
+        out.append(c)
+    return df.select(*out)
