@@ -211,3 +211,263 @@ def evaluate_all_registered(spark: SparkSession, base_dir: str) -> DataFrame:
             "run_id", "model_name", "version", F.lit(n_test).cast("bigint").alias("n_test"), "accuracy", "macro_f1"
         )
     )
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views under
+# their own names.
+
+#: Hold-out pairs with a known target, and the per-run label sets and counts.
+HOLDOUT_PAIRS_SQL = """
+labels AS (
+    SELECT DISTINCT ON (run_id, sample_id) run_id, sample_id, target FROM holdout_labels
+),
+preds AS (
+    SELECT DISTINCT ON (run_id, sample_id) run_id, sample_id, predicted FROM holdout_predictions
+),
+pairs AS (
+    SELECT l.run_id, l.sample_id, l.target, p.predicted FROM labels l JOIN preds p USING (run_id, sample_id)
+),
+known AS (SELECT * FROM pairs WHERE target IS NOT NULL),
+labelset AS (
+    SELECT DISTINCT run_id, target AS label FROM known
+    UNION SELECT DISTINCT run_id, predicted AS label FROM known
+),
+counts AS (SELECT run_id, target AS t, predicted AS p, count(*) AS n FROM known GROUP BY ALL),
+confusion AS (
+    SELECT a.run_id, a.label AS t, b.label AS p, coalesce(k.n, 0) AS n
+    FROM labelset a JOIN labelset b USING (run_id) LEFT JOIN counts k ON k.run_id = a.run_id AND k.t = a.label AND k.p = b.label
+),
+report AS (
+    SELECT l.run_id, l.label,
+           coalesce((SELECT sum(n) FROM counts c WHERE c.run_id = l.run_id AND c.t = l.label), 0) AS support,
+           coalesce((SELECT sum(n) FROM counts c WHERE c.run_id = l.run_id AND c.p = l.label), 0) AS predicted,
+           coalesce((SELECT sum(n) FROM counts c WHERE c.run_id = l.run_id AND c.t = l.label AND c.p = l.label), 0) AS tp
+    FROM labelset l
+),
+metrics AS (
+    SELECT run_id, label,
+           CASE WHEN predicted > 0 THEN tp::DOUBLE / predicted ELSE 0.0 END AS precision,
+           CASE WHEN support > 0 THEN tp::DOUBLE / support ELSE 0.0 END AS recall,
+           CASE WHEN predicted + support > 0 THEN 2.0 * tp / (predicted + support) ELSE 0.0 END AS f1,
+           support, predicted, tp
+    FROM report
+),
+averages AS (
+    SELECT run_id, 'macro avg' AS average, avg(precision) AS precision, avg(recall) AS recall, avg(f1) AS f1,
+           sum(support) AS support
+    FROM metrics GROUP BY run_id
+    UNION ALL
+    SELECT run_id, 'weighted avg', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+           sum(f1 * support) / sum(support), sum(support)
+    FROM metrics GROUP BY run_id
+),
+accuracy AS (
+    SELECT run_id, count(*) AS n_pairs, count(*) FILTER (WHERE target = predicted) AS n_correct,
+           count(*) FILTER (WHERE target = predicted)::DOUBLE / count(*) AS accuracy
+    FROM known GROUP BY run_id
+)"""
+
+#: Paired hold-out rows (target may be NULL).
+ALIGNED_PAIRS_SQL = f"""
+WITH {HOLDOUT_PAIRS_SQL}
+SELECT run_id, sample_id, target, predicted FROM pairs
+"""
+
+#: Dense confusion counts per run.
+RUN_CONFUSION_SQL = f"""
+WITH {HOLDOUT_PAIRS_SQL}
+SELECT run_id, CAST(t AS INTEGER) AS true_label, CAST(p AS INTEGER) AS predicted_label, CAST(n AS BIGINT) AS n
+FROM confusion
+"""
+
+#: Wide confusion matrix rows per run.
+RUN_CONFUSION_GRID_SQL = f"""
+WITH {HOLDOUT_PAIRS_SQL}
+SELECT run_id, CAST(t AS INTEGER) AS true_label,
+       CAST(list(p ORDER BY p) AS INTEGER[]) AS labels,
+       CAST(list(n ORDER BY p) AS BIGINT[]) AS counts
+FROM confusion GROUP BY run_id, t
+"""
+
+#: Share of pairs predicted correctly per run.
+RUN_ACCURACY_SQL = f"""
+WITH {HOLDOUT_PAIRS_SQL}
+SELECT run_id, CAST(n_pairs AS BIGINT) AS n_pairs, CAST(n_correct AS BIGINT) AS n_correct,
+       round(accuracy, 6) + 0.0 AS accuracy
+FROM accuracy
+"""
+
+#: Precision, recall, F1 and support per label of each run.
+RUN_CLASS_REPORT_SQL = f"""
+WITH {HOLDOUT_PAIRS_SQL}
+SELECT run_id, CAST(label AS INTEGER) AS label, round(precision, 6) + 0.0 AS precision,
+       round(recall, 6) + 0.0 AS recall, round(f1, 6) + 0.0 AS f1, CAST(support AS BIGINT) AS support,
+       CAST(predicted AS BIGINT) AS predicted, CAST(tp AS BIGINT) AS tp
+FROM metrics
+"""
+
+#: Macro and support-weighted averages per run.
+RUN_AVERAGES_SQL = f"""
+WITH {HOLDOUT_PAIRS_SQL}
+SELECT run_id, average, round(precision, 6) + 0.0 AS precision, round(recall, 6) + 0.0 AS recall,
+       round(f1, 6) + 0.0 AS f1, CAST(support AS BIGINT) AS support
+FROM averages
+"""
+
+#: The full report per run: labels as text, averages and accuracy.
+RUN_METRICS_TABLE_SQL = f"""
+WITH {HOLDOUT_PAIRS_SQL}
+SELECT run_id, CAST(label AS VARCHAR) AS label, round(precision, 6) + 0.0 AS precision,
+       round(recall, 6) + 0.0 AS recall, round(f1, 6) + 0.0 AS f1, CAST(support AS BIGINT) AS support
+FROM metrics
+UNION ALL
+SELECT run_id, average, round(precision, 6) + 0.0, round(recall, 6) + 0.0, round(f1, 6) + 0.0, CAST(support AS BIGINT)
+FROM averages
+UNION ALL
+SELECT run_id, 'accuracy', NULL, NULL, round(accuracy, 6) + 0.0, CAST(n_pairs AS BIGINT)
+FROM accuracy
+"""
+
+
+def stored_model_scores_sql(targets: str) -> str:
+    """CTEs scoring (run_id, sample_id) rows of a ``targets`` CTE with stored parameters.
+
+    Defines ``predictions(run_id, sample_id, predicted)`` for the targets whose
+    run has parameters and whose named features are all present and finite.
+    """
+    cases = " ".join(f"WHEN '{f}' THEN m.{f}" for f in FEATURES)
+    return f"""
+runs AS (SELECT DISTINCT ON (run_id) run_id, model_name, version, created_at, feature_names, classes FROM model_registry),
+params AS (SELECT DISTINCT run_id, param, class_label, feature, value FROM model_params),
+specimens AS (SELECT DISTINCT ON (sample_id) sample_id, {", ".join(FEATURES)} FROM measurements),
+{targets},
+run_features AS (SELECT run_id, unnest(feature_names) AS feature FROM runs),
+feature_values AS (
+    SELECT t.run_id, t.sample_id, f.feature,
+           CASE rtrim(regexp_replace(lower(f.feature), '[^a-z0-9]+', '_', 'g'), '_') {cases} END AS x
+    FROM (SELECT DISTINCT run_id, sample_id FROM targets) t
+    JOIN run_features f USING (run_id) JOIN specimens m USING (sample_id)
+),
+complete AS (
+    SELECT run_id, sample_id FROM feature_values GROUP BY run_id, sample_id
+    HAVING bool_and(x IS NOT NULL AND NOT isnan(x) AND NOT isinf(x))
+),
+z AS (
+    SELECT v.run_id, v.sample_id, v.feature, (v.x - mu.value) / sc.value AS z
+    FROM feature_values v JOIN complete USING (run_id, sample_id)
+    JOIN params mu ON mu.run_id = v.run_id AND mu.param = 'mean' AND mu.feature = v.feature
+    JOIN params sc ON sc.run_id = v.run_id AND sc.param = 'scale' AND sc.feature = v.feature
+),
+class_scores AS (
+    SELECT z.run_id, z.sample_id, w.class_label, sum(w.value * z.z) + any_value(b.value) AS score
+    FROM z JOIN params w ON w.run_id = z.run_id AND w.param = 'coef' AND w.feature = z.feature
+    JOIN params b ON b.run_id = z.run_id AND b.param = 'intercept' AND b.class_label = w.class_label
+    GROUP BY z.run_id, z.sample_id, w.class_label
+),
+vectors AS (SELECT run_id, count(*) AS k FROM params WHERE param = 'intercept' GROUP BY run_id),
+predictions AS (
+    SELECT s.run_id, s.sample_id,
+           CAST(CASE WHEN v.k = 1 AND s.score <= 0 THEN list_filter(r.classes, lambda c: c <> s.class_label)[1]
+                     ELSE s.class_label END AS INTEGER) AS predicted
+    FROM (SELECT *, row_number() OVER (PARTITION BY run_id, sample_id ORDER BY score DESC, class_label) AS rk
+          FROM class_scores) s
+    JOIN vectors v USING (run_id) JOIN runs r USING (run_id)
+    WHERE s.rk = 1
+)"""
+
+
+_PRESENT = " AND ".join(f"{f} IS NOT NULL AND NOT isnan({f}) AND NOT isinf({f})" for f in FEATURES)
+
+#: Kept measurements in the test split (as in preprocessing).
+TEST_SPECIMENS_SQL = f"""
+test_rows AS (
+    SELECT sample_id, target FROM (
+        SELECT *, row_number() OVER (ORDER BY md5('42:' || CAST(sample_id AS VARCHAR)), sample_id) AS rn,
+               count(*) OVER () AS n_kept
+        FROM (SELECT DISTINCT ON (sample_id) * FROM measurements)
+        WHERE {_PRESENT} AND target IS NOT NULL
+    ) WHERE rn <= CAST(ceil(0.2 * n_kept) AS BIGINT)
+)"""
+
+#: Agreement of re-scored hold-out specimens with the recorded predictions, per run.
+RESCORE_AGREEMENT_SQL = f"""
+WITH preds AS (
+    SELECT DISTINCT ON (run_id, sample_id) run_id, sample_id, predicted FROM holdout_predictions
+),
+{stored_model_scores_sql("targets AS (SELECT run_id, sample_id FROM preds WHERE run_id IN (SELECT run_id FROM params))")}
+SELECT p.run_id, CAST(count(*) AS BIGINT) AS n_predictions, CAST(count(s.predicted) AS BIGINT) AS n_rescored,
+       CAST(count(*) FILTER (WHERE s.predicted = p.predicted) AS BIGINT) AS n_agree,
+       round(CASE WHEN count(s.predicted) > 0
+                  THEN count(*) FILTER (WHERE s.predicted = p.predicted)::DOUBLE / count(s.predicted) END, 6) + 0.0
+           AS agreement
+FROM preds p LEFT JOIN predictions s USING (run_id, sample_id)
+GROUP BY p.run_id
+"""
+
+#: Test-split metrics of the latest stored version of the main served model.
+STORED_MODEL_METRICS_SQL = f"""
+WITH {TEST_SPECIMENS_SQL},
+chosen AS (
+    SELECT run_id FROM (SELECT DISTINCT ON (run_id) * FROM model_registry) WHERE model_name = '{MAIN_MODEL}'
+    ORDER BY created_at DESC, run_id DESC LIMIT 1
+),
+{stored_model_scores_sql("targets AS (SELECT c.run_id, t.sample_id FROM chosen c, test_rows t)")},
+known AS (
+    SELECT 0 AS run_id, t.target, p.predicted FROM test_rows t JOIN predictions p USING (sample_id)
+),
+labelset AS (SELECT DISTINCT target AS label FROM known UNION SELECT DISTINCT predicted FROM known),
+report AS (
+    SELECT l.label,
+           (SELECT count(*) FROM known k WHERE k.target = l.label) AS support,
+           (SELECT count(*) FROM known k WHERE k.predicted = l.label) AS predicted,
+           (SELECT count(*) FROM known k WHERE k.target = l.label AND k.predicted = l.label) AS tp
+    FROM labelset l
+),
+metrics AS (
+    SELECT label,
+           CASE WHEN predicted > 0 THEN tp::DOUBLE / predicted ELSE 0.0 END AS precision,
+           CASE WHEN support > 0 THEN tp::DOUBLE / support ELSE 0.0 END AS recall,
+           CASE WHEN predicted + support > 0 THEN 2.0 * tp / (predicted + support) ELSE 0.0 END AS f1, support
+    FROM report
+)
+SELECT CAST(label AS VARCHAR) AS label, round(precision, 6) + 0.0 AS precision, round(recall, 6) + 0.0 AS recall,
+       round(f1, 6) + 0.0 AS f1, CAST(support AS BIGINT) AS support FROM metrics
+UNION ALL
+SELECT 'macro avg', round(avg(precision), 6) + 0.0, round(avg(recall), 6) + 0.0, round(avg(f1), 6) + 0.0,
+       CAST(sum(support) AS BIGINT) FROM metrics
+UNION ALL
+SELECT 'weighted avg', round(sum(precision * support) / sum(support), 6) + 0.0,
+       round(sum(recall * support) / sum(support), 6) + 0.0, round(sum(f1 * support) / sum(support), 6) + 0.0,
+       CAST(sum(support) AS BIGINT) FROM metrics
+UNION ALL
+SELECT 'accuracy', NULL, NULL, round(count(*) FILTER (WHERE target = predicted)::DOUBLE / count(*), 6) + 0.0,
+       CAST(count(*) AS BIGINT) FROM known
+"""
+
+#: Accuracy and macro F1 of every registered run on the measurements test split.
+ALL_RUNS_EVALUATION_SQL = f"""
+WITH {TEST_SPECIMENS_SQL},
+{stored_model_scores_sql("targets AS (SELECT r.run_id, t.sample_id FROM (SELECT DISTINCT run_id FROM model_registry) r, test_rows t)")},
+truth AS (
+    SELECT p.run_id, p.sample_id,
+           CASE WHEN len(r.classes) = 2 THEN r.classes[least(t.target, 1) + 1] ELSE r.classes[t.target + 1] END AS t,
+           p.predicted AS p
+    FROM predictions p JOIN test_rows t USING (sample_id) JOIN runs r USING (run_id)
+),
+labelset AS (SELECT DISTINCT run_id, t AS label FROM truth UNION SELECT DISTINCT run_id, p FROM truth),
+per_label AS (
+    SELECT l.run_id, l.label,
+           (SELECT count(*) FROM truth k WHERE k.run_id = l.run_id AND k.t = l.label) AS support,
+           (SELECT count(*) FROM truth k WHERE k.run_id = l.run_id AND k.p = l.label) AS predicted,
+           (SELECT count(*) FROM truth k WHERE k.run_id = l.run_id AND k.t = l.label AND k.p = l.label) AS tp
+    FROM labelset l
+),
+scores AS (
+    SELECT run_id, avg(CASE WHEN predicted + support > 0 THEN 2.0 * tp / (predicted + support) ELSE 0.0 END) AS macro_f1
+    FROM per_label GROUP BY run_id
+),
+acc AS (SELECT run_id, count(*) FILTER (WHERE t = p)::DOUBLE / count(*) AS accuracy FROM truth GROUP BY run_id)
+SELECT r.run_id, r.model_name, r.version, CAST((SELECT count(*) FROM test_rows) AS BIGINT) AS n_test,
+       round(a.accuracy, 6) + 0.0 AS accuracy, round(s.macro_f1, 6) + 0.0 AS macro_f1
+FROM runs r LEFT JOIN acc a USING (run_id) LEFT JOIN scores s USING (run_id)
+"""

@@ -176,3 +176,177 @@ def export_labeled_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = measurements_labelled(spark, base_dir, deduplicate=False)
     write_labelled_csv(raw, [*FEATURES, LABEL], out)
     return read_labelled_csv(spark, out, FEATURES, LABEL)
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views under
+# their own names. Each statement states what the job of the same subject returns.
+
+_FEATURE_LIST = ", ".join(FEATURES)
+_PRESENT = " AND ".join(f"{f} IS NOT NULL AND NOT isnan({f})" for f in FEATURES) + " AND target IS NOT NULL"
+_FINITE = " AND ".join(f"NOT isinf({f})" for f in FEATURES)
+
+#: Labelled specimens (one per sample_id), kept rows, and their seeded split.
+KEPT_SPECIMENS_SQL = f"""
+specimens AS (
+    SELECT DISTINCT ON (sample_id) sample_id, {_FEATURE_LIST}, target FROM measurements
+),
+kept AS (
+    SELECT * FROM specimens WHERE {_PRESENT} AND {_FINITE}
+),
+ranked AS (
+    SELECT *,
+           row_number() OVER (ORDER BY md5('42:' || CAST(sample_id AS VARCHAR)), sample_id) AS rn,
+           count(*) OVER () AS n_kept
+    FROM kept
+),
+split AS (
+    SELECT *, CASE WHEN rn <= CAST(ceil(0.2 * n_kept) AS BIGINT) THEN 'test' ELSE 'train' END AS split
+    FROM ranked
+)"""
+
+_STATS_UNION = "\n    UNION ALL ".join(
+    f"SELECT '{f}' AS feature, avg({f}) AS mean, stddev_pop({f}) AS sd, count(*) AS n FROM kept" for f in FEATURES
+)
+
+#: Mean, population standard deviation (1 when zero) and rows used, per feature.
+SCALER_STATISTICS_SQL = f"""
+WITH {KEPT_SPECIMENS_SQL},
+stats AS (
+    {_STATS_UNION}
+)
+SELECT feature,
+       round(mean, 6) + 0.0 AS mean,
+       round(CASE WHEN sd = 0 OR sd < 1e-12 * abs(mean) THEN 1.0 ELSE sd END, 6) + 0.0 AS scale,
+       CAST(n AS BIGINT) AS n
+FROM stats
+"""
+
+_Z_COLUMNS = ",\n       ".join(
+    f"round(({f} - (SELECT mean FROM stats WHERE feature = '{f}')) / "
+    f"(SELECT scale FROM stats WHERE feature = '{f}'), 6) + 0.0 AS {f}"
+    for f in FEATURES
+)
+
+_SCALE_CTE = f"""stats AS (
+    SELECT feature, mean, CASE WHEN sd = 0 OR sd < 1e-12 * abs(mean) THEN 1.0 ELSE sd END AS scale
+    FROM ({_STATS_UNION})
+)"""
+
+#: Kept specimens with z-scored features.
+STANDARDISED_SPECIMENS_SQL = f"""
+WITH {KEPT_SPECIMENS_SQL},
+{_SCALE_CTE}
+SELECT sample_id,
+       {_Z_COLUMNS},
+       target
+FROM kept
+"""
+
+#: Train or test for every kept specimen.
+SPLIT_MEMBERSHIP_SQL = f"""
+WITH {KEPT_SPECIMENS_SQL}
+SELECT sample_id, split FROM split
+"""
+
+#: Class codes of the training split with rows per side.
+CLASS_CODES_SQL = f"""
+WITH {KEPT_SPECIMENS_SQL},
+per AS (
+    SELECT target AS label,
+           CAST(count(*) FILTER (WHERE split = 'train') AS BIGINT) AS n_train,
+           CAST(count(*) FILTER (WHERE split = 'test') AS BIGINT) AS n_test
+    FROM split GROUP BY target
+)
+SELECT CAST(label AS INTEGER) AS label,
+       CAST(row_number() OVER (ORDER BY label) - 1 AS INTEGER) AS class_index,
+       n_train, n_test
+FROM per WHERE n_train > 0
+"""
+
+#: Rows of the labelled input at each preparation stage.
+STAGE_SHAPES_SQL = f"""
+WITH {KEPT_SPECIMENS_SQL}
+SELECT 'input' AS stage, CAST(count(*) AS BIGINT) AS n_rows, CAST(5 AS INTEGER) AS n_columns FROM measurements
+UNION ALL SELECT 'deduplicated', CAST(count(*) AS BIGINT), CAST(5 AS INTEGER) FROM specimens
+UNION ALL SELECT 'cleaned', CAST(count(*) AS BIGINT), CAST(5 AS INTEGER) FROM kept
+UNION ALL SELECT 'train', CAST(count(*) AS BIGINT), CAST(5 AS INTEGER) FROM split WHERE split = 'train'
+UNION ALL SELECT 'test', CAST(count(*) AS BIGINT), CAST(5 AS INTEGER) FROM split WHERE split = 'test'
+"""
+
+#: Kept specimens with split and z-scored features.
+PREPARED_SPLITS_SQL = f"""
+WITH {KEPT_SPECIMENS_SQL},
+{_SCALE_CTE}
+SELECT sample_id, split,
+       {_Z_COLUMNS},
+       target
+FROM split
+"""
+
+#: Measurements rows whose labelled columns are all present (repeats kept).
+COMPLETE_ROWS_SQL = f"""
+SELECT sample_id, {_FEATURE_LIST}, target FROM measurements WHERE {_PRESENT}
+"""
+
+#: Whether any labelled cell is missing, and in how many rows.
+ANY_MISSING_SQL = f"""
+SELECT count(*) FILTER (WHERE NOT ({_PRESENT})) > 0 AS has_missing,
+       CAST(count(*) FILTER (WHERE NOT ({_PRESENT})) AS BIGINT) AS n_rows_affected
+FROM measurements
+"""
+
+_RAW_COLUMNS = ("sample_id", "site_code", "collected_at", "ingested_at", *FEATURES, "target", "remarks")
+_MISSING_TESTS = {c: (f"{c} IS NULL OR isnan({c})" if c in FEATURES else f"{c} IS NULL") for c in _RAW_COLUMNS}
+
+#: Missing values per column of the raw measurements table.
+MISSING_PER_COLUMN_SQL = "\nUNION ALL ".join(
+    f"SELECT '{c}' AS column, CAST(count(*) FILTER (WHERE {t}) AS BIGINT) AS n_missing FROM measurements"
+    for c, t in _MISSING_TESTS.items()
+)
+
+#: Missing values per labelled column before and after dropping incomplete rows.
+CLEANING_PROFILE_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{c}' AS column,
+       CAST(count(*) AS BIGINT) AS rows_before,
+       CAST(count(*) FILTER (WHERE {_MISSING_TESTS[c]}) AS BIGINT) AS missing_before,
+       CAST(count(*) FILTER (WHERE {_PRESENT}) AS BIGINT) AS rows_after,
+       CAST(0 AS BIGINT) AS missing_after,
+       CAST(count(*) FILTER (WHERE {_PRESENT} AND {'isinf(' + c + ')' if c in FEATURES else 'false'}) AS BIGINT) AS infinite_after
+FROM measurements"""
+    for c in (*FEATURES, "target")
+)
+
+#: Label checks on raw and cleaned measurements and on hold-out labels.
+LABEL_CHECKS_SQL = f"""
+SELECT 'measurements_input' AS "check", CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE target IS NULL) AS BIGINT) AS n_missing,
+       count(*) FILTER (WHERE target IS NULL) = 0 AS passed
+FROM measurements
+UNION ALL
+SELECT 'measurements_cleaned', CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE target IS NULL) AS BIGINT),
+       count(*) FILTER (WHERE target IS NULL) = 0
+FROM measurements WHERE {_PRESENT}
+UNION ALL
+SELECT 'holdout_labels', CAST(count(*) AS BIGINT), CAST(count(*) FILTER (WHERE target IS NULL) AS BIGINT),
+       count(*) FILTER (WHERE target IS NULL) = 0
+FROM holdout_labels
+"""
+
+#: Specimens, usable specimens and missing labels per canonical site code.
+SITE_QUALITY_SQL = f"""
+WITH specimens AS (
+    SELECT DISTINCT ON (sample_id) * FROM measurements
+)
+SELECT CASE WHEN trim(site_code) = '' THEN NULL ELSE upper(trim(site_code)) END AS site,
+       CAST(count(*) AS BIGINT) AS n_samples,
+       CAST(count(*) FILTER (WHERE {_PRESENT} AND {_FINITE}) AS BIGINT) AS n_usable,
+       CAST(count(*) FILTER (WHERE target IS NULL) AS BIGINT) AS n_missing_target,
+       round(count(*) FILTER (WHERE {_PRESENT} AND {_FINITE}) / count(*), 6) + 0.0 AS usable_share
+FROM specimens
+GROUP BY 1
+"""
+
+#: The labelled columns as they read back from the exported CSV (NaN becomes NULL).
+EXPORTED_ROWS_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN isnan({f}) THEN NULL ELSE {f} END AS {f}" for f in FEATURES
+) + ", target FROM measurements"
