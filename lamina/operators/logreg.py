@@ -76,8 +76,13 @@ def fit(
         raise TrainingError(f"training rows hold {len(classes)} class(es); at least two are needed")
     if n_train <= 0:
         raise TrainingError("no training rows")
-    assembled = VectorAssembler(inputCols=list(features), outputCol=_VEC, handleInvalid="error").transform(
-        train.select(*[col(f) for f in features], class_index(col(label), classes).cast("double").alias(_IDX))
+    # Positional names keep VectorAssembler away from dots and spaces in feature names.
+    inputs = [f"{_Z}{k}" for k in range(len(features))]
+    assembled = VectorAssembler(inputCols=inputs, outputCol=_VEC, handleInvalid="error").transform(
+        train.select(
+            *[col(f).alias(z) for f, z in zip(features, inputs)],
+            class_index(col(label), classes).cast("double").alias(_IDX),
+        )
     )
     lr = LogisticRegression(
         featuresCol=_VEC,

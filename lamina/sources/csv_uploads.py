@@ -76,7 +76,11 @@ def parse_uploads(
     def record(line):
         fields = _fields(line["text"])
         cells = [
-            _missing_to_null(F.when(F.col("_pos")[k] <= F.size(fields), F.element_at(fields, F.col("_pos")[k])))
+            _missing_to_null(
+                F.when(
+                    (F.col("_pos")[k] > 0) & (F.col("_pos")[k] <= F.size(fields)), F.element_at(fields, F.col("_pos")[k])
+                )
+            )
             for k in range(len(columns))
         ]
         return F.struct(
