@@ -22,7 +22,8 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import col, sql_double, sql_ident
+from ..functions.columns import col
+from . import newton
 from .linear import LinearClassifier
 from .scaler import ScalerState
 
@@ -45,6 +46,8 @@ class FitSettings:
     tol: float = 1e-10
     max_iter: int = 500
     aggregation_depth: int = 2
+    solver: str = "lbfgs"
+    newton_tol: float = 1e-10
 
 
 def class_labels(df: DataFrame, label: str) -> list[int]:
@@ -70,45 +73,59 @@ def fit(
     scaler: ScalerState,
     settings: FitSettings = FitSettings(),
 ) -> tuple[LinearClassifier, object]:
-    """Fit on z-scored ``features`` of ``train``; returns the classifier and the MLlib model."""
+    """Fit on z-scored ``features`` of ``train``; returns the classifier and the fitted solver model.
+
+    ``settings.solver``: 'lbfgs' (MLlib, the default) or 'newton' (few
+    parameters only: one aggregate per Newton step, about ten passes over the
+    data instead of L-BFGS's ~100; up to :data:`newton.MAX_PARAMETERS`).
+    """
     classes = class_labels(train, label)
     if len(classes) < 2:
         raise TrainingError(f"training rows hold {len(classes)} class(es); at least two are needed")
     if n_train <= 0:
         raise TrainingError("no training rows")
-    # Positional names keep VectorAssembler away from dots and spaces in feature names.
+    # Positional names keep the solvers away from dots and spaces in feature names.
     inputs = [f"{_Z}{k}" for k in range(len(features))]
-    assembled = VectorAssembler(inputCols=inputs, outputCol=_VEC, handleInvalid="error").transform(
-        train.select(
-            *[col(f).alias(z) for f, z in zip(features, inputs)],
-            class_index(col(label), classes).cast("double").alias(_IDX),
-        )
-    )
-    lr = LogisticRegression(
-        featuresCol=_VEC,
-        labelCol=_IDX,
-        predictionCol=_PRED,
-        rawPredictionCol="__raw",
-        probabilityCol="__probability",
-        regParam=1.0 / (settings.C * n_train),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        tol=settings.tol,
-        maxIter=settings.max_iter,
-        family="auto",
-        aggregationDepth=settings.aggregation_depth,
+    prepared = train.select(
+        *[col(f).alias(z) for f, z in zip(features, inputs)],
+        class_index(col(label), classes).cast("double").alias(_IDX),
     )
-    model = lr.fit(assembled)
-    if len(classes) == 2:
-        coef = (tuple(float(w) for w in model.coefficients.toArray()),)
-        intercept = (float(model.intercept),)
-        vector_classes = (classes[1],)
+    n_vectors = 1 if len(classes) == 2 else len(classes)
+    solver = settings.solver
+    if solver == "newton" and n_vectors * (len(features) + 1) > newton.MAX_PARAMETERS:
+        solver = "lbfgs"
+    model = None
+    if solver == "newton":
+        w, b = newton.fit_newton(prepared, inputs, _IDX, len(classes), settings.C, settings.newton_tol)
+        coef = tuple(tuple(float(v) for v in row) for row in w)
+        intercept = tuple(float(v) for v in b)
+        iterations = None
     else:
-        matrix = model.coefficientMatrix.toArray()
-        coef = tuple(tuple(float(w) for w in row) for row in matrix)
-        intercept = tuple(float(b) for b in model.interceptVector.toArray())
-        vector_classes = tuple(classes)
+        assembled = VectorAssembler(inputCols=inputs, outputCol=_VEC, handleInvalid="error").transform(prepared)
+        lr = LogisticRegression(
+            featuresCol=_VEC,
+            labelCol=_IDX,
+            predictionCol=_PRED,
+            rawPredictionCol="__raw",
+            probabilityCol="__probability",
+            regParam=1.0 / (settings.C * n_train),
+            elasticNetParam=0.0,
+            standardization=False,
+            fitIntercept=True,
+            tol=settings.tol,
+            maxIter=settings.max_iter,
+            family="auto",
+            aggregationDepth=settings.aggregation_depth,
+        )
+        model = lr.fit(assembled)
+        iterations = model.summary.totalIterations if model.hasSummary else None
+        if len(classes) == 2:
+            coef = (tuple(float(w) for w in model.coefficients.toArray()),)
+            intercept = (float(model.intercept),)
+        else:
+            coef = tuple(tuple(float(w) for w in row) for row in model.coefficientMatrix.toArray())
+            intercept = tuple(float(b) for b in model.interceptVector.toArray())
+    vector_classes = (classes[1],) if len(classes) == 2 else tuple(classes)
     clf = LinearClassifier(
         features=tuple(features),
         means=tuple(scaler.mean(f) for f in features),
@@ -117,36 +134,20 @@ def fit(
         vector_classes=vector_classes,
         coef=coef,
         intercept=intercept,
-        meta={"iterations": model.summary.totalIterations if model.hasSummary else None},
+        meta={"solver": solver, "iterations": iterations},
     )
     return clf, model
 
 
-def scoring_pipeline(clf: LinearClassifier, mllib_model, output: str = "predicted") -> PipelineModel:
-    """A self-contained PipelineModel: scale raw features, classify, decode the label.
+def scoring_pipeline(clf: LinearClassifier, solver_model=None, output: str = "predicted") -> PipelineModel:
+    """A self-contained PipelineModel: one SQL stage that scales raw features,
+    computes the class scores and decodes the label.
 
-    Scaling and decoding are SQL stages with the fitted numbers as exact
-    double literals, so the stored model needs no custom persistence and
-    scores raw inputs as the in-memory classifier does.
+    The fitted numbers are exact double literals, so the stored model needs no
+    custom persistence and scores raw inputs exactly as the in-memory
+    classifier does, whichever solver fitted it.
     """
-    z_cols = [f"{_Z}{k}" for k in range(len(clf.features))]
-    scale_sql = ", ".join(
-        f"(({sql_ident(f)} - {sql_double(m)}) / {sql_double(s)}) AS {z}"
-        for f, m, s, z in zip(clf.features, clf.means, clf.scales, z_cols)
-    )
-    cases = " ".join(f"WHEN {i} THEN {int(c)}" for i, c in enumerate(clf.classes))
-    decode_sql = (
-        f"SELECT *, CAST(CASE CAST({_PRED} AS INT) {cases} END AS INT) AS {sql_ident(output)} FROM __THIS__"
-    )
-    mllib_model.setFeaturesCol(_VEC)
-    return PipelineModel(
-        stages=[
-            SQLTransformer(statement=f"SELECT *, {scale_sql} FROM __THIS__"),
-            VectorAssembler(inputCols=z_cols, outputCol=_VEC, handleInvalid="keep"),
-            mllib_model,
-            SQLTransformer(statement=decode_sql),
-        ]
-    )
+    return PipelineModel(stages=[SQLTransformer(statement=clf.to_sql(output))])
 
 
 def score_with_pipeline(model: PipelineModel, df: DataFrame, output: str = "predicted") -> DataFrame:

@@ -35,8 +35,8 @@ MODEL_NAME = "flora-clf"
 def _fit_measurements(spark: SparkSession, base_dir: str, fit_on: str = "all"):
     prepared = prepared_measurements(spark, base_dir, fit_on)
     train = prepared.scaled.where(F.col("split") == "train")
-    clf, mllib_model = fit(train, FEATURES, LABEL, prepared.info.n_train, prepared.state)
-    return prepared, clf, mllib_model
+    clf, solver_model = fit(train, FEATURES, LABEL, prepared.info.n_train, prepared.state)
+    return prepared, clf, solver_model
 
 
 def logreg_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,9 +52,9 @@ def train_register_model(spark: SparkSession, base_dir: str) -> DataFrame:
     Returns the stored weights; the model path is in the manifest.
     """
     out = run_folder(spark, "train_register_model")
-    prepared, clf, mllib_model = _fit_measurements(spark, base_dir)
+    prepared, clf, solver_model = _fit_measurements(spark, base_dir)
     try:
-        stored = store_model(spark, clf, mllib_model, f"{out}/models", MODEL_NAME)
+        stored = store_model(spark, clf, solver_model, f"{out}/models", MODEL_NAME)
     finally:
         prepared.release()
     print("stored model:", stored.uri)
@@ -80,11 +80,11 @@ def train_evaluate_fit_on_train(spark: SparkSession, base_dir: str) -> DataFrame
 def store_and_reload_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predictions of the fitted model and of the same model reloaded from its path."""
     out = run_folder(spark, "store_and_reload_model")
-    prepared, clf, mllib_model = _fit_measurements(spark, base_dir)
+    prepared, clf, solver_model = _fit_measurements(spark, base_dir)
     try:
-        stored = store_model(spark, clf, mllib_model, f"{out}/models", MODEL_NAME)
+        stored = store_model(spark, clf, solver_model, f"{out}/models", MODEL_NAME)
         test_raw = prepared.kept.where(split.is_test(prepared.info, KEY)).select(KEY, *FEATURES)
-        before = score_with_pipeline(scoring_pipeline(clf, mllib_model), test_raw).withColumnRenamed(
+        before = score_with_pipeline(scoring_pipeline(clf, solver_model), test_raw).withColumnRenamed(
             "predicted", "predicted_before"
         )
         after = score_with_pipeline(load_pipeline(stored.uri), before).withColumnRenamed("predicted", "predicted_after")

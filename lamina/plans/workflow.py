@@ -131,11 +131,11 @@ def run(
         quality.assert_no_missing_label(prepared.kept, label, "cleaned")
         splits = write_splits(prepared, id_col, features, label, f"{out_dir}/splits")
         train = splits.where(F.col("split") == "train")
-        clf, mllib_model = fit(train, features, label, prepared.info.n_train, prepared.state, settings)
+        clf, solver_model = fit(train, features, label, prepared.info.n_train, prepared.state, settings)
         test_raw = prepared.kept.where(split.is_test(prepared.info, id_col, seed))
         stored = None
         if store:
-            stored = store_model(spark, clf, mllib_model, f"{out_dir}/models", model_name, clock)
+            stored = store_model(spark, clf, solver_model, f"{out_dir}/models", model_name, clock)
             scored = score_with_pipeline(load_pipeline(stored.uri), test_raw.select(col(id_col), *[col(f) for f in features], col(label)))
         else:
             scored = test_raw.select(col(id_col), col(label), clf.predict_columns(features).alias("predicted"))

@@ -179,3 +179,18 @@ def test_label_check_raises(spark):
         quality.assert_no_missing_label(df, "target", "cleaned")
     quality.assert_no_missing_label(quality.drop_nulls(df, ["target"]), "target", "cleaned")
     assert math.isclose(df.where(F.col("target").isNull()).count(), 1)
+
+
+def test_newton_solver_reaches_the_same_optimum(spark):
+    from lamina.operators.logreg import FitSettings
+
+    rng = np.random.default_rng(3)
+    n = 200
+    y = rng.integers(0, 3, n)
+    x = rng.normal(size=(n, 2)) + np.stack([y * 0.9, -y * 0.4], axis=1)
+    df = spark.createDataFrame([(float(a), float(b), int(t)) for (a, b), t in zip(x, y)], "a double, b double, target int")
+    state = scaler.fit_scaler(df, ["a", "b"])
+    lbfgs, _ = fit(df, ["a", "b"], "target", n, state)
+    newton, _ = fit(df, ["a", "b"], "target", n, state, FitSettings(solver="newton"))
+    assert np.max(np.abs(np.array(lbfgs.coef) - np.array(newton.coef))) < 1e-5
+    assert np.max(np.abs(np.array(lbfgs.intercept) - np.array(newton.intercept))) < 1e-5
