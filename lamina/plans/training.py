@@ -124,6 +124,11 @@ def embeddings_labelled(spark: SparkSession, base_dir: str) -> DataFrame:
     return labeled_table(emb, "vec_id", "embedding", "label")
 
 
+def embeddings_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The embeddings table as a wide labelled table: row_id, f0..f63, target."""
+    return embeddings_labelled(spark, base_dir)
+
+
 def train_evaluate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole workflow on the embeddings table; returns the hold-out confusion matrix."""
     df = embeddings_labelled(spark, base_dir)
@@ -131,3 +136,13 @@ def train_evaluate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_folder(spark, "train_evaluate_embeddings")
     workflow.run(spark, df, "row_id", features, "target", out, "embeddings-clf")
     return spark.read.parquet(f"{out}/confusion")
+
+
+# Reference SQL (DuckDB dialect; lists are 1-based there).
+
+#: The embeddings table with one DOUBLE column per embedding element.
+WIDE_EMBEDDINGS_SQL = (
+    "SELECT vec_id AS row_id, "
+    + ", ".join(f"CAST(embedding[{i + 1}] AS DOUBLE) AS f{i}" for i in range(64))
+    + ", CAST(label AS INTEGER) AS target FROM embeddings"
+)

@@ -194,3 +194,16 @@ def test_newton_solver_reaches_the_same_optimum(spark):
     newton, _ = fit(df, ["a", "b"], "target", n, state, FitSettings(solver="newton"))
     assert np.max(np.abs(np.array(lbfgs.coef) - np.array(newton.coef))) < 1e-5
     assert np.max(np.abs(np.array(lbfgs.intercept) - np.array(newton.intercept))) < 1e-5
+
+
+def test_assemble_and_name_columns_round_trip(spark):
+    from lamina.operators.features import assemble_features, features_label, name_columns
+
+    df = spark.createDataFrame([(1, 0.5, None, 1), (2, 1.5, 2.0, 0)], "id long, `a.b` double, c double, target int")
+    vec = assemble_features(df, "id", ["a.b", "c"], "target")
+    back = name_columns(vec, "features", ["a.b", "c"], keep=["id", "target"])
+    rows = {r.id: r for r in back.collect()}
+    assert rows[2]["a.b"] == 1.5 and rows[2].c == 2.0 and rows[2].target == 0.0
+    assert rows[1].c is None or math.isnan(rows[1].c)
+    feats, labels = features_label(df, "id", "target")
+    assert feats.columns == ["id", "a.b", "c"] and labels.columns == ["id", "target"]
