@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import column_name_for
 from .linear import LinearClassifier, from_params
 
 #: Upper bound on parameter rows collected when loading models.
@@ -150,3 +151,83 @@ def switch(key: Column, branches: dict, default: Column | None = None) -> Column
     if expr is None:
         return default if default is not None else F.lit(None)
     return expr.otherwise(default) if default is not None else expr
+
+
+def parameter_table(spark, models: Iterable[RegisteredModel], columns: list[str]) -> tuple[DataFrame, int, int]:
+    """One row per scorable run with its model as fixed-width scalar columns.
+
+    ``columns`` are the columns a row offers as features; each model feature
+    is mapped to its 1-based position among them (``idx{j}``, 0 when absent).
+    Models are padded to the largest one (D features, K vectors), so scoring
+    code has a fixed size however many runs there are. Returns (table, D, K).
+    """
+    scorable = [m for m in models if m.has_parameters]
+    if len(scorable) > MAX_REGISTRY_ROWS:
+        raise RegistryTooLarge(f"{len(scorable)} runs to score")
+    d_max = max((len(m.feature_names) for m in scorable), default=1)
+    k_max = max((len(m.classifier.vector_classes) for m in scorable), default=1)
+    names = ["run_id", "n_features", "n_vectors", "negative", "unmapped"]
+    names += [f"idx{j}" for j in range(d_max)] + [f"mean{j}" for j in range(d_max)] + [f"scale{j}" for j in range(d_max)]
+    names += [f"b{c}" for c in range(k_max)] + [f"vc{c}" for c in range(k_max)]
+    names += [f"w{c}_{j}" for c in range(k_max) for j in range(d_max)]
+    types = ["bigint", "int", "int", "int", "boolean"] + ["int"] * d_max + ["double"] * (2 * d_max)
+    types += ["double"] * k_max + ["int"] * k_max + ["double"] * (k_max * d_max)
+    rows = []
+    for m in scorable:
+        clf = m.classifier
+        d, k = len(clf.features), len(clf.vector_classes)
+        idx = [columns.index(column_name_for(f)) + 1 if column_name_for(f) in columns else 0 for f in clf.features]
+        negative = [c for c in clf.classes if c != clf.vector_classes[0]]
+        row = [m.run_id, d, k, negative[0] if negative else clf.vector_classes[0], 0 in idx]
+        row += idx + [0] * (d_max - d)
+        row += list(clf.means) + [0.0] * (d_max - d)
+        row += list(clf.scales) + [1.0] * (d_max - d)
+        row += list(clf.intercept) + [0.0] * (k_max - k)
+        row += list(clf.vector_classes) + [0] * (k_max - k)
+        row += [clf.coef[c][j] if c < k and j < d else 0.0 for c in range(k_max) for j in range(d_max)]
+        rows.append(tuple(row))
+    schema = ", ".join(f"{n} {t}" for n, t in zip(names, types))
+    return spark.createDataFrame(rows, schema), d_max, k_max
+
+
+def scored_by_run(df: DataFrame, run_col: str, params: DataFrame, d_max: int, k_max: int, columns: list[str]) -> DataFrame:
+    """Add ``predicted_by_run`` to rows of ``df``, scored by the run in ``run_col``.
+
+    ``params`` (from :func:`parameter_table`) is broadcast: its size is one
+    row per run and was checked when it was built. Rows whose run has no
+    parameters, or whose model features are not all present and finite, get
+    NULL. The arithmetic is unrolled to the padded sizes over scalar columns,
+    so the generated code stays small however many runs there are.
+    """
+    p = params.withColumnRenamed("run_id", "__run")
+    keep = [F.col("`" + c + "`") for c in df.columns]
+    joined = df.join(F.broadcast(p), F.col(run_col) == F.col("__run"), "left")
+    z, ok = [], F.col("__run").isNotNull() & ~F.col("unmapped")
+    for j in range(d_max):
+        used = F.lit(j) < F.col("n_features")
+        value = None
+        for pos, name in enumerate(columns, start=1):
+            cond = F.col(f"idx{j}") == pos
+            c = F.col("`" + name + "`").cast("double")
+            value = F.when(cond, c) if value is None else value.when(cond, c)
+        ok = ok & (~used | (value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))))
+        z.append(F.when(used, (value - F.col(f"mean{j}")) / F.col(f"scale{j}")).otherwise(F.lit(0.0)).alias(f"__z{j}"))
+    step1 = joined.select(*keep, *[F.col(f"b{c}") for c in range(k_max)], *[F.col(f"vc{c}") for c in range(k_max)],
+                          *[F.col(f"w{c}_{j}") for c in range(k_max) for j in range(d_max)],
+                          "n_vectors", "negative", *z, ok.alias("__ok"))
+    s_cols = []
+    for c in range(k_max):
+        s = F.col(f"b{c}")
+        for j in range(d_max):
+            s = s + F.col(f"w{c}_{j}") * F.col(f"__z{j}")
+        s_cols.append(F.when(F.lit(c) < F.col("n_vectors"), s).alias(f"__s{c}"))
+    step2 = step1.select(*keep, *[F.col(f"vc{c}") for c in range(k_max)], "n_vectors", "negative", "__ok", *s_cols)
+    scores = [F.col(f"__s{c}") for c in range(k_max)]
+    best = F.greatest(*scores) if k_max > 1 else scores[0]
+    multi = None
+    for c in range(k_max):
+        cond = scores[c] >= best
+        multi = F.when(cond, F.col(f"vc{c}")) if multi is None else multi.when(cond, F.col(f"vc{c}"))
+    binary = F.when(scores[0] > 0, F.col("vc0")).otherwise(F.col("negative"))
+    predicted = F.when(F.col("__ok"), F.when(F.col("n_vectors") == 1, binary).otherwise(multi))
+    return step2.select(*keep, predicted.cast("int").alias("predicted_by_run"))

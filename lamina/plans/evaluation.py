@@ -108,23 +108,21 @@ def _predict_measurement(model: registry.RegisteredModel) -> F.Column:
 def holdout_rescore_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Re-score each run's hold-out specimens with the run's stored parameters.
 
-    Every run's model becomes one branch of a CASE on run_id, so all runs are
-    scored in a single narrow projection after one join with measurements.
+    Predictions join measurements on sample_id, then a broadcast table with
+    one row of padded parameter arrays per run; the scoring arithmetic has a
+    fixed size whatever the number of runs.
     """
     _, preds = holdout_sides(spark, base_dir)
     meas = read_table(spark, base_dir, "measurements").select(KEY, *FEATURES).dropDuplicates([KEY])
     models = registry.load_models(read_table(spark, base_dir, "model_registry"), read_table(spark, base_dir, "model_params"))
-    scorable = {rid: m for rid, m in models.items() if m.has_parameters}
-    rescored = registry.switch(
-        F.col("run_id"),
-        {rid: F.when(_features_present(m), _predict_measurement(m)) for rid, m in scorable.items()},
-    )
-    joined = preds.join(meas, "sample_id", "left").select("run_id", "predicted", rescored.cast("int").alias("rescored"))
+    table, d_max, k_max = registry.parameter_table(spark, models.values(), list(FEATURES))
+    joined = preds.join(meas, "sample_id", "left")
+    scored = registry.scored_by_run(joined, "run_id", table, d_max, k_max, list(FEATURES))
     return rounded(
-        joined.groupBy("run_id").agg(
+        scored.groupBy("run_id").agg(
             F.count(F.lit(1)).cast("bigint").alias("n_predictions"),
-            F.count("rescored").cast("bigint").alias("n_rescored"),
-            F.count_if(F.col("rescored") == F.col("predicted")).cast("bigint").alias("n_agree"),
+            F.count("predicted_by_run").cast("bigint").alias("n_rescored"),
+            F.count_if(F.col("predicted_by_run") == F.col("predicted")).cast("bigint").alias("n_agree"),
         ).withColumn(
             "agreement", F.when(F.col("n_rescored") > 0, F.col("n_agree") / F.col("n_rescored"))
         )
@@ -176,36 +174,42 @@ def evaluate_stored_model(spark: SparkSession, base_dir: str, model_uri: str | N
 def evaluate_all_registered(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy and macro F1 of every registered run on the measurements test split.
 
-    Each test row is scored by every run in one projection (an array of
-    per-run results, exploded), then counted per run. Truth is mapped into
-    each model's label codes: classes[target] for three classes,
+    Each test row is paired with every run that has parameters (an explode of
+    the run ids, bounded by the registry size) and scored through the
+    broadcast parameter table; the pairs are then counted per run. Truth is
+    mapped into each model's label codes: classes[target] for three classes,
     classes[min(target, 1)] for two.
     """
     reg = read_table(spark, base_dir, "model_registry")
     models = registry.load_models(reg, read_table(spark, base_dir, "model_params"))
-    test = _test_rows(spark, base_dir)
+    test = _test_rows(spark, base_dir).select(*FEATURES, LABEL).persist()
     n_test = test.count()
     scorable = [m for m in models.values() if m.has_parameters]
-    per_run = []
-    for m in scorable:
-        if len(m.classes) == 2:
-            code = F.least(col(LABEL), F.lit(1))
-        else:
-            code = col(LABEL)
-        truth = F.element_at(F.array(*[F.lit(c) for c in m.classes]), code + 1)
-        per_run.append(F.struct(F.lit(m.run_id).alias("run_id"), truth.alias("t"), _predict_measurement(m).alias("p")))
-    if per_run:
-        exploded = test.select(F.explode(F.array(*per_run)).alias("r")).select("r.*")
-        counts = metrics.pair_counts(exploded, "t", "p", ["run_id"])
+    out = run_folder(spark, "evaluate_all_registered")
+    runs = spark.createDataFrame(
+        [(m.run_id, m.model_name, m.version) for m in models.values()], "run_id bigint, model_name string, version string"
+    )
+    if scorable:
+        table, d_max, k_max = registry.parameter_table(spark, scorable, list(FEATURES))
+        codes = spark.createDataFrame([(m.run_id, list(m.classes)) for m in scorable], "run_id bigint, classes array<int>")
+        paired = test.select(*FEATURES, LABEL, F.explode(F.array(*[F.lit(m.run_id) for m in scorable])).alias("run_id"))
+        scored = registry.scored_by_run(paired, "run_id", table, d_max, k_max, list(FEATURES))
+        coded = scored.join(F.broadcast(codes), "run_id").select(
+            "run_id",
+            F.when(F.size("classes") == 2, F.element_at("classes", F.least(col(LABEL), F.lit(1)) + 1))
+            .otherwise(F.element_at("classes", col(LABEL) + 1)).alias("t"),
+            F.col("predicted_by_run").alias("p"),
+        )
+        # The pair counts (runs x K^2 rows) are written once; every metric reads them.
+        metrics.pair_counts(coded, "t", "p", ["run_id"]).write.parquet(f"{out}/pair_counts")
+        counts = spark.read.parquet(f"{out}/pair_counts")
         report = metrics.class_report(counts, ["run_id"])
         acc = metrics.accuracy(counts, ["run_id"]).select("run_id", "accuracy")
         macro = report.groupBy("run_id").agg(F.avg("f1").alias("macro_f1"))
         scores = acc.join(macro, "run_id")
     else:
         scores = spark.createDataFrame([], "run_id bigint, accuracy double, macro_f1 double")
-    runs = spark.createDataFrame(
-        [(m.run_id, m.model_name, m.version) for m in models.values()], "run_id bigint, model_name string, version string"
-    )
+    test.unpersist()
     return rounded(
         runs.join(scores, "run_id", "left").select(
             "run_id", "model_name", "version", F.lit(n_test).cast("bigint").alias("n_test"), "accuracy", "macro_f1"
