@@ -46,7 +46,7 @@ class FitSettings:
     tol: float = 1e-10
     max_iter: int = 500
     aggregation_depth: int = 2
-    solver: str = "lbfgs"
+    solver: str = "auto"
     newton_tol: float = 1e-10
 
 
@@ -75,9 +75,10 @@ def fit(
 ) -> tuple[LinearClassifier, object]:
     """Fit on z-scored ``features`` of ``train``; returns the classifier and the fitted solver model.
 
-    ``settings.solver``: 'lbfgs' (MLlib, the default) or 'newton' (few
-    parameters only: one aggregate per Newton step, about ten passes over the
-    data instead of L-BFGS's ~100; up to :data:`newton.MAX_PARAMETERS`).
+    ``settings.solver``: 'newton' (one distributed sum per step, about a
+    dozen passes over the data instead of the ~100 L-BFGS needs at this
+    tolerance; up to :data:`newton.MAX_PARAMETERS` parameters), 'lbfgs'
+    (MLlib), or 'auto' (the default: Newton when the model is small enough).
     """
     classes = class_labels(train, label)
     if len(classes) < 2:
@@ -92,7 +93,10 @@ def fit(
     )
     n_vectors = 1 if len(classes) == 2 else len(classes)
     solver = settings.solver
-    if solver == "newton" and n_vectors * (len(features) + 1) > newton.MAX_PARAMETERS:
+    small = n_vectors * (len(features) + 1) <= newton.MAX_PARAMETERS
+    if solver == "auto":
+        solver = "newton" if small else "lbfgs"
+    elif solver == "newton" and not small:
         solver = "lbfgs"
     model = None
     if solver == "newton":

@@ -2,8 +2,9 @@
 
 For a model with few parameters (classes x (features + 1)), each Newton step
 needs only the gradient and Hessian of ``C * sum(log loss) + ||W||^2 / 2``,
-which are sums over rows: one ungrouped DataFrame aggregate (partial sums on
-every partition, one small merge). The driver solves the small linear system.
+which are sums over rows: each partition adds up its rows with NumPy and
+Spark reduces the partial sums by entry. The driver solves the small linear
+system.
 Newton converges quadratically, so the data is read about ten times instead
 of the hundred passes L-BFGS needs to reach the same tolerance; on a large
 cluster each pass is the expensive part.
@@ -19,108 +20,75 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Largest number of parameters solved by Newton's method (Hessian entries grow with its square).
 MAX_PARAMETERS = 40
 
 
-def _scores(xs: Sequence[Column], shape: tuple[int, int]) -> list[Column]:
-    """Class scores reading the current weights from columns ``_w{k}_{j}`` (last j: intercept)."""
-    k_vec, d1 = shape
-    out = []
-    for k in range(k_vec):
-        s = F.col(f"_w{k}_{d1 - 1}")
-        for j, xj in enumerate(xs):
-            s = s + F.col(f"_w{k}_{j}") * xj
-        out.append(s)
-    return out
+def _partial_sums(features: Sequence[str], label_index: str, w: np.ndarray, binary: bool):
+    """A ``mapInPandas`` function: per partition, the summed loss, gradient and
+    Hessian at ``w`` as (i, v) rows (i = 0 loss, then gradient, then Hessian)."""
+    k_vec, d1 = w.shape
+    n_par = k_vec * d1
+    cols = list(features)
+
+    def run(batches):
+        loss = 0.0
+        grad = np.zeros(n_par)
+        hess = np.zeros((n_par, n_par))
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = np.hstack([pdf[cols].to_numpy(dtype=float), np.ones((len(pdf), 1))])
+            y = pdf[label_index].to_numpy(dtype=float).astype(int)
+            s = x @ w.T
+            if binary:
+                m = s[:, 0]
+                p = 0.5 * (1.0 + np.tanh(0.5 * m))
+                loss += float(np.sum(np.logaddexp(0.0, m) - y * m))
+                grad += x.T @ (p - y)
+                hess += (x * (p * (1.0 - p))[:, None]).T @ x
+                continue
+            top = s.max(axis=1, keepdims=True)
+            e = np.exp(s - top)
+            total = e.sum(axis=1, keepdims=True)
+            p = e / total
+            loss += float(np.sum(np.log(total[:, 0]) + top[:, 0] - s[np.arange(len(y)), y]))
+            r = p.copy()
+            r[np.arange(len(y)), y] -= 1.0
+            grad += (r.T @ x).ravel()
+            for a in range(k_vec):
+                for b in range(a, k_vec):
+                    weight = p[:, a] * ((1.0 if a == b else 0.0) - p[:, b])
+                    block = (x * weight[:, None]).T @ x
+                    hess[a * d1:(a + 1) * d1, b * d1:(b + 1) * d1] = hess[a * d1:(a + 1) * d1, b * d1:(b + 1) * d1] + block
+                    if a != b:
+                        hess[b * d1:(b + 1) * d1, a * d1:(a + 1) * d1] += block.T
+        values = np.concatenate([[loss], grad, hess.ravel()])
+        yield pd.DataFrame({"i": np.arange(len(values), dtype=np.int32), "v": values})
+
+    return run
 
 
-def _with_weights(df: DataFrame, w: np.ndarray) -> DataFrame:
-    """Attach the current weights to every row through a one-row broadcast.
+def _sums(df: DataFrame, features: Sequence[str], label_index: str, w: np.ndarray, binary: bool):
+    """Loss, gradient and Hessian of the summed log loss at ``w``.
 
-    Passing the weights as data rather than as literals keeps the generated
-    code identical from one step to the next, so it is compiled once.
+    Partitions compute their partial sums with NumPy; the partial vectors are
+    reduced by Spark (a grouped sum over entry index), so the driver receives
+    one number per entry however many partitions there are.
     """
-    names = [f"_w{k}_{j}" for k in range(w.shape[0]) for j in range(w.shape[1])]
-    spark = df.sparkSession
-    weights = spark.createDataFrame([tuple(float(v) for v in w.ravel()) + (0,)],
-                                    ", ".join(f"{n} double" for n in names) + ", _key int")
-    return df.withColumn("_key", F.lit(0)).join(F.broadcast(weights), "_key").drop("_key")
-
-
-def _objective_terms(df: DataFrame, features: Sequence[str], label_index: str, w: np.ndarray, binary: bool) -> DataFrame:
-    """Per-row probabilities (``_p*``), one-hot targets (``_y*``) and log loss (``_l``)."""
-    xs = [F.col(f) for f in features]
-    y = F.col(label_index)
-    df = _with_weights(df, w)
-    s = _scores(xs, w.shape)
-    if binary:
-        # log(1 + exp(s)) - y s, written to stay finite for large |s|.
-        margin = s[0]
-        loss = F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin))) - y * margin
-        cols = [(F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("_p0"), y.cast("double").alias("_y0")]
-        return df.select(*[c.alias(f) for c, f in zip(xs, features)], *cols, loss.alias("_l"))
-    m = F.greatest(*s)
-    exps = [F.exp(sk - m) for sk in s]
-    total = exps[0]
-    for e in exps[1:]:
-        total = total + e
-    cols = []
-    for k, e in enumerate(exps):
-        cols.append((e / total).alias(f"_p{k}"))
-        cols.append(F.when(y == k, F.lit(1.0)).otherwise(F.lit(0.0)).alias(f"_y{k}"))
-    picked = F.lit(0.0)
-    for k, sk in enumerate(s):
-        picked = F.when(y == k, sk).otherwise(picked)
-    loss = F.log(total) + m - picked
-    return df.select(*[c.alias(f) for c, f in zip(xs, features)], *cols, loss.alias("_l"))
-
-
-def _collect_one(df: DataFrame):
-    """Collect a one-row aggregate with whole-stage code generation off.
-
-    The aggregate has one sum per Hessian entry; fused into one generated
-    method it exceeds the JVM's method size limit, and Spark would try (and
-    fail) to compile it on every step before falling back.
-    """
-    conf = df.sparkSession.conf
-    previous = conf.get("spark.sql.codegen.wholeStage")
-    conf.set("spark.sql.codegen.wholeStage", "false")
-    try:
-        return df.collect()[0]
-    finally:
-        conf.set("spark.sql.codegen.wholeStage", previous)
-
-
-def _sums(df: DataFrame, features: Sequence[str], label_index: str, w: np.ndarray, binary: bool):
-    """Loss, gradient and Hessian of the summed log loss at ``w`` (one Spark job)."""
-    k_vec = w.shape[0]
-    d1 = len(features) + 1
-    terms = _objective_terms(df, features, label_index, w, binary)
-    x = [F.col(f) for f in features] + [F.lit(1.0)]
+    k_vec, d1 = w.shape
     n_par = k_vec * d1
-    aggs = [F.sum("_l").alias("loss")]
-    for a in range(k_vec):
-        r = F.col(f"_p{a}") - F.col(f"_y{a}")
-        for i in range(d1):
-            aggs.append(F.sum(r * x[i]).alias(f"g{a * d1 + i}"))
-    for u in range(n_par):
-        a, i = divmod(u, d1)
-        for v in range(u, n_par):
-            b, j = divmod(v, d1)
-            pa, pb = F.col(f"_p{a}"), F.col(f"_p{b}")
-            wgt = pa * (F.lit(1.0) - pa) if (binary or a == b) else -pa * pb
-            aggs.append(F.sum(wgt * x[i] * x[j]).alias(f"h{u}_{v}"))
-    row = _collect_one(terms.agg(*aggs))
-    grad = np.array([row[f"g{u}"] for u in range(n_par)], dtype=float)
-    hess = np.zeros((n_par, n_par))
-    for u in range(n_par):
-        for v in range(u, n_par):
-            hess[u, v] = hess[v, u] = row[f"h{u}_{v}"]
-    return float(row["loss"]), grad, hess
+    partial = df.mapInPandas(_partial_sums(features, label_index, w.copy(), binary), "i int, v double")
+    rows = partial.groupBy("i").agg(F.sum("v").alias("v")).collect()
+    values = np.zeros(1 + n_par + n_par * n_par)
+    for r in rows:
+        values[r["i"]] = r["v"]
+    return float(values[0]), values[1:1 + n_par], values[1 + n_par:].reshape(n_par, n_par)
 
 
 def fit_newton(
@@ -141,6 +109,15 @@ def fit_newton(
     k_vec = 1 if binary else n_classes
     d1 = len(features) + 1
     w = np.zeros((k_vec, d1))
+    df = df.select(*[F.col(f) for f in features], F.col(label_index)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _newton_loop(df, features, label_index, binary, k_vec, d1, w, C, tol, max_iter)
+    finally:
+        df.unpersist()
+
+
+def _newton_loop(df, features, label_index, binary, k_vec, d1, w, C, tol, max_iter):
+    """Damped Newton iterations; every trial point costs one pass over ``df``."""
     penal = np.tile(np.r_[np.ones(d1 - 1), 0.0], k_vec)
 
     def objective(loss: float, wv: np.ndarray) -> float:

@@ -124,6 +124,9 @@ def run(
     split), ``models/model_<version>`` and ``models/manifest``,
     ``metrics`` and ``confusion``.
     """
+    # The input (often a de-duplicated table) is read by the profile and by the
+    # preparation; persisting it once avoids computing it twice.
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     quality.input_profile(df, features, label).write.parquet(f"{out_dir}/profile")
     prepared = prepare(df, id_col, features, label, seed, test_size, fit_on)
     try:
@@ -146,4 +149,5 @@ def run(
         metrics.confusion_matrix(counts).write.parquet(f"{out_dir}/confusion")
     finally:
         prepared.release()
+        df.unpersist()
     return WorkflowResult(prepared=prepared, classifier=clf, stored=stored, pair_counts=counts, out_dir=out_dir)

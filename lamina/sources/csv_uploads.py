@@ -63,6 +63,12 @@ def parse_uploads(
     when missing). ``line_no`` is the 1-based line number in the file.
     """
     columns = list(features) + [label]
+    spark = uploads.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if uploads.rdd.getNumPartitions() < cores:
+        # Parsing is the heavy part and files are independent: spread them
+        # over the available cores when the table arrives in fewer partitions.
+        uploads = uploads.repartition(cores, "upload_id")
     text = F.regexp_replace(F.col("content"), r"^\uFEFF", "")
     lines = F.split(text, "\n", -1)
     numbered = F.transform(lines, lambda l, i: F.struct((i + 1).alias("line_no"), F.regexp_replace(l, "\r$", "").alias("text")))
@@ -73,23 +79,25 @@ def parse_uploads(
     positions = [F.array_position(F.col("_header"), name).cast("int") for name in columns]
     df = df.withColumn("_pos", F.array(*positions)).withColumn("_width", F.size("_header"))
 
+    def split_line(line):
+        return F.struct(line["line_no"].alias("line_no"), _fields(line["text"]).alias("f"))
+
     def record(line):
-        fields = _fields(line["text"])
-        cells = [
-            _missing_to_null(
-                F.when(
-                    (F.col("_pos")[k] > 0) & (F.col("_pos")[k] <= F.size(fields)), F.element_at(fields, F.col("_pos")[k])
-                )
-            )
-            for k in range(len(columns))
-        ]
+        fields = line["f"]
+
+        def cell(k):
+            pos = F.col("_pos")[k]
+            return _missing_to_null(F.when((pos > 0) & (pos <= F.size(fields)), F.element_at(fields, pos)))
+
         return F.struct(
             line["line_no"].alias("line_no"),
             F.size(fields).alias("n_fields"),
-            *[c.alias(f"c{k}") for k, c in enumerate(cells)],
+            *[cell(k).alias(f"c{k}") for k in range(len(columns))],
         )
 
-    df = df.withColumn("records", F.transform(F.slice("_lines", 2, 1 << 30), record))
+    # Each line is split into fields once; the cells read the split fields.
+    split_lines = F.transform(F.slice("_lines", 2, 1 << 30), split_line)
+    df = df.withColumn("records", F.transform(split_lines, record))
     n = len(columns)
 
     def bad_cell(r):
