@@ -1,25 +1,32 @@
 """Score predict requests as they arrive, with Structured Streaming.
 
 Source: a folder of request files (Parquet by default) read with a declared
-schema. A retried or redelivered request shares its request_id; retries
-arrive within minutes of the first delivery, so de-duplication keeps state
-only for a bounded event-time window (``dropDuplicatesWithinWatermark`` on
-``received_at``), not forever. Scoring itself is stateless: the same
-projection as the batch job (:func:`lamina.plans.serving.score_request_table`).
-
-Sink: Parquet files with the streaming file-sink log, so each answer is
-committed exactly once per micro-batch; a stopped query restarts from its
-checkpoint without losing or repeating answers.
+schema. A retried or redelivered request shares its request_id and must be
+answered once, from its earliest delivery. Each micro-batch keeps the earliest
+delivery of every request_id it holds and skips ids answered by earlier
+batches; that lookup only reads deliveries inside the retry window, so the
+work per batch does not grow with the history of the stream. Scoring is the
+same projection as the batch job (:func:`lamina.plans.serving.score_request_table`).
+
+Sink: answers are written per micro-batch to ``<sink>/batch_id=<n>`` with
+overwrite, and progress is checkpointed, so a batch retried after a failure
+replaces its own output and a stopped query restarts without losing or
+repeating answers.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import registry
 from ..plans.serving import score_request_table, serving_models
 from ..session import run_folder
+from ..sources.requests import one_per_request
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -32,8 +39,8 @@ REQUEST_SCHEMA = T.StructType(
     ]
 )
 
-#: How long after a request's arrival a retry of it may still arrive.
-DEFAULT_RETRY_WINDOW = "1 day"
+#: How long after a request's arrival a retry of it may still arrive (one day).
+DEFAULT_RETRY_WINDOW_SECONDS = 86_400
 
 
 def request_stream(
@@ -52,14 +59,41 @@ def request_stream(
     return reader.load(folder)
 
 
-def answers(requests: DataFrame, models: dict[str, registry.RegisteredModel], retry_window: str = DEFAULT_RETRY_WINDOW) -> DataFrame:
-    """De-duplicate by request_id within the retry window, then score."""
-    first = (
-        requests.select("request_id", "model_name", "received_at", "body")
-        .withWatermark("received_at", retry_window)
-        .dropDuplicatesWithinWatermark(["request_id"])
-    )
-    return score_request_table(first, models)
+def _answered_before(spark: SparkSession, ledger: str, batch_id: int, since) -> DataFrame | None:
+    """request_ids answered by earlier micro-batches whose delivery is not older than ``since``."""
+    try:
+        done = spark.read.schema("request_id bigint, received_at timestamp, batch_id long").parquet(ledger)
+    except AnalysisException:
+        return None
+    return done.where((F.col("batch_id") < batch_id) & (F.col("received_at") >= F.lit(since))).select("request_id")
+
+
+def answer_batch(
+    batch: DataFrame,
+    batch_id: int,
+    models: dict[str, registry.RegisteredModel],
+    sink: str,
+    ledger: str,
+    retry_window_seconds: int,
+) -> None:
+    """Answer one micro-batch of requests exactly once.
+
+    Within the batch each request_id keeps its earliest delivery; ids already
+    answered by earlier batches (looked up only among deliveries inside the
+    retry window) are skipped. Answers and the ledger of answered ids are
+    written to folders named by the batch id with overwrite, so a batch that
+    is retried after a failure replaces its own output instead of adding to it.
+    """
+    spark = batch.sparkSession
+    first = one_per_request(batch).persist()
+    bounds = first.agg(F.min("received_at").alias("lo")).collect()[0]
+    if bounds["lo"] is not None:
+        since = bounds["lo"] - timedelta(seconds=retry_window_seconds)
+        done = _answered_before(spark, ledger, batch_id, since)
+        fresh = first if done is None else first.join(done, "request_id", "left_anti")
+        score_request_table(fresh, models).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        fresh.select("request_id", "received_at").write.mode("overwrite").parquet(f"{ledger}/batch_id={batch_id}")
+    first.unpersist()
 
 
 def run_stream(
@@ -68,16 +102,21 @@ def run_stream(
     models: dict[str, registry.RegisteredModel],
     sink: str,
     checkpoint: str,
-    retry_window: str = DEFAULT_RETRY_WINDOW,
+    retry_window_seconds: int = DEFAULT_RETRY_WINDOW_SECONDS,
     available_now: bool = True,
     processing_time: str | None = None,
 ):
-    """Start the scoring stream; with ``available_now`` it processes what has arrived and stops."""
+    """Start the scoring stream; with ``available_now`` it processes what has arrived and stops.
+
+    Answers go to ``<sink>/batch_id=<n>`` (read the sink folder as one table);
+    the ledger of answered ids lives beside the checkpoint.
+    """
+    ledger = f"{checkpoint.rstrip('/')}_answered"
     writer = (
-        answers(requests, models, retry_window)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", sink)
+        requests.select("request_id", "model_name", "received_at", "body")
+        .writeStream.foreachBatch(
+            lambda batch, batch_id: answer_batch(batch, batch_id, models, sink, ledger, retry_window_seconds)
+        )
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -87,6 +126,11 @@ def run_stream(
     return writer.start()
 
 
+def read_answers(spark: SparkSession, sink: str) -> DataFrame:
+    """Everything the stream has answered, as (request_id, pos, predicted, error)."""
+    return spark.read.parquet(sink).select("request_id", "pos", "predicted", "error")
+
+
 def score_request_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score the predict_requests table as a stream, stop, restart from the checkpoint, and
     return everything the sink holds (the restart must add nothing)."""
@@ -101,4 +145,4 @@ def score_request_stream(spark: SparkSession, base_dir: str) -> DataFrame:
             f"{out}/checkpoint",
         )
         query.awaitTermination()
-    return spark.read.parquet(f"{out}/answers").select("request_id", "pos", "predicted", "error")
+    return read_answers(spark, f"{out}/answers")

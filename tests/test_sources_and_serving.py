@@ -174,3 +174,17 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
     expected = score_request_table(req.one_per_request(reqs), models)
     assert first > 0
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_stream_answers_the_earliest_delivery_in_a_batch(spark, scratch):
+    t0 = dt.datetime(2026, 3, 1)
+    # Two deliveries of one request made up for the test: the earlier one has no body.
+    rows = [(5, "m", t0 + dt.timedelta(seconds=40), '{"instances": [[3, 0]]}'), (5, "m", t0, None)]
+    df = spark.createDataFrame(rows, "request_id bigint, model_name string, received_at timestamp, body string")
+    df = df.withColumn("sent_at", F.col("received_at")).withColumn("content_type", F.lit("application/json"))
+    incoming = os.path.join(scratch, "incoming")
+    df.coalesce(1).write.parquet(incoming)
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    stream.run_stream(spark, stream.request_stream(spark, incoming), _model(), sink, ckpt).awaitTermination()
+    got = [tuple(r) for r in stream.read_answers(spark, sink).collect()]
+    assert got == [(5, None, None, "malformed")]
