@@ -60,3 +60,89 @@ def train_evaluate_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     features = list(up.UPLOAD_FEATURES)
     workflow.run(spark, rows, "row_id", features, up.UPLOAD_LABEL, f"{out}/workflow", "flora-clf-csv")
     return spark.read.parquet(f"{out}/workflow/confusion")
+
+
+# Reference SQL (DuckDB dialect) over the input tables registered as views under
+# their own names. Fields are read with a quoted-or-plain field pattern.
+
+_UPLOAD_COLUMNS_SQL = ", ".join("'" + c + "'" for c in (*up.UPLOAD_FEATURES, up.UPLOAD_LABEL))
+_TOKENS_SQL = ", ".join("'" + t + "'" for t in up.MISSING_TOKENS)
+
+#: Uploaded files split into non-blank lines and cleaned fields, with each file's verdict.
+#: Defines ``lines``, ``headers``, ``cells`` and ``verdicts``.
+PARSED_UPLOADS_SQL = f"""
+raw_lines AS (
+    SELECT upload_id, line_no, regexp_replace(line, chr(13) || '$', '') AS line
+    FROM (
+        SELECT upload_id, unnest(parts) AS line, unnest(range(1, len(parts) + 1)) AS line_no
+        FROM (SELECT upload_id, string_split(regexp_replace(content, '^' || chr(65279), ''), chr(10)) AS parts
+              FROM csv_uploads)
+    )
+),
+lines AS (
+    SELECT upload_id, line_no,
+           list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
+               lambda f: trim(CASE WHEN length(trim(f)) >= 2 AND starts_with(trim(f), '"') AND ends_with(trim(f), '"')
+                                   THEN replace(trim(f)[2:-2], '""', '"') ELSE trim(f) END)) AS fields,
+           row_number() OVER (PARTITION BY upload_id ORDER BY line_no) AS rn
+    FROM raw_lines WHERE trim(line) <> ''
+),
+headers AS (
+    SELECT upload_id, fields AS header, len(fields) AS width,
+           list_transform([{_UPLOAD_COLUMNS_SQL}], lambda c: coalesce(list_position(fields, c), 0)) AS pos
+    FROM lines WHERE rn = 1
+),
+cells AS (
+    SELECT l.upload_id, l.line_no, len(l.fields) AS n_fields, h.width,
+           list_transform(h.pos, lambda p: CASE WHEN p > 0 AND p <= len(l.fields)
+               AND l.fields[p] <> '' AND l.fields[p] NOT IN ({_TOKENS_SQL}) THEN l.fields[p] END) AS c
+    FROM lines l JOIN headers h USING (upload_id)
+    WHERE l.rn > 1
+),
+line_checks AS (
+    SELECT upload_id, line_no, c, n_fields > width AS too_wide,
+           list_bool_or(list_transform(range(1, 5), lambda k: c[k] IS NOT NULL AND NOT (
+               regexp_matches(c[k], '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+               OR regexp_matches(c[k], '(?i)^[+-]?(inf|infinity)$'))))
+           OR (c[5] IS NOT NULL AND NOT regexp_matches(c[5], '^[+-]?[0-9]+$')) AS bad_number,
+           len(c) - list_count(c) AS n_missing
+    FROM cells
+),
+verdicts AS (
+    SELECT u.upload_id,
+           CASE WHEN h.upload_id IS NULL THEN 'empty_file'
+                WHEN list_contains(h.pos, 0) THEN 'missing_column'
+                WHEN coalesce(bool_or(k.too_wide), false) THEN 'too_many_fields'
+                WHEN coalesce(bool_or(k.bad_number), false) THEN 'unparsable_number' END AS reason,
+           count(k.line_no) AS data_rows,
+           coalesce(sum(k.n_missing), 0) AS missing_cells
+    FROM csv_uploads u LEFT JOIN headers h USING (upload_id) LEFT JOIN line_checks k USING (upload_id)
+    GROUP BY u.upload_id, h.upload_id, h.pos
+)"""
+
+#: Outcome of each upload: accepted or rejected, data rows and missing cells.
+UPLOAD_OUTCOMES_SQL = f"""
+WITH {PARSED_UPLOADS_SQL}
+SELECT upload_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status,
+       CAST(CASE WHEN reason IS NULL THEN data_rows ELSE 0 END AS BIGINT) AS data_rows,
+       CAST(CASE WHEN reason IS NULL THEN missing_cells ELSE 0 END AS BIGINT) AS missing_cells
+FROM verdicts
+"""
+
+#: Per accepted file and labelled column: data rows, missing cells, min, max and mean.
+UPLOAD_COLUMN_PROFILE_SQL = f"""
+WITH {PARSED_UPLOADS_SQL},
+accepted AS (SELECT upload_id, data_rows FROM verdicts WHERE reason IS NULL),
+columns AS (SELECT unnest([{_UPLOAD_COLUMNS_SQL}]) AS column, unnest(range(1, 6)) AS k),
+values_long AS (
+    SELECT a.upload_id, c.column, TRY_CAST(l.c[c.k] AS DOUBLE) AS v
+    FROM accepted a CROSS JOIN columns c LEFT JOIN line_checks l ON l.upload_id = a.upload_id
+)
+SELECT a.upload_id, c.column, CAST(a.data_rows AS BIGINT) AS n_rows,
+       CAST(a.data_rows - (SELECT count(v) FROM values_long v WHERE v.upload_id = a.upload_id AND v.column = c.column)
+            AS BIGINT) AS n_missing,
+       (SELECT min(v) FROM values_long v WHERE v.upload_id = a.upload_id AND v.column = c.column) AS min,
+       (SELECT max(v) FROM values_long v WHERE v.upload_id = a.upload_id AND v.column = c.column) AS max,
+       round((SELECT avg(v) FROM values_long v WHERE v.upload_id = a.upload_id AND v.column = c.column), 6) + 0.0 AS mean
+FROM accepted a CROSS JOIN columns c
+"""
