@@ -190,14 +190,23 @@ def parameter_table(spark, models: Iterable[RegisteredModel], columns: list[str]
     return spark.createDataFrame(rows, schema), d_max, k_max
 
 
-def scored_by_run(df: DataFrame, run_col: str, params: DataFrame, d_max: int, k_max: int, columns: list[str]) -> DataFrame:
+def scored_by_run(
+    df: DataFrame,
+    run_col: str,
+    params: DataFrame,
+    d_max: int,
+    k_max: int,
+    columns: list[str],
+    only_scorable: bool = False,
+) -> DataFrame:
     """Add ``predicted_by_run`` to rows of ``df``, scored by the run in ``run_col``.
 
     ``params`` (from :func:`parameter_table`) is broadcast: its size is one
     row per run and was checked when it was built. Rows whose run has no
     parameters, or whose model features are not all present and finite, get
-    NULL. The arithmetic is unrolled to the padded sizes over scalar columns,
-    so the generated code stays small however many runs there are.
+    NULL (or, with ``only_scorable``, are dropped before any score is
+    computed). The arithmetic is unrolled to the padded sizes over scalar
+    columns, so the generated code stays small however many runs there are.
     """
     p = params.withColumnRenamed("run_id", "__run")
     keep = [F.col("`" + c + "`") for c in df.columns]
@@ -215,6 +224,8 @@ def scored_by_run(df: DataFrame, run_col: str, params: DataFrame, d_max: int, k_
     step1 = joined.select(*keep, *[F.col(f"b{c}") for c in range(k_max)], *[F.col(f"vc{c}") for c in range(k_max)],
                           *[F.col(f"w{c}_{j}") for c in range(k_max) for j in range(d_max)],
                           "n_vectors", "negative", *z, ok.alias("__ok"))
+    if only_scorable:
+        step1 = step1.where(F.col("__ok"))
     s_cols = []
     for c in range(k_max):
         s = F.col(f"b{c}")
