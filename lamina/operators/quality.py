@@ -79,19 +79,20 @@ def input_profile(df: DataFrame, features: Sequence[str], label: str) -> DataFra
     aggs = [F.count(F.lit(1)).alias("rows_before"), F.count_if(~incomplete).alias("rows_after")]
     for i, c in enumerate(columns):
         aggs.append(F.count_if(missing(df, c)).alias(f"mb{i}"))
+        aggs.append(F.count_if(~incomplete & missing(df, c)).alias(f"ma{i}"))
         aggs.append(F.count_if(~incomplete & infinite(df, c)).alias(f"ia{i}"))
     wide = df.agg(*aggs)
     stacked = _stack(
         columns,
-        [[f"mb{i}", f"ia{i}"] for i in range(len(columns))],
-        ["column", "missing_before", "infinite_after"],
+        [[f"mb{i}", f"ma{i}", f"ia{i}"] for i in range(len(columns))],
+        ["column", "missing_before", "missing_after", "infinite_after"],
     )
     return wide.select("rows_before", "rows_after", F.expr(stacked)).select(
         "column",
         F.col("rows_before").cast("bigint").alias("rows_before"),
         F.col("missing_before").cast("bigint").alias("missing_before"),
         F.col("rows_after").cast("bigint").alias("rows_after"),
-        F.lit(0).cast("bigint").alias("missing_after"),
+        F.col("missing_after").cast("bigint").alias("missing_after"),
         F.col("infinite_after").cast("bigint").alias("infinite_after"),
     )
 

@@ -128,10 +128,13 @@ def run(
     # preparation; persisting it once avoids computing it twice.
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     quality.input_profile(df, features, label).write.parquet(f"{out_dir}/profile")
+    # The profile counts labels still missing after cleaning; the job fails if any are.
+    after = spark.read.parquet(f"{out_dir}/profile").where(F.col("column") == label).collect()
+    if after and after[0]["missing_after"]:
+        raise quality.MissingLabelError(f"label check 'cleaned' failed: {after[0]['missing_after']} missing labels")
     prepared = prepare(df, id_col, features, label, seed, test_size, fit_on)
     try:
         prepared.quarantined.write.parquet(f"{out_dir}/quarantine")
-        quality.assert_no_missing_label(prepared.kept, label, "cleaned")
         splits = write_splits(prepared, id_col, features, label, f"{out_dir}/splits")
         train = splits.where(F.col("split") == "train")
         clf, solver_model = fit(train, features, label, prepared.info.n_train, prepared.state, settings)
