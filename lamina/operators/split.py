@@ -1,6 +1,6 @@
 """Exact, seeded, unstratified train/test split without a global sort.
 
-Contract: with ``n`` rows, ``n_test = ceil(test_size * n)``; the test rows are
+Definition: with ``n`` rows, ``n_test = ceil(test_size * n)``; the test rows are
 the first ``n_test`` rows ordered by ``(md5('<seed>:' || id), id)``. The order
 is a pure function of the id, so membership does not depend on partitioning,
 input order or executor loss, and a retried task recomputes the same labels.

@@ -1,5 +1,5 @@
 """Jobs over uploaded CSV files: ingestion, per-file profile, and the workflow
-as originally run from headed CSV files."""
+run end to end from headed CSV files."""
 
 from __future__ import annotations
 

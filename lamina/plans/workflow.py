@@ -66,7 +66,7 @@ def prepare(
     """Clean, split and scale ``df``.
 
     ``fit_on='all'`` fits the scaler on every kept row (test rows included, as
-    the original preprocessing does); ``fit_on='train'`` uses training rows only.
+    the classic preprocessing step does); ``fit_on='train'`` uses training rows only.
     """
     kept, quarantined = quality.split_clean(df, features, label)
     kept = kept.persist(StorageLevel.MEMORY_AND_DISK)
@@ -84,7 +84,7 @@ def prepare(
 def write_splits(prepared: Prepared, id_col: str, features: Sequence[str], label: str, path: str) -> DataFrame:
     """Write the scaled rows partitioned by split and read them back.
 
-    The four datasets of the original step (train/test x features/labels) are
+    The four split datasets (train/test x features/labels) are
     projections of this one table; each keeps the row id.
     """
     cols = [col(id_col), *[col(f) for f in features], col(label), F.col("split")]
