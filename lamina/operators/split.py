@@ -64,8 +64,10 @@ def _bucket_counts(keyed: DataFrame, prefix_len: int, within: str) -> list[tuple
     rows = keyed
     if within:
         rows = rows.where(F.substring("_h", 1, len(within)) == F.lit(within))
-    hist = rows.groupBy(F.substring("_h", 1, prefix_len).alias("p")).count()
-    return sorted((r["p"], int(r["count"])) for r in hist.collect())
+    hist = rows.groupBy(F.substring("_h", 1, prefix_len).alias("p")).count().collect()
+    if any(r["p"] is None for r in hist):
+        raise SplitError("row ids must not be NULL")
+    return sorted((r["p"], int(r["count"])) for r in hist)
 
 
 def find_cutoff(

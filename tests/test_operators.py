@@ -207,3 +207,9 @@ def test_assemble_and_name_columns_round_trip(spark):
     assert rows[1].c is None or math.isnan(rows[1].c)
     feats, labels = features_label(df, "id", "target")
     assert feats.columns == ["id", "a.b", "c"] and labels.columns == ["id", "target"]
+
+
+def test_split_rejects_null_ids(spark):
+    df = spark.createDataFrame([(1,), (2,), (None,)], "row_id long")
+    with pytest.raises(split.SplitError, match="NULL"):
+        split.exact_split(df, "row_id")
