@@ -129,6 +129,10 @@ def _newton_loop(df, features, label_index, binary, k_vec, d1, w, C, tol, max_it
         g = C * grad + w.ravel() * penal
         h = C * hess + np.diag(penal)
         step = np.linalg.lstsq(h, g, rcond=None)[0].reshape(k_vec, d1)
+        if 0.5 * float(g @ step.ravel()) <= tol * 1e-3 * max(1.0, abs(current)):
+            # The Newton decrement is negligible: the last step needs no further pass.
+            w = w - step
+            break
         t = 1.0
         while True:
             trial = w - t * step
