@@ -129,13 +129,17 @@ def holdout_rescore_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _test_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Kept measurements in the test split (features finite, label present)."""
+def _test_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, split.SplitInfo]:
+    """Kept measurements in the test split (features finite, label present) and the split's sizes."""
     kept, _ = quality.split_clean(measurements_labelled(spark, base_dir), FEATURES, LABEL)
     ids = kept.select(KEY).persist()
     info = split.find_cutoff(ids, KEY)
     ids.unpersist()
-    return kept.where(split.is_test(info, KEY))
+    return kept.where(split.is_test(info, KEY)), info
+
+
+def _test_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _test_split(spark, base_dir)[0]
 
 
 def _model_for_uri(spark: SparkSession, base_dir: str, model_uri: str | None) -> registry.RegisteredModel:
@@ -182,8 +186,9 @@ def evaluate_all_registered(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     reg = read_table(spark, base_dir, "model_registry")
     models = registry.load_models(reg, read_table(spark, base_dir, "model_params"))
-    test = _test_rows(spark, base_dir).select(*FEATURES, LABEL).persist()
-    n_test = test.count()
+    test, info = _test_split(spark, base_dir)
+    test = test.select(*FEATURES, LABEL).persist()
+    n_test = info.n_test
     scorable = [m for m in models.values() if m.has_parameters]
     out = run_folder(spark, "evaluate_all_registered")
     runs = spark.createDataFrame(
