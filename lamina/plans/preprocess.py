@@ -101,7 +101,8 @@ def prepare_splits(spark: SparkSession, base_dir: str) -> DataFrame:
     ``train_labels`` and ``test_labels``, each keeping sample_id.
     """
     out = run_folder(spark, "prepare_splits")
-    raw = measurements_labelled(spark, base_dir)
+    # De-duplicated once, read by the profile and by the preparation.
+    raw = measurements_labelled(spark, base_dir).persist()
     profile = quality.null_counts(raw, [KEY, *FEATURES, LABEL])
     profile.write.parquet(f"{out}/profile")
     print("missing values before cleaning:", {r["column"]: r["n_missing"] for r in spark.read.parquet(f"{out}/profile").collect()})
@@ -112,6 +113,7 @@ def prepare_splits(spark: SparkSession, base_dir: str) -> DataFrame:
         splits = workflow.write_splits(prepared, KEY, FEATURES, LABEL, f"{out}/splits")
     finally:
         prepared.release()
+        raw.unpersist()
     for name, part in workflow.split_datasets(splits, KEY, FEATURES, LABEL).items():
         part.write.parquet(f"{out}/{name}")
     checks = quality.label_check(spark.read.parquet(f"{out}/train_labels"), LABEL, "train").unionByName(
