@@ -10,6 +10,8 @@ set aside (they cannot be scaled). The split is the exact seeded split of
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -105,7 +107,7 @@ def prepare_splits(spark: SparkSession, base_dir: str) -> DataFrame:
     raw = measurements_labelled(spark, base_dir).persist()
     profile = quality.null_counts(raw, [KEY, *FEATURES, LABEL])
     profile.write.parquet(f"{out}/profile")
-    print("missing values before cleaning:", {r["column"]: r["n_missing"] for r in spark.read.parquet(f"{out}/profile").collect()})
+    print("missing values before cleaning:", {r["column"]: r["n_missing"] for r in spark.read.parquet(f"{out}/profile").collect()}, file=sys.stderr)
     prepared = workflow.prepare(raw, KEY, FEATURES, LABEL, SEED, TEST_SIZE)
     try:
         quality.assert_no_missing_label(prepared.kept, LABEL, "cleaned")

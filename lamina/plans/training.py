@@ -7,6 +7,8 @@ a wide array-valued table.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,7 +59,7 @@ def train_register_model(spark: SparkSession, base_dir: str) -> DataFrame:
         stored = store_model(spark, clf, solver_model, f"{out}/models", MODEL_NAME)
     finally:
         prepared.release()
-    print("stored model:", stored.uri)
+    print("stored model:", stored.uri, file=sys.stderr)
     return rounded(clf.weights_frame(spark), WEIGHT_DIGITS)
 
 
