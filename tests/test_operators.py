@@ -213,3 +213,34 @@ def test_split_rejects_null_ids(spark):
     df = spark.createDataFrame([(1,), (2,), (None,)], "row_id long")
     with pytest.raises(split.SplitError, match="NULL"):
         split.exact_split(df, "row_id")
+
+
+def test_parameter_table_scoring_matches_column_expressions(spark):
+    from lamina.operators import registry
+
+    three = LinearClassifier(
+        features=("a", "b"), means=(1.0, 0.5), scales=(2.0, 1.0), classes=(0, 2, 10), vector_classes=(0, 2, 10),
+        coef=((1.0, -0.5), (0.2, 0.3), (-1.0, 0.4)), intercept=(0.1, 0.0, -0.1),
+    )
+    two = LinearClassifier(
+        features=("b",), means=(0.0,), scales=(1.0,), classes=(3, 7), vector_classes=(7,),
+        coef=((2.0,),), intercept=(-0.5,),
+    )
+    models = [
+        registry.RegisteredModel(1, "three", "v", "u1", ("a", "b"), (0, 2, 10), three),
+        registry.RegisteredModel(2, "two", "v", "u2", ("b",), (3, 7), two),
+    ]
+    rows = [(float(a), float(b)) for a in range(-3, 4) for b in range(-2, 3)] + [(None, 1.0), (1.0, float("nan"))]
+    df = spark.createDataFrame(rows, "a double, b double")
+    table, d_max, k_max = registry.parameter_table(spark, models, ["a", "b"])
+    paired = df.select("a", "b", F.explode(F.array(F.lit(1).cast("long"), F.lit(2).cast("long"))).alias("run_id"))
+    got = registry.scored_by_run(paired, "run_id", table, d_max, k_max, ["a", "b"]).collect()
+    for r in got:
+        clf, cols = (three, ["a", "b"]) if r.run_id == 1 else (two, ["b"])
+        values = [r[c] for c in cols]
+        if any(v is None or math.isnan(v) for v in values):
+            assert r.predicted_by_run is None
+            continue
+        want = spark.createDataFrame([tuple(values)], ", ".join(f"{c} double" for c in cols)).select(
+            clf.predict_columns(cols).alias("p")).collect()[0].p
+        assert r.predicted_by_run == want
