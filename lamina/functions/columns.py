@@ -7,13 +7,14 @@ kept by cleaning and rejected by scaling.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+WHITE_SPACE = " \t\n\r\f\v\u00a0"
+
 _FLOATING = (T.DoubleType, T.FloatType)
 
 
@@ -22,6 +23,11 @@ def col(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def trimmed(text: Column) -> Column:
+    """``text`` without white space around it."""
+    return F.trim(text, F.lit(WHITE_SPACE))
+
+
 def is_floating(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, _FLOATING)
 
@@ -68,10 +74,10 @@ def finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
-def column_name_for(feature: str) -> str:
+def column_name(feature: Column) -> Column:
     """Column name of a stored feature name: lower case, runs of other characters
     become one underscore, none at the end ('sepal length (cm)' -> 'sepal_length_cm')."""
-    return re.sub(r"[^a-z0-9]+", "_", feature.lower()).rstrip("_")
+    return F.regexp_replace(F.regexp_replace(F.lower(feature), "[^a-z0-9]+", "_"), "_$", "")
 
 
 def sql_ident(name: str) -> str:

@@ -27,9 +27,6 @@ from . import newton
 from .linear import LinearClassifier
 from .scaler import ScalerState
 
-#: Upper bound on distinct labels; the label set is collected to the driver.
-MAX_CLASSES = 10_000
-
 _Z = "__z"
 _VEC = "__features"
 _IDX = "__label_index"
@@ -46,17 +43,17 @@ class FitSettings:
     tol: float = 1e-10
     max_iter: int = 500
     aggregation_depth: int = 2
-    solver: str = "auto"
+    solver: str = "lbfgs"
     newton_tol: float = 1e-10
 
 
+#: For models of few parameters: about a dozen passes over the data instead of a hundred.
+NEWTON = FitSettings(solver="newton")
+
+
 def class_labels(df: DataFrame, label: str) -> list[int]:
-    """Sorted distinct labels of ``df``; bounded by :data:`MAX_CLASSES`."""
-    rows = df.select(col(label).alias("l")).distinct().limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise TrainingError(f"more than {MAX_CLASSES} distinct labels")
-    labels = sorted(int(r["l"]) for r in rows if r["l"] is not None)
-    return labels
+    """Sorted distinct labels of ``df``: part of the model, like its weights."""
+    return sorted(int(r["l"]) for r in df.select(col(label).alias("l")).distinct().collect() if r["l"] is not None)
 
 
 def class_index(label_col, classes: Sequence[int]):
@@ -75,10 +72,8 @@ def fit(
 ) -> tuple[LinearClassifier, object]:
     """Fit on z-scored ``features`` of ``train``; returns the classifier and the fitted solver model.
 
-    ``settings.solver``: 'newton' (one distributed sum per step, about a
-    dozen passes over the data instead of the ~100 L-BFGS needs at this
-    tolerance; up to :data:`newton.MAX_PARAMETERS` parameters), 'lbfgs'
-    (MLlib), or 'auto' (the default: Newton when the model is small enough).
+    ``settings.solver`` is 'lbfgs' (MLlib, for models of any width) or 'newton'
+    (one distributed sum per step, for models of few parameters).
     """
     classes = class_labels(train, label)
     if len(classes) < 2:
@@ -91,13 +86,9 @@ def fit(
         *[col(f).alias(z) for f, z in zip(features, inputs)],
         class_index(col(label), classes).cast("double").alias(_IDX),
     )
-    n_vectors = 1 if len(classes) == 2 else len(classes)
     solver = settings.solver
-    small = n_vectors * (len(features) + 1) <= newton.MAX_PARAMETERS
-    if solver == "auto":
-        solver = "newton" if small else "lbfgs"
-    elif solver == "newton" and not small:
-        solver = "lbfgs"
+    if solver not in ("lbfgs", "newton"):
+        raise ValueError(f"unknown solver {solver!r}")
     model = None
     if solver == "newton":
         w, b = newton.fit_newton(prepared, inputs, _IDX, len(classes), settings.C, settings.newton_tol)

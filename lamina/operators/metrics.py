@@ -47,57 +47,26 @@ def pair_counts(pairs: DataFrame, truth: str, pred: str, group: Sequence[str] =
     )
 
 
-def _cell_key(t, p):
-    return F.concat(t.cast("string"), F.lit(":"), p.cast("string"))
-
-
-def _per_group(counts: DataFrame, g: list[str]) -> DataFrame:
-    """One row per group: sorted labels and a map from 't:p' to its count."""
-    return counts.groupBy(*g).agg(
-        F.array_sort(F.array_union(F.collect_set("t"), F.collect_set("p"))).alias("labels"),
-        F.map_from_entries(F.collect_list(F.struct(_cell_key(F.col("t"), F.col("p")), F.col("n")))).alias("cells"),
-    )
-
-
 def confusion_matrix(counts: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """(group..., true_label, predicted_label, n) for every pair of a group's labels, zeros included."""
     g = _groups(group)
-    per = _per_group(counts, g)
-    cells = F.flatten(
-        F.transform(
-            "labels",
-            lambda t: F.transform(
-                "labels",
-                lambda p: F.struct(
-                    t.alias("true_label"),
-                    p.alias("predicted_label"),
-                    F.coalesce(F.element_at("cells", _cell_key(t, p)), F.lit(0).cast("bigint")).alias("n"),
-                ),
-            ),
-        )
-    )
-    out = per.select(*g, F.explode(cells).alias("c")).select(
+    labels = counts.select(*g, F.explode(F.array("t", "p")).alias("label")).distinct()
+    cells = labels.withColumnRenamed("label", "t").join(labels.withColumnRenamed("label", "p"), g)
+    out = cells.join(counts, [*g, "t", "p"], "left").select(
         *g,
-        F.col("c.true_label").cast("int").alias("true_label"),
-        F.col("c.predicted_label").cast("int").alias("predicted_label"),
-        F.col("c.n").cast("bigint").alias("n"),
+        F.col("t").alias("true_label"),
+        F.col("p").alias("predicted_label"),
+        F.coalesce("n", F.lit(0).cast("bigint")).alias("n"),
     )
     return _drop_group(out, group)
 
 
 def confusion_grid(counts: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """(group..., true_label, labels, counts): one matrix row per true label; counts[i] is predicted labels[i]."""
-    g = _groups(group)
-    per = _per_group(counts, g)
-    out = per.select(*g, "labels", "cells", F.explode("labels").alias("true_label")).select(
-        *g,
-        F.col("true_label").cast("int").alias("true_label"),
-        F.col("labels").cast("array<int>").alias("labels"),
-        F.transform(
-            "labels", lambda p: F.coalesce(F.element_at("cells", _cell_key(F.col("true_label"), p)), F.lit(0).cast("bigint"))
-        ).cast("array<bigint>").alias("counts"),
+    cells = F.array_sort(F.collect_list(F.struct("predicted_label", "n")))
+    return confusion_matrix(counts, group).groupBy(*group, "true_label").agg(cells.alias("cells")).select(
+        *group, "true_label", F.col("cells.predicted_label").alias("labels"), F.col("cells.n").alias("counts")
     )
-    return _drop_group(out, group)
 
 
 def _ratio(a, b):

@@ -1,7 +1,7 @@
 """Newton's method for L2-regularised logistic regression, one aggregate per step.
 
-For a model with few parameters (classes x (features + 1)), each Newton step
-needs only the gradient and Hessian of ``C * sum(log loss) + ||W||^2 / 2``,
+For a model with few parameters (classes x (features + 1); the Hessian has the
+square of their number), each Newton step needs only the gradient and Hessian of ``C * sum(log loss) + ||W||^2 / 2``,
 which are sums over rows: each partition adds up its rows with NumPy and
 Spark reduces the partial sums by entry. The driver solves the small linear
 system.
@@ -25,8 +25,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest number of parameters solved by Newton's method (Hessian entries grow with its square).
-MAX_PARAMETERS = 40
+
+class NotConverged(RuntimeError):
+    """The iterations ended before the tolerance was reached."""
 
 
 def _partial_sums(features: Sequence[str], label_index: str, w: np.ndarray, binary: bool):
@@ -138,8 +139,10 @@ def _newton_loop(df, features, label_index, binary, k_vec, d1, w, C, tol, max_it
             trial = w - t * step
             t_loss, t_grad, t_hess = _sums(df, features, label_index, trial, binary)
             value = objective(t_loss, trial)
-            if value <= current + 1e-12 * max(1.0, abs(current)) or t < 1e-8:
+            if value <= current + 1e-12 * max(1.0, abs(current)):
                 break
+            if t < 1e-8:
+                raise NotConverged("no step along the Newton direction lowers the loss")
             t *= 0.5
         w, grad, hess = trial, t_grad, t_hess
         change = float(np.max(np.abs(t * step)))
@@ -147,6 +150,8 @@ def _newton_loop(df, features, label_index, binary, k_vec, d1, w, C, tol, max_it
         current = value
         if change < tol or improvement <= tol * max(1.0, abs(current)) * 1e-3:
             break
+    else:
+        raise NotConverged(f"no optimum after {max_iter} Newton steps")
     if not binary:
         w[:, -1] -= w[:, -1].mean()
     return w[:, :-1].copy(), w[:, -1].copy()

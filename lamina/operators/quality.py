@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import any_infinite, any_missing, col, infinite, missing
+from ..functions.columns import any_infinite, any_missing, col, infinite, missing, trimmed
 
 
 class MissingLabelError(ValueError):
@@ -125,7 +125,7 @@ def assert_no_missing_label(df: DataFrame, label: str, check: str) -> None:
 
 def site_key(c) -> F.Column:
     """Canonical site code: trimmed, upper case; blank codes become NULL."""
-    s = F.upper(F.trim(c))
+    s = F.upper(trimmed(c))
     return F.when(s == "", F.lit(None).cast("string")).otherwise(s)
 
 

@@ -1,49 +1,27 @@
-"""The model registry (manifest rows) and stored model parameters.
+"""Registered models as a table, and scoring by joining rows with it.
 
 ``model_registry`` holds one row per stored model version (a manifest row may
-be repeated); ``model_params`` holds the scaler state and linear classifier of
-each run as (run_id, param, class_label, feature, value).
-
-Both tables describe models, not data: they stay small however much data is
-scored. Loading a set of models collects their parameter rows once, behind
-an explicit size check, and turns each model into column expressions
-(:mod:`lamina.operators.linear`).
+be repeated) and ``model_params`` the scaler state and linear classifier of each
+run as (run_id, param, class_label, feature, value). Both become one row per
+run, which carries a whole model in nested columns. A job joins its rows with
+this table and scores them with one expression of fixed size, however many
+models there are and however wide they are; no model reaches the driver.
+
+Scoring rule: ``z = (x - mean) / scale`` per feature, ``score_c = intercept_c
++ sum_j weight_cj * z_j``. The top score wins and ties go to the smaller label.
+With one stored vector its class wins if its score is above zero, otherwise the
+other class.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import column_name_for
-from .linear import LinearClassifier, from_params
-
-#: Upper bound on parameter rows collected when loading models.
-MAX_PARAM_ROWS = 1_000_000
-#: Upper bound on registry rows collected when loading models.
-MAX_REGISTRY_ROWS = 100_000
-
-
-class RegistryTooLarge(RuntimeError):
-    """More model parameters than the driver-side loader accepts."""
-
-
-@dataclass(frozen=True)
-class RegisteredModel:
-    run_id: int
-    model_name: str
-    version: str
-    model_uri: str
-    feature_names: tuple[str, ...]
-    classes: tuple[int, ...]
-    classifier: LinearClassifier | None
-
-    @property
-    def has_parameters(self) -> bool:
-        return self.classifier is not None
+from ..functions.columns import col, column_name, finite
+from ..session import saved
 
 
 def distinct_runs(registry: DataFrame) -> DataFrame:
@@ -66,179 +44,81 @@ def latest_versions(registry: DataFrame) -> DataFrame:
     )
 
 
-def model_coefficients(registry: DataFrame, params: DataFrame) -> DataFrame:
-    """Stored weights per (run_id, class_label, feature) with the model's name and version.
+def _distinct_params(params: DataFrame) -> DataFrame:
+    return params.dropDuplicates(["run_id", "param", "class_label", "feature"])
 
-    The manifest side is one row per run (tiny), so the join is broadcast only
-    after the number of runs has been checked.
-    """
+
+def model_coefficients(registry: DataFrame, params: DataFrame) -> DataFrame:
+    """Stored weights per (run_id, class_label, feature) with the model's name and version."""
     runs = distinct_runs(registry).select("run_id", "model_name", "version")
-    n_runs = runs.count()
-    if n_runs > MAX_REGISTRY_ROWS:
-        raise RegistryTooLarge(f"{n_runs} registry rows")
-    weights = params.where(F.col("param").isin("coef", "intercept")).dropDuplicates(
-        ["run_id", "param", "class_label", "feature"]
-    )
-    return weights.join(F.broadcast(runs), "run_id").select(
+    weights = _distinct_params(params.where(F.col("param").isin("coef", "intercept")))
+    return weights.join(runs, "run_id").select(
         "run_id", "class_label", "feature", "model_name", "version", F.col("value").alias("weight")
     )
 
 
-def load_models(
-    registry: DataFrame,
-    params: DataFrame,
-    run_ids: Iterable[int] | None = None,
-) -> dict[int, RegisteredModel]:
-    """Registered models by run_id, each with its classifier (None without parameters)."""
-    runs = distinct_runs(registry)
-    ids = None if run_ids is None else sorted({int(r) for r in run_ids})
-    if ids is not None:
-        runs = runs.where(F.col("run_id").isin(ids))
-        params = params.where(F.col("run_id").isin(ids))
-    reg_rows = runs.limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(reg_rows) > MAX_REGISTRY_ROWS:
-        raise RegistryTooLarge(f"more than {MAX_REGISTRY_ROWS} registry rows")
-    wanted = [r["run_id"] for r in reg_rows]
-    param_rows = (
-        params.where(F.col("run_id").isin(wanted))
-        .select("run_id", "param", "class_label", "feature", "value")
-        .limit(MAX_PARAM_ROWS + 1)
-        .collect()
-    )
-    if len(param_rows) > MAX_PARAM_ROWS:
-        raise RegistryTooLarge(f"more than {MAX_PARAM_ROWS} parameter rows")
-    by_run: dict[int, list] = {}
-    for r in param_rows:
-        by_run.setdefault(int(r["run_id"]), []).append(r)
-    out = {}
-    for r in reg_rows:
-        rid = int(r["run_id"])
-        features = tuple(r["feature_names"])
-        classes = tuple(int(c) for c in r["classes"])
-        clf = None
-        if rid in by_run:
-            clf = from_params(by_run[rid], features, classes, {"run_id": rid})
-        out[rid] = RegisteredModel(
-            run_id=rid,
-            model_name=r["model_name"],
-            version=r["version"],
-            model_uri=r["model_uri"],
-            feature_names=features,
-            classes=classes,
-            classifier=clf,
-        )
-    return out
-
-
-def latest_models(registry: DataFrame, params: DataFrame, names: Iterable[str] | None = None) -> dict[str, RegisteredModel]:
-    """The latest stored version of each model name (or of ``names``), keyed by name."""
-    latest = latest_versions(registry)
-    if names is not None:
-        latest = latest.where(F.col("model_name").isin(list(names)))
-    rows = latest.select("model_name", "run_id").limit(MAX_REGISTRY_ROWS + 1).collect()
-    if len(rows) > MAX_REGISTRY_ROWS:
-        raise RegistryTooLarge(f"more than {MAX_REGISTRY_ROWS} model names")
-    models = load_models(registry, params, [r["run_id"] for r in rows])
-    return {r["model_name"]: models[int(r["run_id"])] for r in rows}
-
-
-def switch(key: Column, branches: dict, default: Column | None = None) -> Column:
-    """CASE key WHEN k THEN branches[k] ... END; NULL (or ``default``) otherwise."""
-    expr = None
-    for k, value in branches.items():
-        cond = key == F.lit(k)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    if expr is None:
-        return default if default is not None else F.lit(None)
-    return expr.otherwise(default) if default is not None else expr
-
-
-def parameter_table(spark, models: Iterable[RegisteredModel], columns: list[str]) -> tuple[DataFrame, int, int]:
-    """One row per scorable run with its model as fixed-width scalar columns.
-
-    ``columns`` are the columns a row offers as features; each model feature
-    is mapped to its 1-based position among them (``idx{j}``, 0 when absent).
-    Models are padded to the largest one (D features, K vectors), so scoring
-    code has a fixed size however many runs there are. Returns (table, D, K).
-    """
-    scorable = [m for m in models if m.has_parameters]
-    if len(scorable) > MAX_REGISTRY_ROWS:
-        raise RegistryTooLarge(f"{len(scorable)} runs to score")
-    d_max = max((len(m.feature_names) for m in scorable), default=1)
-    k_max = max((len(m.classifier.vector_classes) for m in scorable), default=1)
-    names = ["run_id", "n_features", "n_vectors", "negative", "unmapped"]
-    names += [f"idx{j}" for j in range(d_max)] + [f"mean{j}" for j in range(d_max)] + [f"scale{j}" for j in range(d_max)]
-    names += [f"b{c}" for c in range(k_max)] + [f"vc{c}" for c in range(k_max)]
-    names += [f"w{c}_{j}" for c in range(k_max) for j in range(d_max)]
-    types = ["bigint", "int", "int", "int", "boolean"] + ["int"] * d_max + ["double"] * (2 * d_max)
-    types += ["double"] * k_max + ["int"] * k_max + ["double"] * (k_max * d_max)
-    rows = []
-    for m in scorable:
-        clf = m.classifier
-        d, k = len(clf.features), len(clf.vector_classes)
-        idx = [columns.index(column_name_for(f)) + 1 if column_name_for(f) in columns else 0 for f in clf.features]
-        negative = [c for c in clf.classes if c != clf.vector_classes[0]]
-        row = [m.run_id, d, k, negative[0] if negative else clf.vector_classes[0], 0 in idx]
-        row += idx + [0] * (d_max - d)
-        row += list(clf.means) + [0.0] * (d_max - d)
-        row += list(clf.scales) + [1.0] * (d_max - d)
-        row += list(clf.intercept) + [0.0] * (k_max - k)
-        row += list(clf.vector_classes) + [0] * (k_max - k)
-        row += [clf.coef[c][j] if c < k and j < d else 0.0 for c in range(k_max) for j in range(d_max)]
-        rows.append(tuple(row))
-    schema = ", ".join(f"{n} {t}" for n, t in zip(names, types))
-    return spark.createDataFrame(rows, schema), d_max, k_max
-
-
-def scored_by_run(
-    df: DataFrame,
-    run_col: str,
-    params: DataFrame,
-    d_max: int,
-    k_max: int,
-    columns: list[str],
-    only_scorable: bool = False,
-) -> DataFrame:
-    """Add ``predicted_by_run`` to rows of ``df``, scored by the run in ``run_col``.
-
-    ``params`` (from :func:`parameter_table`) is broadcast: its size is one
-    row per run and was checked when it was built. Rows whose run has no
-    parameters, or whose model features are not all present and finite, get
-    NULL (or, with ``only_scorable``, are dropped before any score is
-    computed). The arithmetic is unrolled to the padded sizes over scalar
-    columns, so the generated code stays small however many runs there are.
+def _values(param: str) -> Column:
+    """Map from feature to the values of one parameter, over the rows of a group."""
+    entry = F.when((F.col("param") == param) & F.col("feature").isNotNull(), F.struct("feature", "value"))
+    return F.map_from_entries(F.collect_list(entry))
+
+
+def model_table(registry: DataFrame, params: DataFrame) -> DataFrame:
+    """One row per registered run, with the columns of its manifest row and ``vectors``.
+
+    ``vectors`` has, by class label, each stored weight vector: ``class_label,
+    intercept, terms``, where the terms hold mean, scale and weight in the order
+    of ``feature_names``. It is NULL when a parameter is missing.
     """
-    p = params.withColumnRenamed("run_id", "__run")
-    keep = [F.col("`" + c + "`") for c in df.columns]
-    joined = df.join(F.broadcast(p), F.col(run_col) == F.col("__run"), "left")
-    z, ok = [], F.col("__run").isNotNull() & ~F.col("unmapped")
-    for j in range(d_max):
-        used = F.lit(j) < F.col("n_features")
-        value = None
-        for pos, name in enumerate(columns, start=1):
-            cond = F.col(f"idx{j}") == pos
-            c = F.col("`" + name + "`").cast("double")
-            value = F.when(cond, c) if value is None else value.when(cond, c)
-        ok = ok & (~used | (value.isNotNull() & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf")))))
-        z.append(F.when(used, (value - F.col(f"mean{j}")) / F.col(f"scale{j}")).otherwise(F.lit(0.0)).alias(f"__z{j}"))
-    step1 = joined.select(*keep, *[F.col(f"b{c}") for c in range(k_max)], *[F.col(f"vc{c}") for c in range(k_max)],
-                          *[F.col(f"w{c}_{j}") for c in range(k_max) for j in range(d_max)],
-                          "n_vectors", "negative", *z, ok.alias("__ok"))
-    if only_scorable:
-        step1 = step1.where(F.col("__ok"))
-    s_cols = []
-    for c in range(k_max):
-        s = F.col(f"b{c}")
-        for j in range(d_max):
-            s = s + F.col(f"w{c}_{j}") * F.col(f"__z{j}")
-        s_cols.append(F.when(F.lit(c) < F.col("n_vectors"), s).alias(f"__s{c}"))
-    step2 = step1.select(*keep, *[F.col(f"vc{c}") for c in range(k_max)], "n_vectors", "negative", "__ok", *s_cols)
-    scores = [F.col(f"__s{c}") for c in range(k_max)]
-    best = F.greatest(*scores) if k_max > 1 else scores[0]
-    multi = None
-    for c in range(k_max):
-        cond = scores[c] >= best
-        multi = F.when(cond, F.col(f"vc{c}")) if multi is None else multi.when(cond, F.col(f"vc{c}"))
-    binary = F.when(scores[0] > 0, F.col("vc0")).otherwise(F.col("negative"))
-    predicted = F.when(F.col("__ok"), F.when(F.col("n_vectors") == 1, binary).otherwise(multi))
-    return step2.select(*keep, predicted.cast("int").alias("predicted_by_run"))
+    rows = _distinct_params(params)
+    scalers = rows.groupBy("run_id").agg(_values("mean").alias("mean"), _values("scale").alias("scale"))
+    classes = rows.groupBy("run_id", "class_label").agg(
+        F.max(F.when(F.col("param") == "intercept", F.col("value"))).alias("intercept"), _values("coef").alias("coef")
+    ).where(F.col("intercept").isNotNull())
+    vectors = classes.groupBy("run_id").agg(F.array_sort(F.collect_list(F.struct("class_label", "intercept", F.map_entries("coef").alias("coef")))).alias("stored"))
+
+    def terms(vector: Column) -> Column:
+        coef = F.map_from_entries(vector["coef"])
+        term = lambda f: F.struct(F.col("mean")[f].alias("mean"), F.col("scale")[f].alias("scale"), coef[f].alias("weight"))
+        return F.struct(vector["class_label"].alias("class_label"), vector["intercept"].alias("intercept"), F.transform("feature_names", term).alias("terms"))
+
+    incomplete = F.exists("vectors", lambda v: F.exists(v["terms"], lambda t: t["mean"].isNull() | t["scale"].isNull() | t["weight"].isNull()))
+    joined = distinct_runs(registry).join(scalers, "run_id", "left").join(vectors, "run_id", "left")
+    return joined.withColumn("vectors", F.transform("stored", terms)).withColumn(
+        "vectors", F.when(~incomplete, F.col("vectors"))
+    ).drop("mean", "scale", "stored")
+
+
+def saved_models(registry: DataFrame, params: DataFrame, path: str) -> DataFrame:
+    """:func:`model_table` written to ``path``, so that joins with it are planned by its real size."""
+    return saved(model_table(registry, params), path)
+
+
+def latest_only(models: DataFrame) -> DataFrame:
+    """The rows of a model table that are the latest version of their name."""
+    return models.join(latest_versions(models).select("run_id"), "run_id", "left_semi")
+
+
+def feature_values(columns: Sequence[str]) -> Column:
+    """The values of ``columns`` in the order of the row's ``feature_names``; NULL for features not among them."""
+    names, values = F.array(*[F.lit(c) for c in columns]), F.array(*[col(c).cast("double") for c in columns])
+    return F.transform("feature_names", lambda f: F.get(values, F.array_position(names, column_name(f)).cast("int") - 1))
+
+
+def usable(values: Column) -> Column:
+    """Whether all feature values are present and finite and the row has a model with parameters."""
+    return F.col("vectors").isNotNull() & F.forall(values, lambda x: F.coalesce(finite(x), F.lit(False)))
+
+
+def predicted(values: Column) -> Column:
+    """Label that the model in the row's ``vectors`` and ``classes`` gives to raw feature values."""
+
+    def score(vector: Column) -> Column:
+        parts = F.zip_with(vector["terms"], values, lambda t, x: t["weight"] * ((x - t["mean"]) / t["scale"]))
+        return F.aggregate(parts, vector["intercept"], lambda total, part: total + part)
+
+    scores = F.transform("vectors", lambda v: F.struct(score(v).alias("score"), (-v["class_label"]).alias("minus_label")))
+    best, only = F.array_max(scores), F.get("vectors", F.lit(0))["class_label"]
+    other = F.coalesce(F.get(F.filter("classes", lambda c: c != only), F.lit(0)), only)
+    top = F.when((F.size("vectors") == 1) & (best["score"] <= 0), other).otherwise(-best["minus_label"])
+    return top.cast("int")

@@ -13,9 +13,9 @@ Instead the cut-off key is found from a histogram of hash prefixes:
    partial aggregate);
 2. on the driver, accumulate the counts to find the bucket holding row
    ``n_test`` and its rank ``k`` inside the bucket;
-3. while that bucket is larger than ``max_rank_rows``, refine it with the next
-   4 hex digits (only the rows of that bucket are counted);
-4. take the k-th smallest (hash, id) inside the final bucket, a bounded top-k.
+3. do the same once more with the next 4 hex digits inside that bucket, which
+   leaves about one row in 4 billion;
+4. take the k-th smallest (hash, id) among those.
 
 Labelling is then a narrow comparison against the cut-off key.
 """
@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import col
 
-PREFIX_DIGITS = 4
-DEFAULT_MAX_RANK_ROWS = 2_000_000
+#: Hex digits of the hash by which the rows are counted, one step after the other.
+PREFIX_DIGITS = (4, 8)
 
 
 class SplitError(ValueError):
@@ -70,37 +70,24 @@ def _bucket_counts(keyed: DataFrame, prefix_len: int, within: str) -> list[tuple
     return sorted((r["p"], int(r["count"])) for r in hist)
 
 
-def find_cutoff(
-    df: DataFrame,
-    id_col: str,
-    seed: int = 42,
-    test_size: float = 0.2,
-    max_rank_rows: int = DEFAULT_MAX_RANK_ROWS,
-) -> SplitInfo:
+def find_cutoff(df: DataFrame, id_col: str, seed: int = 42, test_size: float = 0.2) -> SplitInfo:
     """Size of the split and the (hash, id) of its last test row."""
     keyed = df.select(split_hash(id_col, seed).alias("_h"), col(id_col).alias("_id"))
-    within, k, n = "", None, None
-    while True:
-        counts = _bucket_counts(keyed, len(within) + PREFIX_DIGITS, within)
-        if n is None:
+    within, n, k = "", 0, 0
+    for digits in PREFIX_DIGITS:
+        counts = _bucket_counts(keyed, digits, within)
+        if not within:
             n = sum(c for _, c in counts)
             if n < 2:
                 raise SplitError(f"a split needs at least two rows, got {n}")
-            n_test = test_count(n, test_size)
+            n_test = k = test_count(n, test_size)
             if n_test <= 0 or n_test >= n:
                 raise SplitError(f"test size {test_size} leaves an empty side for {n} rows")
-            k = n_test
-        before = 0
-        for prefix, count in counts:
-            if before + count >= k:
+        for within, count in counts:
+            if k <= count:
                 break
-            before += count
-        k -= before
-        within = prefix
-        if count <= max_rank_rows or len(within) >= 32:
-            break
-    bucket = keyed.where(F.substring("_h", 1, len(within)) == F.lit(within))
-    cut = bucket.orderBy("_h", "_id").offset(k - 1).limit(1).collect()[0]
+            k -= count
+    cut = keyed.where(F.col("_h").startswith(within)).orderBy("_h", "_id").offset(k - 1).first()
     return SplitInfo(n=n, n_test=n_test, cut_hash=cut["_h"], cut_id=cut["_id"])
 
 
@@ -120,9 +107,8 @@ def exact_split(
     seed: int = 42,
     test_size: float = 0.2,
     name: str = "split",
-    max_rank_rows: int = DEFAULT_MAX_RANK_ROWS,
 ) -> tuple[DataFrame, SplitInfo]:
     """Label every row of ``df`` as train or test; ``df`` is read three times, so
     callers should persist it first."""
-    info = find_cutoff(df, id_col, seed, test_size, max_rank_rows)
+    info = find_cutoff(df, id_col, seed, test_size)
     return label_split(df, info, id_col, seed, name), info

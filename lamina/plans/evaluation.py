@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.columns import all_of, col, column_name_for, finite
+from ..functions.columns import col
 from ..operators import metrics, quality, registry, split
 from ..sources.tables import (
     MEASUREMENT_FEATURES as FEATURES,
@@ -22,8 +22,7 @@ from ..sources.tables import (
     measurements_labelled,
     read_table,
 )
-from ..session import run_folder
-from .report import rounded
+from ..session import run_folder, saved
 
 KEYS = ["run_id", "sample_id"]
 #: Model scored by default: the main served model name.
@@ -42,22 +41,29 @@ def holdout_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return labels.join(preds, KEYS, "inner").select(*KEYS, "target", "predicted")
 
 
-def alignment_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per run: keys only in labels, only in predictions, and pairs with a NULL target."""
+def matched_holdout(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every key of the two tables, with ``issue`` if it cannot be used for metrics, else NULL."""
     labels, preds = holdout_sides(spark, base_dir)
-    both = labels.withColumn("_l", F.lit(True)).join(preds.withColumn("_p", F.lit(True)), KEYS, "full_outer")
-    return both.groupBy("run_id").agg(
-        F.count_if(F.col("_p").isNull()).cast("bigint").alias("only_in_labels"),
-        F.count_if(F.col("_l").isNull()).cast("bigint").alias("only_in_predictions"),
-        F.count_if(F.col("_l") & F.col("_p") & F.col("target").isNull()).cast("bigint").alias("null_target_pairs"),
+    both = labels.withColumn("labelled", F.lit(True)).join(preds.withColumn("scored", F.lit(True)), KEYS, "full_outer")
+    issue = (
+        F.when(F.col("scored").isNull(), "only_in_labels")
+        .when(F.col("labelled").isNull(), "only_in_predictions")
+        .when(F.col("target").isNull(), "null_target")
     )
+    return both.select(*KEYS, issue.alias("issue"), "target", "predicted")
+
+
+def alignment_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hold-out keys that metrics leave out, each with its reason."""
+    return matched_holdout(spark, base_dir).where("issue IS NOT NULL")
 
 
 def align_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Paired hold-out labels and predictions; the mismatch report is written beside them."""
+    """Paired hold-out labels and predictions; the unmatched keys are written beside them."""
     out = run_folder(spark, "align_rows")
-    alignment_report(spark, base_dir).write.parquet(f"{out}/report")
-    return holdout_pairs(spark, base_dir)
+    matched = saved(matched_holdout(spark, base_dir), f"{out}/matched")
+    matched.where("issue IS NOT NULL").write.parquet(f"{out}/issues")
+    return matched.where("issue IS NULL OR issue = 'null_target'").drop("issue")
 
 
 def holdout_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,86 +80,61 @@ def confusion_grid(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rounded(metrics.accuracy(holdout_counts(spark, base_dir), ["run_id"]))
+    return metrics.accuracy(holdout_counts(spark, base_dir), ["run_id"])
 
 
 def class_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rounded(metrics.class_report(holdout_counts(spark, base_dir), ["run_id"]))
+    return metrics.class_report(holdout_counts(spark, base_dir), ["run_id"])
 
 
 def report_averages(spark: SparkSession, base_dir: str) -> DataFrame:
     report = metrics.class_report(holdout_counts(spark, base_dir), ["run_id"])
-    return rounded(metrics.report_averages(report, ["run_id"]))
+    return metrics.report_averages(report, ["run_id"])
 
 
 def metrics_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The full report per run, written as a table with the confusion counts beside it."""
     out = run_folder(spark, "metrics_table")
     counts = holdout_counts(spark, base_dir)
-    counts.write.parquet(f"{out}/pair_counts")
-    counts = spark.read.parquet(f"{out}/pair_counts")
-    metrics.metrics_table(counts, ["run_id"]).write.parquet(f"{out}/metrics")
+    counts = saved(counts, f"{out}/pair_counts")
     metrics.confusion_matrix(counts, ["run_id"]).write.parquet(f"{out}/confusion")
-    return rounded(spark.read.parquet(f"{out}/metrics"))
-
+    return saved(metrics.metrics_table(counts, ["run_id"]), f"{out}/metrics")
 
-def _features_present(model: registry.RegisteredModel) -> F.Column:
-    return all_of(finite(col(column_name_for(f))) for f in model.feature_names)
 
-
-def _predict_measurement(model: registry.RegisteredModel) -> F.Column:
-    return model.classifier.predict(lambda _k, name: col(column_name_for(name)))
+def registered_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every registered run with its stored model, as a table (:mod:`lamina.operators.registry`)."""
+    return registry.saved_models(
+        read_table(spark, base_dir, "model_registry"), read_table(spark, base_dir, "model_params"), run_folder(spark, "models")
+    )
 
 
 def holdout_rescore_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Re-score each run's hold-out specimens with the run's stored parameters.
-
-    Predictions join measurements on sample_id, then a broadcast table with
-    one row of padded parameter arrays per run; the scoring arithmetic has a
-    fixed size whatever the number of runs.
-    """
+    """Re-score each run's hold-out specimens with the run's stored parameters."""
     _, preds = holdout_sides(spark, base_dir)
-    meas = read_table(spark, base_dir, "measurements").select(KEY, *FEATURES).dropDuplicates([KEY])
-    models = registry.load_models(read_table(spark, base_dir, "model_registry"), read_table(spark, base_dir, "model_params"))
-    table, d_max, k_max = registry.parameter_table(spark, models.values(), list(FEATURES))
-    joined = preds.join(meas, "sample_id", "left")
-    scored = registry.scored_by_run(joined, "run_id", table, d_max, k_max, list(FEATURES))
-    return rounded(
-        scored.groupBy("run_id").agg(
-            F.count(F.lit(1)).cast("bigint").alias("n_predictions"),
-            F.count("predicted_by_run").cast("bigint").alias("n_rescored"),
-            F.count_if(F.col("predicted_by_run") == F.col("predicted")).cast("bigint").alias("n_agree"),
-        ).withColumn(
-            "agreement", F.when(F.col("n_rescored") > 0, F.col("n_agree") / F.col("n_rescored"))
-        )
-    )
-
-
-def _test_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, split.SplitInfo]:
+    specimens = read_table(spark, base_dir, "measurements").select(KEY, *FEATURES).dropDuplicates([KEY])
+    models = registered_models(spark, base_dir).select("run_id", "feature_names", "classes", "vectors")
+    joined = preds.join(specimens, "sample_id", "left").join(models, "run_id", "left").withColumn("inputs", registry.feature_values(FEATURES))
+    rescored = F.when(registry.usable(F.col("inputs")), registry.predicted(F.col("inputs")))
+    return joined.select("run_id", "predicted", rescored.alias("rescored")).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("n_predictions"),
+        F.count("rescored").alias("n_rescored"),
+        F.count_if(F.col("rescored") == F.col("predicted")).alias("n_agree"),
+    ).withColumn("agreement", F.when(F.col("n_rescored") > 0, F.col("n_agree") / F.col("n_rescored")))
+
+
+def _test_split(spark: SparkSession, base_dir: str, folder: str) -> tuple[DataFrame, split.SplitInfo]:
     """Kept measurements in the test split (features finite, label present) and the split's sizes."""
     kept, _ = quality.split_clean(measurements_labelled(spark, base_dir), FEATURES, LABEL)
-    ids = kept.select(KEY).persist()
-    info = split.find_cutoff(ids, KEY)
-    ids.unpersist()
+    kept = saved(kept, folder)
+    info = split.find_cutoff(kept, KEY)
     return kept.where(split.is_test(info, KEY)), info
 
 
-def _test_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _test_split(spark, base_dir)[0]
-
-
-def _model_for_uri(spark: SparkSession, base_dir: str, model_uri: str | None) -> registry.RegisteredModel:
-    reg = read_table(spark, base_dir, "model_registry")
-    params = read_table(spark, base_dir, "model_params")
+def _chosen_model(models: DataFrame, model_uri: str | None) -> DataFrame:
+    """The row of ``models`` stored at ``model_uri``; by default the latest version of the main model."""
     if model_uri is None:
-        latest = registry.latest_models(reg, params, [MAIN_MODEL])
-        if MAIN_MODEL not in latest:
-            raise LookupError(f"no registered version of {MAIN_MODEL!r}")
-        return latest[MAIN_MODEL]
-    rows = registry.distinct_runs(reg).where(F.col("model_uri") == model_uri).select("run_id").collect()
-    if not rows:
-        raise LookupError(f"model {model_uri!r} is not registered")
-    return registry.load_models(reg, params, [rows[0]["run_id"]])[int(rows[0]["run_id"])]
+        return registry.latest_only(models).where(F.col("model_name") == MAIN_MODEL)
+    return models.where(F.col("model_uri") == model_uri)
 
 
 def evaluate_stored_model(spark: SparkSession, base_dir: str, model_uri: str | None = None) -> DataFrame:
@@ -161,64 +142,37 @@ def evaluate_stored_model(spark: SparkSession, base_dir: str, model_uri: str | N
 
     Writes the metrics and confusion counts under the run folder.
     """
-    model = _model_for_uri(spark, base_dir, model_uri)
-    if not model.has_parameters:
-        raise LookupError(f"model {model.model_uri!r} has no stored parameters")
-    test = _test_rows(spark, base_dir)
-    scored = test.select(col(LABEL), _predict_measurement(model).alias("predicted"))
+    model = _chosen_model(registered_models(spark, base_dir), model_uri).where("vectors IS NOT NULL")
+    if model.isEmpty():
+        raise LookupError(f"no stored parameters for {model_uri or MAIN_MODEL!r}")
     out = run_folder(spark, "evaluate_stored_model")
-    counts = metrics.pair_counts(scored, LABEL, "predicted")
-    counts.write.parquet(f"{out}/pair_counts")
-    counts = spark.read.parquet(f"{out}/pair_counts")
-    metrics.metrics_table(counts).write.parquet(f"{out}/metrics")
+    test, _ = _test_split(spark, base_dir, f"{out}/specimens")
+    inputs = registry.feature_values(FEATURES)
+    scored = test.crossJoin(model).select(col(LABEL), F.when(registry.usable(inputs), registry.predicted(inputs)).alias("predicted"))
+    counts = saved(metrics.pair_counts(scored, LABEL, "predicted"), f"{out}/pair_counts")
     metrics.confusion_matrix(counts).write.parquet(f"{out}/confusion")
-    return rounded(spark.read.parquet(f"{out}/metrics"))
+    return saved(metrics.metrics_table(counts), f"{out}/metrics")
 
 
 def evaluate_all_registered(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy and macro F1 of every registered run on the measurements test split.
 
-    Each test row is paired with every run that has parameters (an explode of
-    the run ids, bounded by the registry size) and scored through the
-    broadcast parameter table; the pairs are then counted per run. Truth is
-    mapped into each model's label codes: classes[target] for three classes,
-    classes[min(target, 1)] for two.
+    Truth is mapped into each model's label codes: classes[target] for three
+    classes, classes[min(target, 1)] for two. Runs without parameters have no scores.
     """
-    reg = read_table(spark, base_dir, "model_registry")
-    models = registry.load_models(reg, read_table(spark, base_dir, "model_params"))
-    test, info = _test_split(spark, base_dir)
-    test = test.select(*FEATURES, LABEL).persist()
-    n_test = info.n_test
-    scorable = [m for m in models.values() if m.has_parameters]
     out = run_folder(spark, "evaluate_all_registered")
-    runs = spark.createDataFrame(
-        [(m.run_id, m.model_name, m.version) for m in models.values()], "run_id bigint, model_name string, version string"
-    )
-    if scorable:
-        table, d_max, k_max = registry.parameter_table(spark, scorable, list(FEATURES))
-        codes = spark.createDataFrame([(m.run_id, list(m.classes)) for m in scorable], "run_id bigint, classes array<int>")
-        paired = test.select(*FEATURES, LABEL, F.explode(F.array(*[F.lit(m.run_id) for m in scorable])).alias("run_id"))
-        scored = registry.scored_by_run(paired, "run_id", table, d_max, k_max, list(FEATURES))
-        coded = scored.join(F.broadcast(codes), "run_id").select(
-            "run_id",
-            F.when(F.size("classes") == 2, F.element_at("classes", F.least(col(LABEL), F.lit(1)) + 1))
-            .otherwise(F.element_at("classes", col(LABEL) + 1)).alias("t"),
-            F.col("predicted_by_run").alias("p"),
-        )
-        # The pair counts (runs x K^2 rows) are written once; every metric reads them.
-        metrics.pair_counts(coded, "t", "p", ["run_id"]).write.parquet(f"{out}/pair_counts")
-        counts = spark.read.parquet(f"{out}/pair_counts")
-        report = metrics.class_report(counts, ["run_id"])
-        acc = metrics.accuracy(counts, ["run_id"]).select("run_id", "accuracy")
-        macro = report.groupBy("run_id").agg(F.avg("f1").alias("macro_f1"))
-        scores = acc.join(macro, "run_id")
-    else:
-        scores = spark.createDataFrame([], "run_id bigint, accuracy double, macro_f1 double")
-    test.unpersist()
-    return rounded(
-        runs.join(scores, "run_id", "left").select(
-            "run_id", "model_name", "version", F.lit(n_test).cast("bigint").alias("n_test"), "accuracy", "macro_f1"
-        )
+    models = registered_models(spark, base_dir)
+    test, info = _test_split(spark, base_dir, f"{out}/specimens")
+    # Every test row is wanted for every run, so this join has no key.
+    pairs = test.crossJoin(models).withColumn("inputs", registry.feature_values(FEATURES)).where(registry.usable(F.col("inputs")))
+    code = F.when(F.size("classes") == 2, F.least(col(LABEL), F.lit(1))).otherwise(col(LABEL))
+    scored = pairs.select("run_id", F.get("classes", code).alias("t"), registry.predicted(F.col("inputs")).alias("p"))
+    # The pair counts (runs x K^2 rows) are written once; every metric reads them.
+    counts = saved(metrics.pair_counts(scored, "t", "p", ["run_id"]), f"{out}/pair_counts")
+    macro = metrics.class_report(counts, ["run_id"]).groupBy("run_id").agg(F.avg("f1").alias("macro_f1"))
+    scores = metrics.accuracy(counts, ["run_id"]).join(macro, "run_id")
+    return models.join(scores, "run_id", "left").select(
+        "run_id", "model_name", "version", F.lit(info.n_test).cast("bigint").alias("n_test"), "accuracy", "macro_f1"
     )
 
 
@@ -282,6 +236,15 @@ WITH {HOLDOUT_PAIRS_SQL}
 SELECT run_id, sample_id, target, predicted FROM pairs
 """
 
+#: Hold-out keys that cannot be used for metrics.
+ALIGNMENT_ISSUES_SQL = f"""
+WITH {HOLDOUT_PAIRS_SQL}
+SELECT run_id, sample_id, CASE WHEN p.run_id IS NULL THEN 'only_in_labels' WHEN l.run_id IS NULL THEN 'only_in_predictions'
+       ELSE 'null_target' END AS issue, l.target, p.predicted
+FROM labels l FULL JOIN preds p USING (run_id, sample_id)
+WHERE p.run_id IS NULL OR l.run_id IS NULL OR l.target IS NULL
+"""
+
 #: Dense confusion counts per run.
 RUN_CONFUSION_SQL = f"""
 WITH {HOLDOUT_PAIRS_SQL}
@@ -302,15 +265,15 @@ FROM confusion GROUP BY run_id, t
 RUN_ACCURACY_SQL = f"""
 WITH {HOLDOUT_PAIRS_SQL}
 SELECT run_id, CAST(n_pairs AS BIGINT) AS n_pairs, CAST(n_correct AS BIGINT) AS n_correct,
-       round(accuracy, 6) + 0.0 AS accuracy
+       accuracy AS accuracy
 FROM accuracy
 """
 
 #: Precision, recall, F1 and support per label of each run.
 RUN_CLASS_REPORT_SQL = f"""
 WITH {HOLDOUT_PAIRS_SQL}
-SELECT run_id, CAST(label AS INTEGER) AS label, round(precision, 6) + 0.0 AS precision,
-       round(recall, 6) + 0.0 AS recall, round(f1, 6) + 0.0 AS f1, CAST(support AS BIGINT) AS support,
+SELECT run_id, CAST(label AS INTEGER) AS label, precision AS precision,
+       recall AS recall, f1 AS f1, CAST(support AS BIGINT) AS support,
        CAST(predicted AS BIGINT) AS predicted, CAST(tp AS BIGINT) AS tp
 FROM metrics
 """
@@ -318,22 +281,22 @@ FROM metrics
 #: Macro and support-weighted averages per run.
 RUN_AVERAGES_SQL = f"""
 WITH {HOLDOUT_PAIRS_SQL}
-SELECT run_id, average, round(precision, 6) + 0.0 AS precision, round(recall, 6) + 0.0 AS recall,
-       round(f1, 6) + 0.0 AS f1, CAST(support AS BIGINT) AS support
+SELECT run_id, average, precision AS precision, recall AS recall,
+       f1 AS f1, CAST(support AS BIGINT) AS support
 FROM averages
 """
 
 #: The full report per run: labels as text, averages and accuracy.
 RUN_METRICS_TABLE_SQL = f"""
 WITH {HOLDOUT_PAIRS_SQL}
-SELECT run_id, CAST(label AS VARCHAR) AS label, round(precision, 6) + 0.0 AS precision,
-       round(recall, 6) + 0.0 AS recall, round(f1, 6) + 0.0 AS f1, CAST(support AS BIGINT) AS support
+SELECT run_id, CAST(label AS VARCHAR) AS label, precision AS precision,
+       recall AS recall, f1 AS f1, CAST(support AS BIGINT) AS support
 FROM metrics
 UNION ALL
-SELECT run_id, average, round(precision, 6) + 0.0, round(recall, 6) + 0.0, round(f1, 6) + 0.0, CAST(support AS BIGINT)
+SELECT run_id, average, precision, recall, f1, CAST(support AS BIGINT)
 FROM averages
 UNION ALL
-SELECT run_id, 'accuracy', NULL, NULL, round(accuracy, 6) + 0.0, CAST(n_pairs AS BIGINT)
+SELECT run_id, 'accuracy', NULL, NULL, accuracy, CAST(n_pairs AS BIGINT)
 FROM accuracy
 """
 
@@ -406,8 +369,8 @@ WITH preds AS (
 {stored_model_scores_sql("targets AS (SELECT run_id, sample_id FROM preds WHERE run_id IN (SELECT run_id FROM params))")}
 SELECT p.run_id, CAST(count(*) AS BIGINT) AS n_predictions, CAST(count(s.predicted) AS BIGINT) AS n_rescored,
        CAST(count(*) FILTER (WHERE s.predicted = p.predicted) AS BIGINT) AS n_agree,
-       round(CASE WHEN count(s.predicted) > 0
-                  THEN count(*) FILTER (WHERE s.predicted = p.predicted)::DOUBLE / count(s.predicted) END, 6) + 0.0
+       CASE WHEN count(s.predicted) > 0
+                  THEN count(*) FILTER (WHERE s.predicted = p.predicted)::DOUBLE / count(s.predicted) END
            AS agreement
 FROM preds p LEFT JOIN predictions s USING (run_id, sample_id)
 GROUP BY p.run_id
@@ -439,17 +402,17 @@ metrics AS (
            CASE WHEN predicted + support > 0 THEN 2.0 * tp / (predicted + support) ELSE 0.0 END AS f1, support
     FROM report
 )
-SELECT CAST(label AS VARCHAR) AS label, round(precision, 6) + 0.0 AS precision, round(recall, 6) + 0.0 AS recall,
-       round(f1, 6) + 0.0 AS f1, CAST(support AS BIGINT) AS support FROM metrics
+SELECT CAST(label AS VARCHAR) AS label, precision AS precision, recall AS recall,
+       f1 AS f1, CAST(support AS BIGINT) AS support FROM metrics
 UNION ALL
-SELECT 'macro avg', round(avg(precision), 6) + 0.0, round(avg(recall), 6) + 0.0, round(avg(f1), 6) + 0.0,
+SELECT 'macro avg', avg(precision), avg(recall), avg(f1),
        CAST(sum(support) AS BIGINT) FROM metrics
 UNION ALL
-SELECT 'weighted avg', round(sum(precision * support) / sum(support), 6) + 0.0,
-       round(sum(recall * support) / sum(support), 6) + 0.0, round(sum(f1 * support) / sum(support), 6) + 0.0,
+SELECT 'weighted avg', sum(precision * support) / sum(support),
+       sum(recall * support) / sum(support), sum(f1 * support) / sum(support),
        CAST(sum(support) AS BIGINT) FROM metrics
 UNION ALL
-SELECT 'accuracy', NULL, NULL, round(count(*) FILTER (WHERE target = predicted)::DOUBLE / count(*), 6) + 0.0,
+SELECT 'accuracy', NULL, NULL, count(*) FILTER (WHERE target = predicted)::DOUBLE / count(*),
        CAST(count(*) AS BIGINT) FROM known
 """
 
@@ -477,6 +440,6 @@ scores AS (
 ),
 acc AS (SELECT run_id, count(*) FILTER (WHERE t = p)::DOUBLE / count(*) AS accuracy FROM truth GROUP BY run_id)
 SELECT r.run_id, r.model_name, r.version, CAST((SELECT count(*) FROM test_rows) AS BIGINT) AS n_test,
-       round(a.accuracy, 6) + 0.0 AS accuracy, round(s.macro_f1, 6) + 0.0 AS macro_f1
+       a.accuracy AS accuracy, s.macro_f1 AS macro_f1
 FROM runs r LEFT JOIN acc a USING (run_id) LEFT JOIN scores s USING (run_id)
 """

@@ -26,9 +26,8 @@ from ..sources.tables import (
     measurements_labelled,
     read_table,
 )
-from ..session import run_folder
+from ..session import run_folder, saved
 from . import workflow
-from .report import rounded
 
 SEED = 42
 TEST_SIZE = 0.2
@@ -42,87 +41,102 @@ def prepared_measurements(spark: SparkSession, base_dir: str, fit_on: str = "all
 def scaler_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fitted scaler: mean, population standard deviation (1 when zero) and rows used, per feature."""
     kept, _ = quality.split_clean(measurements_labelled(spark, base_dir), FEATURES, LABEL)
-    return rounded(fit_scaler(kept, FEATURES).to_frame(spark))
+    return fit_scaler(kept, FEATURES).to_frame(spark)
 
 
 def scaler_transform(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each kept specimen with its features replaced by z-scores."""
     kept, _ = quality.split_clean(measurements_labelled(spark, base_dir), FEATURES, LABEL)
     state = fit_scaler(kept, FEATURES)
-    return rounded(transform(kept, state))
+    return transform(kept, state)
+
+
+def kept_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Id and label of every kept specimen, written once for the jobs that read them several times."""
+    kept, _ = quality.split_clean(measurements_labelled(spark, base_dir), FEATURES, LABEL)
+    return saved(kept.select(KEY, LABEL), run_folder(spark, "kept_labels"))
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """sample_id and 'train' or 'test' for every kept specimen."""
-    kept, _ = quality.split_clean(measurements_labelled(spark, base_dir), FEATURES, LABEL)
-    kept = kept.select(KEY).persist()
-    info = split.find_cutoff(kept, KEY, SEED, TEST_SIZE)
-    kept.unpersist()
-    return split.label_split(kept, info, KEY, SEED)
+    kept = kept_labels(spark, base_dir).select(KEY)
+    return split.label_split(kept, split.find_cutoff(kept, KEY, SEED, TEST_SIZE), KEY, SEED)
 
 
 def class_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label codes of the training split: label, dense index, rows per side."""
-    kept, _ = quality.split_clean(measurements_labelled(spark, base_dir), FEATURES, LABEL)
-    kept = kept.select(KEY, LABEL).persist()
-    info = split.find_cutoff(kept, KEY, SEED, TEST_SIZE)
-    test = split.is_test(info, KEY, SEED)
+    kept = kept_labels(spark, base_dir)
+    test = split.is_test(split.find_cutoff(kept, KEY, SEED, TEST_SIZE), KEY, SEED)
     per = kept.groupBy(col(LABEL).alias("label")).agg(
         F.count_if(~test).cast("bigint").alias("n_train"), F.count_if(test).cast("bigint").alias("n_test")
     )
-    train_labels = per.where(F.col("n_train") > 0)
     # The label set is one row per class: a single-partition window over it is bounded.
-    ranked = train_labels.withColumn("class_index", (F.row_number().over(Window.orderBy("label")) - 1).cast("int"))
-    out = ranked.select(F.col("label").cast("int"), "class_index", "n_train", "n_test")
-    kept.unpersist()
-    return out
+    ranked = per.where(F.col("n_train") > 0).withColumn("class_index", (F.row_number().over(Window.orderBy("label")) - 1).cast("int"))
+    return ranked.select(F.col("label").cast("int"), "class_index", "n_train", "n_test")
 
 
 def table_shape(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and columns of the labelled input at each preparation stage."""
     raw = measurements_labelled(spark, base_dir, deduplicate=False)
-    dedup = raw.dropDuplicates([KEY])
-    kept, _ = quality.split_clean(dedup, FEATURES, LABEL)
-    kept = kept.select(KEY).persist()
-    info = split.find_cutoff(kept, KEY, SEED, TEST_SIZE)
+    info = split.find_cutoff(kept_labels(spark, base_dir), KEY, SEED, TEST_SIZE)
+    n_cols = len(FEATURES) + 1
     counts = spark.createDataFrame(
-        [("train", info.n_train, 5), ("test", info.n_test, 5), ("cleaned", info.n, 5)],
+        [("train", info.n_train, n_cols), ("test", info.n_test, n_cols), ("cleaned", info.n, n_cols)],
         "stage string, n_rows bigint, n_columns int",
     )
-    kept.unpersist()
-    n_cols = len(FEATURES) + 1
-    return quality.table_shape([("input", raw), ("deduplicated", dedup)], n_cols).unionByName(counts)
+    return quality.table_shape([("input", raw), ("deduplicated", raw.dropDuplicates([KEY]))], n_cols).unionByName(counts)
 
 
-def prepare_splits(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Kept specimens with split and z-scored features; writes the four split datasets.
+#: The four written datasets of a preparation: name, side of the split, and whether it holds the features or the label.
+DATASETS = (("train", "train", True), ("test", "test", True), ("ytrain", "train", False), ("ytest", "test", False))
+
 
-    Side outputs under the run folder: ``profile`` (missing counts before
-    cleaning), ``scaler`` (fitted mean and scale), ``splits`` (partitioned by
-    split) and the four projections ``train_features``, ``test_features``,
-    ``train_labels`` and ``test_labels``, each keeping sample_id.
+def write_datasets(spark: SparkSession, base_dir: str, out: str) -> None:
+    """Clean, split and scale the measurements and write the four datasets of :data:`DATASETS` under ``out``.
+
+    Beside them: ``profile`` (missing values before cleaning), ``scaler`` (the fitted
+    mean and scale) and ``quarantine`` (rows with an infinite feature). A missing
+    label in a written dataset fails the job.
     """
-    out = run_folder(spark, "prepare_splits")
     # De-duplicated once, read by the profile and by the preparation.
     raw = measurements_labelled(spark, base_dir).persist()
-    profile = quality.null_counts(raw, [KEY, *FEATURES, LABEL])
-    profile.write.parquet(f"{out}/profile")
-    print("missing values before cleaning:", {r["column"]: r["n_missing"] for r in spark.read.parquet(f"{out}/profile").collect()}, file=sys.stderr)
+    profile = saved(quality.null_counts(raw, [KEY, *FEATURES, LABEL]), f"{out}/profile")
     prepared = workflow.prepare(raw, KEY, FEATURES, LABEL, SEED, TEST_SIZE)
+    shape = f"{prepared.info.n} complete rows of {len(FEATURES)} features and a label"
+    print(shape, "- missing before cleaning:", {r["column"]: r["n_missing"] for r in profile.collect()}, file=sys.stderr)
     try:
-        quality.assert_no_missing_label(prepared.kept, LABEL, "cleaned")
+        prepared.quarantined.write.parquet(f"{out}/quarantine")
         prepared.state.to_frame(spark).write.parquet(f"{out}/scaler")
-        splits = workflow.write_splits(prepared, KEY, FEATURES, LABEL, f"{out}/splits")
+        for name, side, features in DATASETS:
+            columns = FEATURES if features else (LABEL,)
+            prepared.scaled.where(F.col("split") == side).select(KEY, *columns).write.parquet(f"{out}/{name}")
     finally:
         prepared.release()
         raw.unpersist()
-    for name, part in workflow.split_datasets(splits, KEY, FEATURES, LABEL).items():
-        part.write.parquet(f"{out}/{name}")
-    checks = quality.label_check(spark.read.parquet(f"{out}/train_labels"), LABEL, "train").unionByName(
-        quality.label_check(spark.read.parquet(f"{out}/test_labels"), LABEL, "test")
-    )
-    quality.enforce(checks, ["train", "test"])
-    return rounded(splits.select(KEY, "split", *FEATURES, LABEL))
+    checks = [quality.label_check(spark.read.parquet(f"{out}/{name}"), LABEL, name) for name in ("ytrain", "ytest")]
+    quality.enforce(checks[0].unionByName(checks[1]), ["ytrain", "ytest"])
+
+
+def prepare_splits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kept specimens with split, z-scored features and label, joined from the written datasets."""
+    out = run_folder(spark, "prepare_splits")
+    write_datasets(spark, base_dir, out)
+    sides = [
+        spark.read.parquet(f"{out}/{side}").join(spark.read.parquet(f"{out}/y{side}"), KEY).withColumn("split", F.lit(side))
+        for side in ("train", "test")
+    ]
+    return sides[0].unionByName(sides[1]).select(KEY, "split", *FEATURES, LABEL)
+
+
+def split_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows of the four written datasets as read back, to check the written files themselves."""
+    out = run_folder(spark, "split_datasets")
+    write_datasets(spark, base_dir, out)
+    result = None
+    for name, _, _ in DATASETS:
+        part = spark.read.parquet(f"{out}/{name}").withColumn("dataset", F.lit(name))
+        result = part if result is None else result.unionByName(part, allowMissingColumns=True)
+    return result.select(KEY, "dataset", *FEATURES, LABEL)
 
 
 def drop_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -171,7 +185,7 @@ def assert_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
 def site_missing_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Specimens, usable specimens and missing labels per collection site."""
     df = read_table(spark, base_dir, "measurements").select(KEY, "site_code", *FEATURES, LABEL).dropDuplicates([KEY])
-    return rounded(quality.site_missing_profile(df, "site_code", FEATURES, LABEL))
+    return quality.site_missing_profile(df, "site_code", FEATURES, LABEL)
 
 
 def export_labeled_csv(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -219,15 +233,15 @@ stats AS (
     {_STATS_UNION}
 )
 SELECT feature,
-       round(mean, 6) + 0.0 AS mean,
-       round(CASE WHEN sd = 0 OR sd < 1e-12 * abs(mean) THEN 1.0 ELSE sd END, 6) + 0.0 AS scale,
+       mean AS mean,
+       CASE WHEN sd = 0 OR sd < 1e-12 * abs(mean) THEN 1.0 ELSE sd END AS scale,
        CAST(n AS BIGINT) AS n
 FROM stats
 """
 
 _Z_COLUMNS = ",\n       ".join(
-    f"round(({f} - (SELECT mean FROM stats WHERE feature = '{f}')) / "
-    f"(SELECT scale FROM stats WHERE feature = '{f}'), 6) + 0.0 AS {f}"
+    f"({f} - (SELECT mean FROM stats WHERE feature = '{f}')) / "
+    f"(SELECT scale FROM stats WHERE feature = '{f}') AS {f}"
     for f in FEATURES
 )
 
@@ -287,6 +301,16 @@ SELECT sample_id, split,
 FROM split
 """
 
+#: Rows of the four written datasets.
+WRITTEN_DATASETS_SQL = f"""
+WITH {KEPT_SPECIMENS_SQL},
+{_SCALE_CTE},
+prepared AS (SELECT sample_id, split, {_Z_COLUMNS}, target FROM split)
+SELECT sample_id, split AS dataset, {_FEATURE_LIST}, CAST(NULL AS INTEGER) AS target FROM prepared
+UNION ALL
+SELECT sample_id, 'y' || split, {", ".join("NULL" for _ in FEATURES)}, target FROM prepared
+"""
+
 #: Measurements rows whose labelled columns are all present (repeats kept).
 COMPLETE_ROWS_SQL = f"""
 SELECT sample_id, {_FEATURE_LIST}, target FROM measurements WHERE {_PRESENT}
@@ -345,7 +369,7 @@ SELECT CASE WHEN trim(site_code) = '' THEN NULL ELSE upper(trim(site_code)) END
        CAST(count(*) AS BIGINT) AS n_samples,
        CAST(count(*) FILTER (WHERE {_PRESENT} AND {_FINITE}) AS BIGINT) AS n_usable,
        CAST(count(*) FILTER (WHERE target IS NULL) AS BIGINT) AS n_missing_target,
-       round(count(*) FILTER (WHERE {_PRESENT} AND {_FINITE}) / count(*), 6) + 0.0 AS usable_share
+       count(*) FILTER (WHERE {_PRESENT} AND {_FINITE}) / count(*) AS usable_share
 FROM specimens
 GROUP BY 1
 """

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import col
 from ..operators import split
-from ..operators.logreg import fit, scoring_pipeline, score_with_pipeline
+from ..operators.linear import LinearClassifier
+from ..operators.logreg import NEWTON, fit, score_with_pipeline
+from ..sources.requests import one_per_request
 from ..sources.tables import (
     MEASUREMENT_FEATURES as FEATURES,
     MEASUREMENT_KEY as KEY,
@@ -24,11 +26,11 @@ from ..sources.tables import (
     measurements_labelled,
     read_table,
 )
-from ..session import run_folder
+from ..session import run_folder, saved, workspace
 from . import workflow
 from .preprocess import prepared_measurements
-from .report import WEIGHT_DIGITS, rounded
-from .store import load_pipeline, store_model
+from .serving import score_request_table
+from .store import StoredModel, load_pipeline, served_model, store_model
 
 #: Served name of models trained on the measurements table.
 MODEL_NAME = "flora-clf"
@@ -37,7 +39,7 @@ MODEL_NAME = "flora-clf"
 def _fit_measurements(spark: SparkSession, base_dir: str, fit_on: str = "all"):
     prepared = prepared_measurements(spark, base_dir, fit_on)
     train = prepared.scaled.where(F.col("split") == "train")
-    clf, solver_model = fit(train, FEATURES, LABEL, prepared.info.n_train, prepared.state)
+    clf, solver_model = fit(train, FEATURES, LABEL, prepared.info.n_train, prepared.state, NEWTON)
     return prepared, clf, solver_model
 
 
@@ -45,28 +47,40 @@ def logreg_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weights of the classifier fitted on the scaled training split (z-score units)."""
     prepared, clf, _ = _fit_measurements(spark, base_dir)
     prepared.release()
-    return rounded(clf.weights_frame(spark), WEIGHT_DIGITS)
+    return clf.weights_frame(spark)
 
 
-def train_register_model(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit, store under ``<run>/models/model_<version>`` and append the manifest row.
+def models_folder(spark: SparkSession) -> str:
+    """Folder of the workspace that holds all models trained here, with their manifest."""
+    return f"{workspace(spark)}/models"
 
-    Returns the stored weights; the model path is in the manifest.
-    """
-    out = run_folder(spark, "train_register_model")
+
+def register_trained_model(spark: SparkSession, base_dir: str) -> tuple[LinearClassifier, StoredModel]:
+    """Fit on measurements, store the model in the workspace and append its manifest row."""
     prepared, clf, solver_model = _fit_measurements(spark, base_dir)
-    try:
-        stored = store_model(spark, clf, solver_model, f"{out}/models", MODEL_NAME)
-    finally:
-        prepared.release()
+    prepared.release()
+    return clf, store_model(spark, clf, solver_model, models_folder(spark), MODEL_NAME)
+
+
+def train_register_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit, store and register a model; returns the stored weights. The model path is in the manifest."""
+    clf, stored = register_trained_model(spark, base_dir)
     print("stored model:", stored.uri, file=sys.stderr)
-    return rounded(clf.weights_frame(spark), WEIGHT_DIGITS)
+    return clf.weights_frame(spark)
+
+
+def serve_trained_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train and register a model, then answer the requests sent to its name with the version in the manifest."""
+    register_trained_model(spark, base_dir)
+    model = served_model(spark, models_folder(spark), MODEL_NAME)
+    requests = read_table(spark, base_dir, "predict_requests").where(F.col("model_name") == MODEL_NAME)
+    return saved(score_request_table(one_per_request(requests), model), run_folder(spark, "serve_trained_model"))
 
 
 def _train_evaluate(spark: SparkSession, base_dir: str, job: str, fit_on: str) -> DataFrame:
     out = run_folder(spark, job)
-    workflow.run(spark, measurements_labelled(spark, base_dir), KEY, FEATURES, LABEL, out, MODEL_NAME, fit_on=fit_on)
-    return rounded(spark.read.parquet(f"{out}/metrics"))
+    workflow.run(spark, measurements_labelled(spark, base_dir), KEY, FEATURES, LABEL, out, MODEL_NAME, fit_on=fit_on, settings=NEWTON)
+    return spark.read.parquet(f"{out}/metrics")
 
 
 def train_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -86,9 +100,7 @@ def store_and_reload_model(spark: SparkSession, base_dir: str) -> DataFrame:
     try:
         stored = store_model(spark, clf, solver_model, f"{out}/models", MODEL_NAME)
         test_raw = prepared.kept.where(split.is_test(prepared.info, KEY)).select(KEY, *FEATURES)
-        before = score_with_pipeline(scoring_pipeline(clf, solver_model), test_raw).withColumnRenamed(
-            "predicted", "predicted_before"
-        )
+        before = test_raw.withColumn("predicted_before", clf.predict_columns(FEATURES))
         after = score_with_pipeline(load_pipeline(stored.uri), before).withColumnRenamed("predicted", "predicted_after")
         after.select(KEY, "predicted_before", "predicted_after", F.lit(stored.uri).alias("model_uri")).write.parquet(
             f"{out}/predictions"

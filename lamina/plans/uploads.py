@@ -5,13 +5,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators.logreg import NEWTON
 from ..sources import csv_uploads as up
-from ..sources.tables import read_table
-from ..session import run_folder
+from ..sources.tables import MEASUREMENT_FEATURES, MEASUREMENT_LABEL, read_table
+from ..session import run_folder, saved, workspace
 from . import workflow
-from .report import rounded
 
 _UPLOAD_COLUMNS = ("upload_id", "site_code", "file_name", "uploaded_at", "content")
+#: Names of the labelled columns in typed tables.
+ROW_COLUMNS = (*MEASUREMENT_FEATURES, MEASUREMENT_LABEL)
 
 
 def parsed_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -19,21 +21,30 @@ def parsed_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_csv_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Outcome of each upload; accepted rows and rejected files are written under the run folder.
+    """Outcome of each upload; new accepted rows join the table of all uploads.
 
-    ``rows`` is the typed table (upload_id, line_no, row_id, four DOUBLE
-    features, INT target) and ``quarantine`` the rejected files with a reason.
-    The parsed uploads are written once and read back, so the three outputs
-    do not parse the files three times.
+    ``upload_rows`` in the workspace is that table: typed rows (upload_id,
+    line_no, row_id, four features, target) of every upload accepted so far. Uploads
+    that it holds already are not added again. The run folder gets the rejected
+    files with a reason.
     """
     out = run_folder(spark, "ingest_csv_uploads")
-    parsed_uploads(spark, base_dir).write.parquet(f"{out}/parsed")
-    parsed = spark.read.parquet(f"{out}/parsed")
-    up.accepted_rows(parsed).write.mode("append").parquet(f"{out}/rows")
+    parsed = saved(parsed_uploads(spark, base_dir), f"{out}/parsed")
     up.rejected_files(parsed).write.parquet(f"{out}/quarantine")
+    rows = saved(up.accepted_rows(parsed, names=ROW_COLUMNS), f"{out}/rows")
+    table = f"{workspace(spark)}/upload_rows"
+    rows.limit(0).write.mode("append").parquet(table)
+    held = saved(spark.read.schema(rows.schema).parquet(table).select("upload_id").distinct(), f"{out}/held")
+    rows.join(held, "upload_id", "left_anti").write.mode("append").parquet(table)
     return up.upload_outcomes(parsed)
 
 
+def upload_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed labelled rows of all accepted uploads, numbered as in their files."""
+    parsed = saved(parsed_uploads(spark, base_dir), run_folder(spark, "parsed_uploads"))
+    return up.accepted_rows(parsed, names=ROW_COLUMNS)
+
+
 def upload_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per accepted file and column: missing cells and the range and mean of present values.
 
@@ -42,7 +53,7 @@ def upload_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     out = run_folder(spark, "upload_profile")
     parsed_uploads(spark, base_dir).write.parquet(f"{out}/parsed")
-    return rounded(up.upload_profile(spark.read.parquet(f"{out}/parsed")))
+    return up.upload_profile(spark.read.parquet(f"{out}/parsed"))
 
 
 def train_evaluate_csv(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,7 +69,7 @@ def train_evaluate_csv(spark: SparkSession, base_dir: str) -> DataFrame:
     up.accepted_rows(parsed).write.parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
     features = list(up.UPLOAD_FEATURES)
-    workflow.run(spark, rows, "row_id", features, up.UPLOAD_LABEL, f"{out}/workflow", "flora-clf-csv")
+    workflow.run(spark, rows, "row_id", features, up.UPLOAD_LABEL, f"{out}/workflow", "flora-clf-csv", settings=NEWTON)
     return spark.read.parquet(f"{out}/workflow/confusion")
 
 
@@ -129,6 +140,15 @@ SELECT upload_id, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END A
 FROM verdicts
 """
 
+#: Typed labelled rows of accepted uploads.
+UPLOAD_ROWS_SQL = f"""
+WITH {PARSED_UPLOADS_SQL}
+SELECT l.upload_id, CAST(l.line_no AS INTEGER) AS line_no, l.upload_id || ':' || l.line_no AS row_id,
+       {", ".join(f"CAST(l.c[{k}] AS DOUBLE) AS {name}" for k, name in enumerate(MEASUREMENT_FEATURES, 1))},
+       CAST(l.c[5] AS INTEGER) AS target
+FROM line_checks l JOIN verdicts v USING (upload_id) WHERE v.reason IS NULL
+"""
+
 #: Per accepted file and labelled column: data rows, missing cells, min, max and mean.
 UPLOAD_COLUMN_PROFILE_SQL = f"""
 WITH {PARSED_UPLOADS_SQL},
@@ -143,6 +163,6 @@ SELECT a.upload_id, c.column, CAST(a.data_rows AS BIGINT) AS n_rows,
             AS BIGINT) AS n_missing,
        (SELECT min(v) FROM values_long v WHERE v.upload_id = a.upload_id AND v.column = c.column) AS min,
        (SELECT max(v) FROM values_long v WHERE v.upload_id = a.upload_id AND v.column = c.column) AS max,
-       round((SELECT avg(v) FROM values_long v WHERE v.upload_id = a.upload_id AND v.column = c.column), 6) + 0.0 AS mean
+       (SELECT avg(v) FROM values_long v WHERE v.upload_id = a.upload_id AND v.column = c.column) AS mean
 FROM accepted a CROSS JOIN columns c
 """

@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "spark.lamina.workspace"
 
@@ -69,6 +69,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{workspace(spark)}/{job}/{uuid.uuid4().hex[:12]}"
 
 
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to the new folder ``path`` and read it back."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def table_path(base_dir: str, name: str) -> str:
     """Path of input table ``name`` stored as Parquet in ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"

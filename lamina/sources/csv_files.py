@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.columns import col
+from ..functions.columns import col, trimmed
 
 #: Cell texts read as missing values, besides the empty cell.
 MISSING_TOKENS = ("NA", "N/A", "#N/A", "NaN", "nan", "NULL", "null", "None", "<NA>")
@@ -56,7 +56,7 @@ def write_labelled_csv(df: DataFrame, columns: Sequence[str], path: str) -> None
 
 def clean_cell(c: Column) -> Column:
     """Trimmed cell text, NULL for the empty cell and the missing-value tokens."""
-    t = F.trim(c)
+    t = trimmed(c)
     return F.when(t.isNull() | (t == "") | t.isin(*MISSING_TOKENS), F.lit(None).cast("string")).otherwise(t)
 
 
@@ -69,11 +69,11 @@ def read_labelled_csv(
 ) -> DataFrame:
     """Read a headed CSV folder into DOUBLE features and a typed label.
 
-    Columns are found by header name; the files are read as text and cast
-    after missing tokens are removed, so ``NA`` and friends become NULL and an
-    unparsable number raises.
+    Columns are found by header name, and all files of the folder must have the
+    same header. They are read as text and cast after missing tokens are removed,
+    so ``NA`` and friends become NULL and an unparsable number raises.
     """
-    raw = spark.read.option("header", True).option("mode", "FAILFAST").csv(path)
+    raw = spark.read.option("header", True).option("enforceSchema", False).option("mode", "FAILFAST").csv(path)
     return raw.select(
         *[clean_cell(col(f)).cast("double").alias(f) for f in features],
         clean_cell(col(label)).cast(label_type).alias(label),

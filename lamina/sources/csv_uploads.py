@@ -23,6 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import trimmed
 from .csv_files import MISSING_TOKENS
 
 #: Header names of the labelled columns in uploaded files, in training order.
@@ -37,10 +38,10 @@ REJECT_REASONS = ("empty_file", "missing_column", "too_many_fields", "unparsable
 
 
 def _unquote(c: Column) -> Column:
-    t = F.trim(c)
+    t = trimmed(c)
     quoted = (F.length(t) >= 2) & t.startswith('"') & t.endswith('"')
     inner = F.regexp_replace(F.substring(t, 2, 1 << 30), '"$', "")
-    return F.trim(F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(t))
+    return trimmed(F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(t))
 
 
 def _missing_to_null(t: Column) -> Column:
@@ -63,16 +64,10 @@ def parse_uploads(
     when missing). ``line_no`` is the 1-based line number in the file.
     """
     columns = list(features) + [label]
-    spark = uploads.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if uploads.rdd.getNumPartitions() < cores:
-        # Parsing is the heavy part and files are independent: spread them
-        # over the available cores when the table arrives in fewer partitions.
-        uploads = uploads.repartition(cores, "upload_id")
     text = F.regexp_replace(F.col("content"), r"^\uFEFF", "")
     lines = F.split(text, "\n", -1)
     numbered = F.transform(lines, lambda l, i: F.struct((i + 1).alias("line_no"), F.regexp_replace(l, "\r$", "").alias("text")))
-    nonblank = F.filter(numbered, lambda x: F.trim(x["text"]) != "")
+    nonblank = F.filter(numbered, lambda x: trimmed(x["text"]) != "")
     df = uploads.select("upload_id", "site_code", "file_name", "uploaded_at", nonblank.alias("_lines"))
     header = F.transform(F.split(F.col("_lines")[0]["text"], _FIELD_SPLIT, -1), _unquote)
     df = df.withColumn("_header", F.when(F.size("_lines") > 0, header))
@@ -102,7 +97,9 @@ def parse_uploads(
 
     def bad_cell(r):
         checks = [r[f"c{k}"].isNotNull() & ~r[f"c{k}"].rlike(_NUMBER) for k in range(n - 1)]
-        checks.append(r[f"c{n - 1}"].isNotNull() & ~r[f"c{n - 1}"].rlike(_INTEGER))
+        # try_cast also rejects integers too large for a label.
+        label_ok = r[f"c{n - 1}"].rlike(_INTEGER) & r[f"c{n - 1}"].try_cast("int").isNotNull()
+        checks.append(r[f"c{n - 1}"].isNotNull() & ~label_ok)
         out = checks[0]
         for c in checks[1:]:
             out = out | c

@@ -1,12 +1,12 @@
 """Score predict requests as they arrive, with Structured Streaming.
 
-Source: a folder of request files (Parquet by default) read with a declared
-schema. A retried or redelivered request shares its request_id and must be
-answered once, from its earliest delivery. Each micro-batch keeps the earliest
-delivery of every request_id it holds and skips ids answered by earlier
-batches; that lookup only reads deliveries inside the retry window, so the
-work per batch does not grow with the history of the stream. Scoring is the
-same projection as the batch job (:func:`lamina.plans.serving.score_request_table`).
+Source: a table of requests (one file or a folder of part files) read with a
+declared schema. A retried or redelivered request shares its request_id and is
+answered once, however late the retry: each micro-batch takes the earliest
+delivery of every request_id it holds and skips the ids answered by earlier
+batches. If a retry overtakes the original into an earlier batch, the answer to
+the retry stands; both carry the same body. Scoring is the same as in the batch
+job (:func:`lamina.plans.serving.score_request_table`).
 
 Sink: answers are written per micro-batch to ``<sink>/batch_id=<n>`` with
 overwrite, and progress is checkpointed, so a batch retried after a failure
@@ -16,16 +16,12 @@ repeating answers.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators import registry
 from ..plans.serving import score_request_table, serving_models
-from ..session import run_folder
+from ..session import run_folder, table_path
 from ..sources.requests import one_per_request
 
 REQUEST_SCHEMA = T.StructType(
@@ -39,84 +35,52 @@ REQUEST_SCHEMA = T.StructType(
     ]
 )
 
-#: How long after a request's arrival a retry of it may still arrive (one day).
-DEFAULT_RETRY_WINDOW_SECONDS = 86_400
+LEDGER_SCHEMA = "request_id bigint, batch_id long"
 
 
-def request_stream(
-    spark: SparkSession,
-    folder: str,
-    file_pattern: str | None = None,
-    max_files_per_trigger: int | None = None,
-    fmt: str = "parquet",
-) -> DataFrame:
-    """Streaming DataFrame of requests from ``folder`` (optionally only files matching ``file_pattern``)."""
+def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """Streaming DataFrame of the requests in the file or folder ``path``, and of files that arrive there later."""
     reader = spark.readStream.schema(REQUEST_SCHEMA).format(fmt)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+    return reader.load(path)
 
 
-def _answered_before(spark: SparkSession, ledger: str, batch_id: int, since) -> DataFrame | None:
-    """request_ids answered by earlier micro-batches whose delivery is not older than ``since``."""
-    try:
-        done = spark.read.schema("request_id bigint, received_at timestamp, batch_id long").parquet(ledger)
-    except AnalysisException:
-        return None
-    return done.where((F.col("batch_id") < batch_id) & (F.col("received_at") >= F.lit(since))).select("request_id")
+def answer_batch(batch: DataFrame, batch_id: int, models: DataFrame, sink: str, ledger: str) -> None:
+    """Answer the requests of one micro-batch that no earlier batch has answered.
 
-
-def answer_batch(
-    batch: DataFrame,
-    batch_id: int,
-    models: dict[str, registry.RegisteredModel],
-    sink: str,
-    ledger: str,
-    retry_window_seconds: int,
-) -> None:
-    """Answer one micro-batch of requests exactly once.
-
-    Within the batch each request_id keeps its earliest delivery; ids already
-    answered by earlier batches (looked up only among deliveries inside the
-    retry window) are skipped. Answers and the ledger of answered ids are
-    written to folders named by the batch id with overwrite, so a batch that
-    is retried after a failure replaces its own output instead of adding to it.
+    The answers and the ledger of answered ids go to folders named by the batch
+    id, so a batch that is retried after a failure replaces its own output.
     """
     spark = batch.sparkSession
-    first = one_per_request(batch).persist()
-    bounds = first.agg(F.min("received_at").alias("lo")).collect()[0]
-    if bounds["lo"] is not None:
-        since = bounds["lo"] - timedelta(seconds=retry_window_seconds)
-        done = _answered_before(spark, ledger, batch_id, since)
-        fresh = first if done is None else first.join(done, "request_id", "left_anti")
-        score_request_table(fresh, models).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-        fresh.select("request_id", "received_at").write.mode("overwrite").parquet(f"{ledger}/batch_id={batch_id}")
-    first.unpersist()
+    own = f"{ledger}/batch_id={batch_id}"
+    # An empty part first: the ledger then exists, and any fault in reading it stops the batch.
+    spark.createDataFrame([], "request_id bigint").write.mode("overwrite").parquet(own)
+    done = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("batch_id") < batch_id).select("request_id")
+    fresh = one_per_request(batch).join(done, "request_id", "left_anti").persist()
+    score_request_table(fresh, models).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+    fresh.select("request_id").write.mode("overwrite").parquet(own)
+    fresh.unpersist()
 
 
 def run_stream(
     spark: SparkSession,
     requests: DataFrame,
-    models: dict[str, registry.RegisteredModel],
+    models: DataFrame,
     sink: str,
     checkpoint: str,
-    retry_window_seconds: int = DEFAULT_RETRY_WINDOW_SECONDS,
     available_now: bool = True,
     processing_time: str | None = None,
 ):
     """Start the scoring stream; with ``available_now`` it processes what has arrived and stops.
 
     Answers go to ``<sink>/batch_id=<n>`` (read the sink folder as one table);
-    the ledger of answered ids lives beside the checkpoint.
+    the ledger of answered ids lies beside the checkpoint.
     """
     ledger = f"{checkpoint.rstrip('/')}_answered"
     writer = (
         requests.select("request_id", "model_name", "received_at", "body")
-        .writeStream.foreachBatch(
-            lambda batch, batch_id: answer_batch(batch, batch_id, models, sink, ledger, retry_window_seconds)
-        )
+        .writeStream.foreachBatch(lambda batch, batch_id: answer_batch(batch, batch_id, models, sink, ledger))
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
@@ -136,13 +100,10 @@ def score_request_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return everything the sink holds (the restart must add nothing)."""
     models = serving_models(spark, base_dir)
     out = run_folder(spark, "score_request_stream")
+    # As a pattern, the path may name a single file as well as a folder of part files.
+    table = table_path(base_dir, "predict_requests")
+    pattern = f"{table[:-1]}[{table[-1]}]"
     for _ in range(2):
-        query = run_stream(
-            spark,
-            request_stream(spark, base_dir, "predict_requests.parquet"),
-            models,
-            f"{out}/answers",
-            f"{out}/checkpoint",
-        )
-        query.awaitTermination()
+        requests = request_stream(spark, pattern)
+        run_stream(spark, requests, models, f"{out}/answers", f"{out}/checkpoint").awaitTermination()
     return read_answers(spark, f"{out}/answers")

@@ -50,11 +50,11 @@ def _norm(v, digits: int):
     return v
 
 
-def normalise(rows, digits: int = 5) -> Counter:
+def normalise(rows, digits: int = 8) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
 
 
-def compare(spark_df, base_dir: str, sql: str, digits: int = 5) -> list[str]:
+def compare(spark_df, base_dir: str, sql: str, digits: int = 8) -> list[str]:
     """Differences between the Spark result and the SQL result (empty when they agree)."""
     names, sql_rows = duckdb_rows(base_dir, sql)
     problems = []

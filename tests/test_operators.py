@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lamina.operators import metrics, quality, scaler, split
 from lamina.operators.linear import LinearClassifier
-from lamina.operators.logreg import TrainingError, fit
+from lamina.operators.logreg import NEWTON, FitSettings, TrainingError, fit
 
 
 def test_population_scaler_first_value(spark):
@@ -63,13 +63,6 @@ def test_split_is_exact_and_partition_independent(spark, n, expected):
     assert test_a == {rid for _, rid in hashes[:expected]}
 
 
-def test_split_refines_large_boundary_bucket(spark):
-    df = spark.range(3000).withColumnRenamed("id", "row_id")
-    _, coarse = split.exact_split(df, "row_id")
-    _, fine = split.exact_split(df, "row_id", max_rank_rows=1)
-    assert (coarse.cut_hash, coarse.cut_id) == (fine.cut_hash, fine.cut_id)
-
-
 def test_split_needs_two_rows(spark):
     with pytest.raises(split.SplitError):
         split.exact_split(spark.range(1).withColumnRenamed("id", "row_id"), "row_id")
@@ -182,16 +175,14 @@ def test_label_check_raises(spark):
 
 
 def test_newton_solver_reaches_the_same_optimum(spark):
-    from lamina.operators.logreg import FitSettings
-
     rng = np.random.default_rng(3)
     n = 200
     y = rng.integers(0, 3, n)
     x = rng.normal(size=(n, 2)) + np.stack([y * 0.9, -y * 0.4], axis=1)
     df = spark.createDataFrame([(float(a), float(b), int(t)) for (a, b), t in zip(x, y)], "a double, b double, target int")
     state = scaler.fit_scaler(df, ["a", "b"])
-    lbfgs, _ = fit(df, ["a", "b"], "target", n, state)
-    newton, _ = fit(df, ["a", "b"], "target", n, state, FitSettings(solver="newton"))
+    lbfgs, _ = fit(df, ["a", "b"], "target", n, state, FitSettings(solver="lbfgs"))
+    newton, _ = fit(df, ["a", "b"], "target", n, state, NEWTON)
     assert np.max(np.abs(np.array(lbfgs.coef) - np.array(newton.coef))) < 1e-5
     assert np.max(np.abs(np.array(lbfgs.intercept) - np.array(newton.intercept))) < 1e-5
 
@@ -215,32 +206,43 @@ def test_split_rejects_null_ids(spark):
         split.exact_split(df, "row_id")
 
 
-def test_parameter_table_scoring_matches_column_expressions(spark):
+def test_model_table_scoring_matches_column_expressions(spark):
     from lamina.operators import registry
 
     three = LinearClassifier(
-        features=("a", "b"), means=(1.0, 0.5), scales=(2.0, 1.0), classes=(0, 2, 10), vector_classes=(0, 2, 10),
+        features=("A (x)", "b"), means=(1.0, 0.5), scales=(2.0, 1.0), classes=(0, 2, 10), vector_classes=(0, 2, 10),
         coef=((1.0, -0.5), (0.2, 0.3), (-1.0, 0.4)), intercept=(0.1, 0.0, -0.1),
     )
     two = LinearClassifier(
-        features=("b",), means=(0.0,), scales=(1.0,), classes=(3, 7), vector_classes=(7,),
-        coef=((2.0,),), intercept=(-0.5,),
+        features=("b",), means=(0.0,), scales=(1.0,), classes=(3, 7), vector_classes=(7,), coef=((2.0,),), intercept=(-0.5,),
+    )
+    models = {1: three, 2: two}
+    runs = [(k, list(m.features), list(m.classes)) for k, m in models.items()] + [(3, ["b"], [0, 1]), (4, ["c"], [3, 7])]
+    params = [(k, *r) for k, m in models.items() for r in m.params_rows()] + [(3, "mean", None, "b", 0.0)]
+    params += [(4, p, c, f and "c", v) for p, c, f, v in two.params_rows()]
+    table = registry.model_table(
+        spark.createDataFrame(runs, "run_id bigint, feature_names array<string>, classes array<int>"),
+        spark.createDataFrame(params, "run_id bigint, param string, class_label int, feature string, value double"),
     )
-    models = [
-        registry.RegisteredModel(1, "three", "v", "u1", ("a", "b"), (0, 2, 10), three),
-        registry.RegisteredModel(2, "two", "v", "u2", ("b",), (3, 7), two),
-    ]
     rows = [(float(a), float(b)) for a in range(-3, 4) for b in range(-2, 3)] + [(None, 1.0), (1.0, float("nan"))]
-    df = spark.createDataFrame(rows, "a double, b double")
-    table, d_max, k_max = registry.parameter_table(spark, models, ["a", "b"])
-    paired = df.select("a", "b", F.explode(F.array(F.lit(1).cast("long"), F.lit(2).cast("long"))).alias("run_id"))
-    got = registry.scored_by_run(paired, "run_id", table, d_max, k_max, ["a", "b"]).collect()
+    df = spark.createDataFrame(rows, "a_x double, b double").withColumns(
+        {"p1": three.predict_columns(["a_x", "b"]), "p2": two.predict_columns(["b"])}
+    )
+    x = registry.feature_values(["a_x", "b"])
+    got = df.crossJoin(table).select("*", F.when(registry.usable(x), registry.predicted(x)).alias("got")).collect()
+    assert len(got) == 4 * len(rows)
     for r in got:
-        clf, cols = (three, ["a", "b"]) if r.run_id == 1 else (two, ["b"])
-        values = [r[c] for c in cols]
-        if any(v is None or math.isnan(v) for v in values):
-            assert r.predicted_by_run is None
-            continue
-        want = spark.createDataFrame([tuple(values)], ", ".join(f"{c} double" for c in cols)).select(
-            clf.predict_columns(cols).alias("p")).collect()[0].p
-        assert r.predicted_by_run == want
+        # Run 3 lacks weights, and run 4 needs a feature that the rows do not have.
+        bad = r.run_id > 2 or math.isnan(r.b) or (r.run_id == 1 and r.a_x is None)
+        assert r.got == (None if bad else r[f"p{r.run_id}"])
+
+
+def test_confusion_matrix_of_many_classes(spark):
+    pairs = spark.range(1000).select(F.col("id").cast("int").alias("t"), ((F.col("id") + 1) % 1000).cast("int").alias("p"))
+    cells = metrics.confusion_matrix(metrics.pair_counts(pairs, "t", "p"))
+    assert cells.agg(F.count("n"), F.sum("n"), F.max("n")).first()[:] == (1_000_000, 1000, 1)
+
+
+def test_scale_of_a_feature_in_small_units(spark):
+    state = scaler.fit_scaler(spark.createDataFrame([(1e-7,), (3e-7,)], "x double"), ["x"])
+    assert state.means == pytest.approx((2e-7,)) and state.scales == pytest.approx((1e-7,))

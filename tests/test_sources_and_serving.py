@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lamina.operators import registry, scaler
 from lamina.operators.linear import LinearClassifier
 from lamina.operators.logreg import fit, score_with_pipeline
-from lamina.plans.serving import request_outcomes, responses, score_request_table
+from lamina.plans.serving import request_outcomes, responses, score_request_table, score_requests
 from lamina.plans.store import load_pipeline, load_state, read_manifest, store_model
 from lamina.sources import csv_uploads as up
 from lamina.sources import requests as req
@@ -17,13 +17,16 @@ from lamina.sources.csv_files import read_labelled_csv, write_labelled_csv
 from lamina.streaming import requests as stream
 
 
-def _model():
-    clf = LinearClassifier(
+def _model(spark):
+    three = LinearClassifier(
         features=("a", "b"), means=(0.0, 0.0), scales=(1.0, 1.0), classes=(0, 1, 2), vector_classes=(0, 1, 2),
         coef=((-1.0, 0.0), (0.0, 0.0), (1.0, 0.0)), intercept=(0.0, 0.5, 0.0),
     )
-    return {"m": registry.RegisteredModel(1, "m", "v1", "u", ("a", "b"), (0, 1, 2), clf),
-            "bare": registry.RegisteredModel(2, "bare", "v1", "u2", ("a", "b"), (0, 1), None)}
+    runs = spark.createDataFrame(
+        [(1, "m", ["a", "b"], [0, 1, 2]), (2, "bare", ["a", "b"], [0, 1])],
+        "run_id bigint, model_name string, feature_names array<string>, classes array<int>",
+    )
+    return registry.model_table(runs, three.params_frame(spark).withColumn("run_id", F.lit(1).cast("bigint")))
 
 
 # Request bodies below are made up for the test.
@@ -40,6 +43,14 @@ BODIES = [
     (10, "m", '{"instances": []}', None),
     (11, "m", '{\n  "instances": [\n    [3,  0]\n  ]\n}\n', None),
     (12, "m", '{"instances": [1, 2]}', "malformed"),
+    (13, "m", "{'instances': [[1, 2]]}", "malformed"),
+    (14, "m", '{"instances": ["[1, 2]"]}', "malformed"),
+    (15, "m", '{"instances": [[1, 2]]} and more', "malformed"),
+    (16, "m", '{"instances": [[1, 2]]}}', "malformed"),
+    (17, "m", '{"instances": [[1, [2]]]}', "bad_instance"),
+    (18, "m", '{"instances": [[1, true]]}', "bad_instance"),
+    (19, "m", '{"instances": [null]}', "malformed"),
+    (20, None, '{"instances": [[1, 2]]}', "unknown_model"),
 ]
 
 
@@ -50,23 +61,23 @@ def _requests(spark, rows=BODIES):
 
 
 def test_request_errors_follow_precedence(spark):
-    out = {r.request_id: r.error for r in request_outcomes(req.with_parsed_body(_requests(spark)), _model()).collect()}
+    out = {r.request_id: r.error for r in request_outcomes(req.with_parsed_body(_requests(spark)), _model(spark)).collect()}
     assert out == {rid: err for rid, _, _, err in BODIES}
 
 
 def test_scores_one_row_per_instance(spark):
-    rows = score_request_table(_requests(spark), _model()).collect()
+    rows = score_request_table(_requests(spark), _model(spark)).collect()
     got = {(r.request_id, r.pos): (r.predicted, r.error) for r in rows}
     assert got[(1, 0)] == (2, None) and got[(1, 1)] == (0, None) and got[(1, 2)] == (1, None)
     assert got[(4, None)] == (None, "malformed")
     assert not [r for r in rows if r.request_id == 10]
-    resp = {r.request_id: r for r in responses(score_request_table(_requests(spark), _model()), _requests(spark)).collect()}
+    resp = {r.request_id: r for r in responses(score_request_table(_requests(spark), _model(spark)), _requests(spark)).collect()}
     assert resp[1].predictions == [2, 0, 1] and resp[10].predictions == [] and resp[4].predictions is None
 
 
 def test_instances_scan_skips_unparsable_bodies(spark):
     rows = req.instances(_requests(spark)).collect()
-    assert {r.request_id for r in rows} == {1, 7, 8, 9, 11}
+    assert {r.request_id for r in rows} == {1, 7, 8, 9, 11, 20}
     first = [r for r in rows if r.request_id == 1 and r.pos == 2][0]
     assert first.vals == [0.0, 10.0] and first.n_values == 2
 
@@ -93,6 +104,27 @@ UPLOADS = [
 ]
 
 
+def test_upload_cells_with_tabs_blank_lines_and_large_labels(spark):
+    head = "sepal length (cm),sepal width (cm),petal length (cm),petal width (cm),target\n"
+    data = [(1, head + "\t1\t,2,3,4,\t0\n\t\n"), (2, head + "1,2,3,4,3000000000\n")]
+    table = spark.createDataFrame([(k, "XX-1", "f", None, t) for k, t in data],
+                                  "upload_id bigint, site_code string, file_name string, uploaded_at timestamp, content string")
+    parsed = up.parse_uploads(table)
+    got = {r.upload_id: (r.status, r.data_rows) for r in up.upload_outcomes(parsed).collect()}
+    assert got == {1: ("accepted", 1), 2: ("rejected", 0)}
+    (row,) = up.accepted_rows(parsed).collect()
+    assert row["sepal length (cm)"] == 1.0 and row.target == 0
+
+
+def test_csv_files_with_different_headers_are_an_error(spark, scratch):
+    os.makedirs(scratch + "/csv")
+    for name, head in (("1", "a,b,target"), ("2", "b,a,target")):
+        with open(f"{scratch}/csv/{name}.csv", "w") as f:
+            f.write(head + "\n1,2,0\n")
+    with pytest.raises(Exception):
+        read_labelled_csv(spark, scratch + "/csv", ["a", "b"], "target").collect()
+
+
 def _uploads(spark):
     t0 = dt.datetime(2026, 1, 1)
     data = [(uid, "XX-1", f"f{uid}.csv", t0, content) for uid, content in UPLOADS]
@@ -157,7 +189,7 @@ def test_stored_model_reloads_and_refuses_overwrite(spark, scratch):
 
 
 def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
-    models = _model()
+    models = _model(spark)
     incoming = os.path.join(scratch, "incoming")
     reqs = _requests(spark)
     reqs.where("request_id <= 6").write.parquet(os.path.join(incoming, "part1"))
@@ -176,6 +208,24 @@ def test_stream_restart_neither_loses_nor_repeats(spark, scratch):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_stream_answers_a_retry_after_two_days_once(spark, scratch):
+    incoming = os.path.join(scratch, "incoming")
+    reqs = _requests(spark).where("request_id = 1")
+    sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
+    for wait in ("0 days", "2 days"):
+        reqs.withColumn("received_at", F.expr(f"received_at + interval {wait}")).write.mode("append").parquet(incoming)
+        stream.run_stream(spark, stream.request_stream(spark, incoming), _model(spark), sink, ckpt).awaitTermination()
+    assert sorted(r.pos for r in stream.read_answers(spark, sink).collect()) == [0, 1, 2]
+
+
+def test_stream_reads_a_table_of_several_files(spark, scratch, data_root):
+    source = os.path.join(data_root, "sf0.001")
+    for name in ("predict_requests", "model_registry", "model_params"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    got, expected = stream.score_request_stream(spark, scratch), score_requests(spark, source)
+    assert got.count() > 0 and got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
 def test_stream_answers_the_earliest_delivery_in_a_batch(spark, scratch):
     t0 = dt.datetime(2026, 3, 1)
     # Two deliveries of one request made up for the test: the earlier one has no body.
@@ -185,6 +235,6 @@ def test_stream_answers_the_earliest_delivery_in_a_batch(spark, scratch):
     incoming = os.path.join(scratch, "incoming")
     df.coalesce(1).write.parquet(incoming)
     sink, ckpt = os.path.join(scratch, "sink"), os.path.join(scratch, "ckpt")
-    stream.run_stream(spark, stream.request_stream(spark, incoming), _model(), sink, ckpt).awaitTermination()
+    stream.run_stream(spark, stream.request_stream(spark, incoming), _model(spark), sink, ckpt).awaitTermination()
     got = [tuple(r) for r in stream.read_answers(spark, sink).collect()]
     assert got == [(5, None, None, "malformed")]
