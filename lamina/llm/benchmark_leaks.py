@@ -53,7 +53,7 @@ def rarest_terms(documents: DataFrame, searched: DataFrame) -> DataFrame:
 
     Windows with a term that no document holds cannot occur and are left out.
     """
-    terms = searched.select("terms", F.posexplode("terms").alias("offset", "term"))
+    terms = searched.select("terms").distinct().select("terms", F.posexplode("terms").alias("offset", "term"))
     vocabulary = written(terms.select("term").distinct(), "benchmark_terms")
     used = documents.select(F.explode(words(F.col("text"))).alias("term")).join(lookup(vocabulary), "term")
     counts = written(used.groupBy("term").count(), "benchmark_term_counts")
