@@ -18,12 +18,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import col
 from . import newton
+from .features import assemble_features
 from .linear import LinearClassifier
 from .scaler import ScalerState
 
@@ -96,7 +97,7 @@ def fit(
         intercept = tuple(float(v) for v in b)
         iterations = None
     else:
-        assembled = VectorAssembler(inputCols=inputs, outputCol=_VEC, handleInvalid="error").transform(prepared)
+        assembled = assemble_features(prepared, inputs, _IDX, output=_VEC)
         lr = LogisticRegression(
             featuresCol=_VEC,
             labelCol=_IDX,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import col
 from ..operators import split
+from ..operators.features import name_columns
 from ..operators.linear import LinearClassifier
 from ..operators.logreg import NEWTON, fit, score_with_pipeline
 from ..sources.requests import one_per_request
@@ -124,12 +125,9 @@ def labeled_table(
     """
     if width is None:
         width = df.agg(F.max(F.size(col(array_col)))).collect()[0][0] or 0
-    arr = col(array_col)
-    return df.select(
-        col(id_col).alias("row_id"),
-        *[F.try_element_at(arr, F.lit(i + 1)).cast("double").alias(f"{prefix}{i}") for i in range(width)],
-        col(label_col).cast("int").alias("target"),
-    )
+    names = [f"{prefix}{i}" for i in range(width)]
+    rows = df.select(col(id_col).alias("row_id"), col(label_col).cast("int").alias("target"), col(array_col).alias("values"))
+    return name_columns(rows, "values", names, keep=["row_id", "target"]).select("row_id", *names, "target")
 
 
 def embeddings_labelled(spark: SparkSession, base_dir: str) -> DataFrame:

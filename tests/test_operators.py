@@ -191,7 +191,7 @@ def test_assemble_and_name_columns_round_trip(spark):
     from lamina.operators.features import assemble_features, features_label, name_columns
 
     df = spark.createDataFrame([(1, 0.5, None, 1), (2, 1.5, 2.0, 0)], "id long, `a.b` double, c double, target int")
-    vec = assemble_features(df, "id", ["a.b", "c"], "target")
+    vec = assemble_features(df, ["a.b", "c"], "target", keep=["id"])
     back = name_columns(vec, "features", ["a.b", "c"], keep=["id", "target"])
     rows = {r.id: r for r in back.collect()}
     assert rows[2]["a.b"] == 1.5 and rows[2].c == 2.0 and rows[2].target == 0.0
