@@ -99,10 +99,16 @@ def latest_only(models: DataFrame) -> DataFrame:
     return models.join(latest_versions(models).select("run_id"), "run_id", "left_semi")
 
 
+def place_features(models: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``positions``: where each model finds its features among ``columns`` (-1 if nowhere)."""
+    names = F.array(*[F.lit(c) for c in columns])
+    return models.withColumn("positions", F.transform("feature_names", lambda f: F.array_position(names, column_name(f)).cast("int") - 1))
+
+
 def feature_values(columns: Sequence[str]) -> Column:
-    """The values of ``columns`` in the order of the row's ``feature_names``; NULL for features not among them."""
-    names, values = F.array(*[F.lit(c) for c in columns]), F.array(*[col(c).cast("double") for c in columns])
-    return F.transform("feature_names", lambda f: F.get(values, F.array_position(names, column_name(f)).cast("int") - 1))
+    """The values of ``columns`` in the feature order of the row's model; NULL for features not among them."""
+    values = F.array(*[col(c).cast("double") for c in columns])
+    return F.transform("positions", lambda p: F.get(values, p))
 
 
 def usable(values: Column) -> Column:

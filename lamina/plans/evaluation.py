@@ -112,7 +112,7 @@ def holdout_rescore_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Re-score each run's hold-out specimens with the run's stored parameters."""
     _, preds = holdout_sides(spark, base_dir)
     specimens = read_table(spark, base_dir, "measurements").select(KEY, *FEATURES).dropDuplicates([KEY])
-    models = registered_models(spark, base_dir).select("run_id", "feature_names", "classes", "vectors")
+    models = registry.place_features(registered_models(spark, base_dir), FEATURES).select("run_id", "positions", "classes", "vectors")
     joined = preds.join(specimens, "sample_id", "left").join(models, "run_id", "left").withColumn("inputs", registry.feature_values(FEATURES))
     rescored = F.when(registry.usable(F.col("inputs")), registry.predicted(F.col("inputs")))
     return joined.select("run_id", "predicted", rescored.alias("rescored")).groupBy("run_id").agg(
@@ -148,7 +148,7 @@ def evaluate_stored_model(spark: SparkSession, base_dir: str, model_uri: str | N
     out = run_folder(spark, "evaluate_stored_model")
     test, _ = _test_split(spark, base_dir, f"{out}/specimens")
     inputs = registry.feature_values(FEATURES)
-    scored = test.crossJoin(model).select(col(LABEL), F.when(registry.usable(inputs), registry.predicted(inputs)).alias("predicted"))
+    scored = test.crossJoin(registry.place_features(model, FEATURES)).select(col(LABEL), F.when(registry.usable(inputs), registry.predicted(inputs)).alias("predicted"))
     counts = saved(metrics.pair_counts(scored, LABEL, "predicted"), f"{out}/pair_counts")
     metrics.confusion_matrix(counts).write.parquet(f"{out}/confusion")
     return saved(metrics.metrics_table(counts), f"{out}/metrics")
@@ -164,7 +164,7 @@ def evaluate_all_registered(spark: SparkSession, base_dir: str) -> DataFrame:
     models = registered_models(spark, base_dir)
     test, info = _test_split(spark, base_dir, f"{out}/specimens")
     # Every test row is wanted for every run, so this join has no key.
-    pairs = test.crossJoin(models).withColumn("inputs", registry.feature_values(FEATURES)).where(registry.usable(F.col("inputs")))
+    pairs = test.crossJoin(registry.place_features(models, FEATURES)).withColumn("inputs", registry.feature_values(FEATURES)).where(registry.usable(F.col("inputs")))
     code = F.when(F.size("classes") == 2, F.least(col(LABEL), F.lit(1))).otherwise(col(LABEL))
     scored = pairs.select("run_id", F.get("classes", code).alias("t"), registry.predicted(F.col("inputs")).alias("p"))
     # The pair counts (runs x K^2 rows) are written once; every metric reads them.

@@ -229,7 +229,7 @@ def test_model_table_scoring_matches_column_expressions(spark):
         {"p1": three.predict_columns(["a_x", "b"]), "p2": two.predict_columns(["b"])}
     )
     x = registry.feature_values(["a_x", "b"])
-    got = df.crossJoin(table).select("*", F.when(registry.usable(x), registry.predicted(x)).alias("got")).collect()
+    got = df.crossJoin(registry.place_features(table, ["a_x", "b"])).select("*", F.when(registry.usable(x), registry.predicted(x)).alias("got")).collect()
     assert len(got) == 4 * len(rows)
     for r in got:
         # Run 3 lacks weights, and run 4 needs a feature that the rows do not have.
