@@ -27,7 +27,6 @@ from .shared_tables import lookup, whole_row, written
 WINDOW = 10
 #: A word is a run of digits, letters and characters beyond ASCII; letters A-Z are lower-cased first.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words(text: Column) -> Column:
@@ -39,6 +38,11 @@ def words(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(ascii_lower, F.lit(WORD), F.lit(0)), F.array().cast("array<string>"))
 
 
+def tokenized(documents: DataFrame) -> DataFrame:
+    """``doc_id, words`` of each document, written once because the search reads them several times."""
+    return written(documents.select("doc_id", words(F.col("text")).alias("words")), "document_words")
+
+
 def windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     """Distinct ``item_id, terms`` with every run of ``size`` words of each item."""
     parts = F.expr(
@@ -48,14 +52,14 @@ def windows(benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     return benchmark.select("item_id", words(F.col("text")).alias("w")).select("item_id", F.explode(parts).alias("terms")).distinct()
 
 
-def rarest_terms(documents: DataFrame, searched: DataFrame) -> DataFrame:
+def rarest_terms(tokens: DataFrame, searched: DataFrame) -> DataFrame:
     """Add ``term`` and its ``offset`` to each window: the term with the fewest postings.
 
     Windows with a term that no document holds cannot occur and are left out.
     """
     terms = searched.select("terms").distinct().select("terms", F.posexplode("terms").alias("offset", "term"))
     vocabulary = written(terms.select("term").distinct(), "benchmark_terms")
-    used = documents.select(F.explode(words(F.col("text"))).alias("term")).join(lookup(vocabulary), "term")
+    used = tokens.select(F.explode("words").alias("term")).join(lookup(vocabulary), "term")
     counts = written(used.groupBy("term").count(), "benchmark_term_counts")
     best = terms.join(counts, "term").groupBy("terms").agg(
         F.min(F.struct("count", "term", "offset")).alias("rarest"), F.count(F.lit(1)).alias("present")
@@ -63,17 +67,17 @@ def rarest_terms(documents: DataFrame, searched: DataFrame) -> DataFrame:
     return searched.join(best.select("terms", "rarest.term", "rarest.offset"), "terms")
 
 
-def build_index(documents: DataFrame, terms: DataFrame, reach: int = WINDOW - 1) -> DataFrame:
+def build_index(tokens: DataFrame, terms: DataFrame, reach: int = WINDOW - 1) -> DataFrame:
     """Postings ``term, doc_id, position, near, near_start`` of the given terms.
 
     ``near`` holds the words up to ``reach`` before and after the position, the
     first of them at ``near_start``. The table is written to the shared folder.
     """
-    all_terms = documents.select("doc_id", words(F.col("text")).alias("w")).select("doc_id", "w", F.posexplode("w").alias("position", "term"))
+    all_terms = tokens.select("doc_id", "words", F.posexplode("words").alias("position", "term"))
     postings = all_terms.join(lookup(terms), "term")
     start = F.greatest(F.col("position") - reach, F.lit(0))
     return written(
-        postings.select("term", "doc_id", "position", F.slice("w", start + 1, F.col("position") + reach + 1 - start).alias("near"), start.alias("near_start")),
+        postings.select("term", "doc_id", "position", F.slice("words", start + 1, F.col("position") + reach + 1 - start).alias("near"), start.alias("near_start")),
         "postings",
     )
 
@@ -96,10 +100,10 @@ def proximity_matches(index: DataFrame, searched: DataFrame) -> DataFrame:
     return index.join(searched, "term").where(missing == 0).select("item_id", "doc_id", "position").distinct()
 
 
-def leaks(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
+def leaks(tokens: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
     """``doc_id, n_hit, items`` for documents that hold a window: words covered and sorted item ids."""
-    searched = written(rarest_terms(documents, written(windows(benchmark, size), "benchmark_windows")), "searched_windows")
-    index = build_index(documents, written(searched.select("term").distinct(), "searched_terms"), size - 1)
+    searched = written(rarest_terms(tokens, written(windows(benchmark, size), "benchmark_windows")), "searched_windows")
+    index = build_index(tokens, written(searched.select("term").distinct(), "searched_terms"), size - 1)
     found = written(phrase_matches(index, searched), "phrase_matches")
     covered = found.select("doc_id", F.explode(F.expr("sequence(start, start + length - 1)")).alias("position")).distinct()
     hits = covered.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_hit"))
@@ -111,17 +115,16 @@ def leaks(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> Dat
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``documents`` that hold no benchmark window, with their columns."""
-    found = leaks(documents, benchmark).select(F.col("doc_id").alias("leaked_id"))
+    found = leaks(tokenized(documents), benchmark).select(F.col("doc_id").alias("leaked_id"))
     rows = documents.select(whole_row(), F.col("doc_id").alias("id"))
     return rows.join(found, F.col("id").eqNullSafe(F.col("leaked_id")), "left_anti").select("row.*")
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark text found in each row of ``documents``."""
-    documents = read_table(spark, base_dir, "documents")
-    found = written(leaks(documents, read_table(spark, base_dir, "benchmark")), "leaks").withColumnRenamed("doc_id", "leaked_id")
-    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD_ANY_CASE)), F.lit(0)).cast("long")
-    rows = written(documents.select("doc_id", n_words.alias("n_words")), "document_words")
+    tokens = tokenized(read_table(spark, base_dir, "documents"))
+    found = written(leaks(tokens, read_table(spark, base_dir, "benchmark")), "leaks").withColumnRenamed("doc_id", "leaked_id")
+    rows = tokens.select("doc_id", F.size("words").cast("long").alias("n_words"))
     items = F.coalesce("items", F.array().cast("array<string>"))
     return rows.join(found, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.size(items).cast("long").alias("n_items"),
