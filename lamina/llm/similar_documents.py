@@ -3,8 +3,10 @@
 If two sets are similar enough, then under any order of all shingles the first
 few of one set share a member with the first few of the other. The first order,
 rare shingles first, runs across the cluster: documents that share an early
-shingle meet in the block of that shingle's smallest document. Inside a block two
-more orders must agree before a pair is verified on the whole sets.
+shingle meet in the block of that shingle's smallest document. There a bitmap of
+each set, about one bit per shingle, bounds how much two sets differ, and only
+documents that it leaves in doubt are compared closer: two more orders must agree
+before a pair is verified on the whole sets.
 
 Equal sets are one class with one representative throughout, and pairs that
 are already connected through others are not verified again, so large groups of
@@ -22,7 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -38,7 +40,7 @@ SKETCH_BITS = 20
 SKETCH_PARTS = 64
 #: Shingles that one side of a comparison task holds at most, on average.
 TILE_SHINGLES = 1_000_000
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Further global orders that a pair must pass: each is the order of hashes under another constant.
 ORDERS = (U64(0x5851F42D4C957F2D), U64(0x14057B7EF767814F))
 
@@ -59,27 +61,38 @@ def early(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1 if size else 0
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """Bitmap of one to two bits per shingle; a bit tells whether an odd number of shingles fall on it."""
+    bits = max(64, 1 << int(len(shingles)).bit_length())
+    odd = np.bincount(shingles & U64(bits - 1), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little")
+
+
+PROFILE = "doc_id long, size long, one long, two long, bits binary, part int, counts binary"
+
+
 def _profiles(shingle: int):
-    """Size and two hashes of each set; at the end of a task, its part of the frequency sketch."""
+    """Size, two hashes and bitmap of each set; at the end of a task, its part of the frequency sketch."""
 
     def run(batches):
         counts = np.zeros(1 << SKETCH_BITS, np.int64)
         for texts in text_slices(batches):
             sets = list(shingle_sets(texts, shingle))
             counts += np.bincount(np.concatenate(sets) >> U64(64 - SKETCH_BITS), minlength=len(counts))
-            n, nothing = len(sets), pa.nulls
+            n, bits = len(sets), [parity_bits(s).tobytes() for s in sets]
             one = np.array([s.sum(dtype=U64) for s in sets], U64).view(np.int64)
             two = np.array([mixed(s).sum(dtype=U64) for s in sets], U64).view(np.int64)
             yield pa.record_batch(
-                [texts.rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(one), pa.array(two), nothing(n, pa.int32()), nothing(n, pa.binary())],
-                names=["doc_id", "size", "one", "two", "part", "counts"],
+                [texts.rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(one), pa.array(two),
+                 pa.array(bits, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
+                names=["doc_id", "size", "one", "two", "bits", "part", "counts"],
             )
         if counts.any():
             parts = [x.tobytes() for x in np.split(counts, SKETCH_PARTS)]
             none = pa.nulls(SKETCH_PARTS, pa.int64())
             yield pa.record_batch(
-                [none, none, none, none, pa.array(range(SKETCH_PARTS), pa.int32()), pa.array(parts, pa.binary())],
-                names=["doc_id", "size", "one", "two", "part", "counts"],
+                [none, none, none, none, pa.nulls(SKETCH_PARTS, pa.binary()), pa.array(range(SKETCH_PARTS), pa.int32()), pa.array(parts, pa.binary())],
+                names=["doc_id", "size", "one", "two", "bits", "part", "counts"],
             )
 
     return run
@@ -109,20 +122,70 @@ def frequency_levels(profiles: DataFrame) -> np.ndarray:
 
 
 def _early_shingles(shingle: int, percent: int, levels):
+    """The early shingles of each set, with the set's band: sizes of similar sets lie in one band or two adjoining ones."""
+    # Slightly wider bands than need be, so that rounding cannot put similar sizes two bands apart.
+    width = np.log(100 / percent) * (1 + 1e-9) if percent < 100 else 1.0
+
     def run(batches):
         level = levels.value
         for texts in text_slices(batches):
-            sets = []
+            sets, sizes = [], []
             for s in shingle_sets(texts, shingle):
+                sizes.append(max(len(s), 1))
                 order = (level[s >> U64(64 - SKETCH_BITS)].astype(U64) << U64(58)) | (s & U64((1 << 58) - 1))
                 count = early(len(s), percent)
                 sets.append(s[np.argpartition(order, count - 1)[:count]] if 0 < count < len(s) else s)
             doc = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-            yield pa.record_batch([pa.array(np.concatenate(sets).view(np.int64)), texts.rows.column("doc_id").take(pa.array(doc))], names=["shingle", "doc_id"])
+            band = (np.log(sizes) / width).astype(np.int32) % 64
+            yield pa.record_batch([
+                pa.array(np.concatenate(sets).view(np.int64)), texts.rows.column("doc_id").take(pa.array(doc)), pa.array(band[doc]),
+            ], names=["shingle", "doc_id", "band"])
 
     return run
 
 
+def doubtful_groups(sizes: np.ndarray, bits: list[bytes], percent: int) -> np.ndarray:
+    """A number for each set; similar sets have the same one.
+
+    Two sets differ in at least as many shingles as their bitmaps differ in bits.
+    A longer bitmap is folded to the length of a shorter one.
+    """
+    group, length = np.arange(len(sizes)), np.array([len(b) for b in bits])
+    for size in np.unique(length):
+        own, longer = np.flatnonzero(length == size), np.flatnonzero(length == 2 * size)
+        rows = np.r_[own, longer]
+        maps = np.frombuffer(b"".join(bits[k] for k in own), U64).reshape(len(own), size // 8)
+        halves = np.frombuffer(b"".join(bits[k] for k in longer), U64).reshape(len(longer), 2, size // 8)
+        maps = np.concatenate([maps, halves[:, 0] ^ halves[:, 1]])
+        for i in range(len(own)):
+            rest = np.flatnonzero(group[rows[i + 1 :]] != group[rows[i]]) + i + 1
+            a, b = sizes[rows[i]], sizes[rows[rest]]
+            rest = rest[np.minimum(a, b) * 100 >= np.maximum(a, b) * percent]
+            apart = np.bitwise_count(maps[rest] ^ maps[i]).sum(axis=1, dtype=np.int64)
+            close = rows[rest[apart * (100 + percent) <= (a + sizes[rows[rest]]) * (100 - percent)]]
+            if len(close):
+                group[np.isin(group, group[close])] = group[rows[i]]
+    return group
+
+
+def _doubtful(table: pa.Table, percent: int):
+    """The documents of each tile that may link different roots there, by a number for each group of them."""
+    tile, ids, roots = (table.column(name).to_numpy() for name in ("tile", "doc_id", "root"))
+    sizes, bits = table.column("size").to_numpy(), table.column("bits").to_pylist()
+    heads = np.flatnonzero(np.r_[True, tile[1:] != tile[:-1]])
+    tiles, docs = [], []
+    for a, b in zip(heads.tolist(), [*heads[1:].tolist(), len(tile)], strict=True):
+        group = doubtful_groups(sizes[a:b], bits[a:b], percent)
+        least = np.full(b - a, np.iinfo(np.int64).max)
+        most = np.full(b - a, np.iinfo(np.int64).min)
+        np.minimum.at(least, group, roots[a:b])
+        np.maximum.at(most, group, roots[a:b])
+        several = np.flatnonzero((least < most)[group])
+        tiles.append(mixed(tile[a].view(U64) + mixed(group[several].astype(U64) + U64(1))).view(np.int64))
+        docs.append(ids[a:b][several])
+    yield pa.record_batch([pa.array(np.concatenate(tiles)), pa.array(np.concatenate(docs))], names=["tile", "doc_id"])
+
+
 def _sets_by_tile(shingle: int):
     def run(batches):
         for texts in text_slices(batches):
@@ -205,6 +268,58 @@ def linked_sets(tokens: np.ndarray, sizes: np.ndarray, percent: int = PERCENT) -
     return links
 
 
+def _connect(tiles: DataFrame, bitmaps: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links ``a, b`` that connect the similar documents of each tile (``tile, doc_id, size, root``)."""
+    near = tiles.join(bitmaps, "doc_id").repartition("tile").sortWithinPartitions("tile", "doc_id")
+    near = written(near.mapInArrow(in_blocks(partial(_doubtful, percent=percent), BLOCK_BYTES, "tile"), "tile long, doc_id long"), "shingle_tiles")
+    wanted = near.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("tile").alias("tiles"))
+    sets = texts.join(wanted, F.col("doc_id") == F.col("id")).select("doc_id", "text", "tiles").mapInArrow(
+        _sets_by_tile(shingle), "tile long, doc_id long, shingles array<long>"
+    ).repartition("tile").sortWithinPartitions("tile", "doc_id")
+    return written(sets.mapInArrow(in_blocks(partial(_links, percent=percent), BLOCK_BYTES, "tile"), "a long, b long"), "shingle_links")
+
+
+def _tile(*place) -> Column:
+    return F.xxhash64("leader", *place)
+
+
+def _numbers(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
+
+
+def _connect_blocks(blocks: DataFrame, bitmaps: DataFrame, texts: DataFrame, shingle: int, percent: int, tile_shingles: int) -> DataFrame:
+    """Links that connect all similar documents of each block (``leader, doc_id, size``).
+
+    A large block is dealt into parts. First each part is searched together with
+    the block's first document, which connects most of a group of near copies. Only
+    documents that are still apart from it are then compared with all
+    parts, so a large group is not compared with itself part by part.
+    """
+    parts = F.ceil(F.sum("size") / tile_shingles).cast("int")
+    part_of = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+    counts = written(blocks.groupBy("leader").agg(
+        parts.alias("parts"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    ).where("first < last").drop("last"), "block_parts")
+    blocks = blocks.join(counts, "leader").withColumn("part", part_of("parts"))
+    tiles = F.when(F.col("doc_id") == F.col("first"), F.transform(_numbers("parts"), lambda k: _tile(k))).otherwise(F.array(_tile("part")))
+    links = _connect(blocks.select("doc_id", "size", F.col("doc_id").alias("root"), F.explode(tiles).alias("tile")), bitmaps, texts, shingle, percent)
+
+    if counts.where("parts > 1").isEmpty():
+        return links
+    roots = components(links)
+    wide = blocks.where("parts > 1").join(roots, F.col("doc_id") == F.col("id"), "left").withColumn("root", F.coalesce("root", "doc_id")).drop("id")
+    firsts = wide.where("doc_id = first").select("leader", F.col("root").alias("main"))
+    wide = written(wide.join(firsts, "leader").withColumn("apart", F.col("root") != F.col("main")), "wide_blocks")
+    apart = written(wide.where("apart").groupBy("leader").agg(parts.alias("apart_parts")), "apart_parts")
+    if apart.isEmpty():
+        return links
+    everyone = F.transform(_numbers("apart_parts"), lambda k: _tile(k, "part"))
+    against_all = F.transform(_numbers("parts"), lambda k: _tile(part_of("apart_parts"), k))
+    tiles = F.array_distinct(F.when(F.col("apart"), F.concat(everyone, against_all)).otherwise(everyone))
+    rest = wide.join(apart, "leader").select("doc_id", "size", "root", F.explode(tiles).alias("tile"))
+    return links.union(_connect(rest, bitmaps, texts, shingle, percent))
+
+
 def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, tile_shingles: int = TILE_SHINGLES) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest id that links of similar documents reach.
 
@@ -212,27 +327,22 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     all their distinct runs of ``shingle`` words.
     """
     spark, texts = documents.sparkSession, documents.select("doc_id", "text")
-    profiles = written(texts.mapInArrow(_profiles(shingle), "doc_id long, size long, one long, two long, part int, counts binary"), "shingle_profiles")
+    profiles = written(texts.mapInArrow(_profiles(shingle), PROFILE), "shingle_profiles")
     levels = spark.sparkContext.broadcast(frequency_levels(profiles))
     profiles = profiles.where("part IS NULL").drop("part", "counts")
     classes = profiles.groupBy("size", "one", "two").agg(F.min("doc_id").alias("class_id"))
     members = written(profiles.join(classes, ["size", "one", "two"]).select("doc_id", "size", F.when(F.col("size") > 0, F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id")), "shingle_classes")
 
-    shingles = texts.mapInArrow(_early_shingles(shingle, percent, levels), "shingle long, doc_id long")
-    leaders = shingles.groupBy("shingle").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last").select("shingle", "leader")
-    meetings = written(shingles.join(leaders, "shingle").select("leader", "doc_id").distinct(), "shingle_meetings")
+    shingles = texts.mapInArrow(_early_shingles(shingle, percent, levels), "shingle long, doc_id long, band int")
+    leaders = shingles.groupBy("shingle").agg(
+        F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"), F.expr("bit_or(shiftleft(1L, band)) AS bands"), F.count(F.lit(1)).alias("n")
+    ).where("leader < last").select("shingle", "leader", "bands", F.expr("bit_count(bands) < n AS shared_band"))
+    # A document whose size is unlike that of all others with the shingle need not meet them.
+    fits = F.expr("shared_band OR bands & (shiftleft(1L, (band + 1) % 64) | shiftleft(1L, (band + 63) % 64)) != 0")
+    meetings = shingles.join(leaders, "shingle").where(fits).select("leader", "doc_id").repartition("doc_id").distinct()
     blocks = written(meetings.join(members, "doc_id").select("leader", F.col("class_id").alias("doc_id"), "size").distinct(), "shingle_blocks")
-    # A large block is dealt into parts, and each pair of parts is a task of its own.
-    parts = blocks.groupBy("leader").agg(F.ceil(F.sum("size") / tile_shingles).cast("int").alias("parts"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    pairs = F.expr("transform(sequence(0, parts - 1), x -> xxhash64(leader, least(x, own), greatest(x, own)))")
-    tiles = blocks.join(parts, "leader").withColumn("own", own).select("doc_id", F.explode(pairs).alias("tile"))
-    tiles = tiles.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list("tile").alias("tiles"))
-    sets = texts.join(tiles, F.col("doc_id") == F.col("id")).select("doc_id", "text", "tiles").mapInArrow(
-        _sets_by_tile(shingle), "tile long, doc_id long, shingles array<long>"
-    )
-    links = sets.repartition("tile").sortWithinPartitions("tile", "doc_id").mapInArrow(in_blocks(partial(_links, percent=percent), BLOCK_BYTES, "tile"), "a long, b long")
-    roots = components(links)
+    bitmaps = profiles.groupBy("doc_id").agg(F.first("bits").alias("bits"))
+    roots = components(_connect_blocks(blocks, bitmaps, texts, shingle, percent, tile_shingles))
     return members.join(roots, F.col("class_id") == F.col("id"), "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "class_id").alias("component_id")
     )
