@@ -118,6 +118,18 @@ def sample_rows(unit: Unit) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return run
 
 
+def _pieces(table: pa.Table, size: int, key: str) -> Iterator[pa.Table]:
+    """The table in pieces of about ``size`` bytes that split no key."""
+    keys = table.column(key).to_numpy()
+    ends = np.r_[np.flatnonzero(keys[1:] != keys[:-1]) + 1, len(keys)]
+    rows, start = max(1, len(keys) * size // max(table.nbytes, 1)), 0
+    while start < len(keys):
+        fits = int(np.searchsorted(ends, start + rows, "right")) - 1
+        end = int(ends[fits]) if fits >= 0 and ends[fits] > start else int(ends[fits + 1])
+        yield table.slice(start, end - start)
+        start = end
+
+
 def in_blocks(examine: Callable[[pa.Table], Iterator[pa.RecordBatch]], size: int, key: str = "gram"):
     """Arrow function that hands rows sorted by ``key`` to ``examine`` in blocks that split no key."""
 
@@ -132,10 +144,12 @@ def in_blocks(examine: Callable[[pa.Table], Iterator[pa.RecordBatch]], size: int
             grams = table.column(key).to_numpy()
             cut = int(np.flatnonzero(grams != grams[-1])[-1]) + 1 if grams[0] != grams[-1] else 0
             if cut:
-                yield from examine(table.slice(0, cut))
+                for piece in _pieces(table.slice(0, cut), size, key):
+                    yield from examine(piece)
             held, held_bytes = table.slice(cut).to_batches(), table.slice(cut).nbytes
         if held and sum(map(len, held)):
-            yield from examine(pa.Table.from_batches(held).combine_chunks())
+            for piece in _pieces(pa.Table.from_batches(held).combine_chunks(), size, key):
+                yield from examine(piece)
 
     return run
 
@@ -170,7 +184,8 @@ def repeated_windows(documents: DataFrame, unit: Unit, examine: Callable, keep_f
     """
     texts = documents.select("doc_id", "text")
     anchors = texts.mapInArrow(anchor_rows(unit), ANCHORS)
-    counts = anchors.groupBy("gram").count().where("count > 1").select("gram")
+    # Written first, so that the join below can split the rows of a very common anchor.
+    counts = written(anchors.groupBy("gram").count().where("count > 1").select("gram"), "recurring_grams")
     recurring = written(anchors.join(counts, "gram"), "recurring_anchors")
     place = F.struct("doc_id", "first", "windows", "anchor")
     stretches = written(

@@ -28,6 +28,8 @@ from .text_arrays import prefix_hashes, ranges, span_hashes, text_slices
 WINDOW = 400
 #: Bytes of an anchor.
 GRAM = 100
+#: Bytes of samples that are sorted at once; the sort needs about fifty times as much memory.
+BLOCK_BYTES = 2 << 20
 
 
 class SuffixText:
@@ -203,7 +205,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = WINDOW, gram: int
     judged on the input, so every copy of a passage goes.
     """
     unit = Unit(window, gram, words=False)
-    spans = repeated_windows(documents, unit, partial(examine, window=window, reach=unit.reach), keep_first=False, crowd=crowd)
+    spans = repeated_windows(documents, unit, partial(examine, window=window, reach=unit.reach), keep_first=False, crowd=crowd, block=BLOCK_BYTES)
     return with_spans(documents, spans).mapInArrow(
         _kept_bytes(window), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )

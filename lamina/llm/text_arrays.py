@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer text is handled alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 U64 = np.uint64
 
@@ -49,7 +49,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", limit:
             first = last
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=None)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(size, BASE, U64), np.full(size, pow(BASE, -1, 1 << 64), U64)
     up[0] = down[0] = 1
