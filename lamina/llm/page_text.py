@@ -3,8 +3,9 @@
 Each page is parsed once. Blocks of text inside the article are kept, without the
 parts that HTML or their class names mark as navigation, notices and the like.
 What a site does not mark is found by counting: every remaining container inside
-the main part is hashed with its whole subtree, the hashes are counted per host,
-and subtrees that recur on many pages of a host are deleted.
+the main part is hashed with its whole subtree, and subtrees that recur in many
+different texts of a host, and in a fair share of them, are deleted. Copies of a
+page count once, so that they do not turn their own text into a template.
 
 Paragraphs and headings are never templates on their own, as articles may share
 them. Defined results: null or empty html gives an empty text. A page without an
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .shared_tables import written
 
-#: A subtree on this many pages of a host is part of its template.
-TEMPLATE_PAGES = 10
+#: A subtree in this many different texts of a host, and in this share of them, is part of its template.
+TEMPLATE_TEXTS, TEMPLATE_SHARE = 10, 0.2
 #: Elements that never hold main text.
 SKIPPED = frozenset("head script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split())
 #: Words in a class, id or role that mark such parts too.
@@ -130,19 +131,24 @@ def _parse(batches):
         for start in range(0, len(batch), 200):
             part = batch.slice(start, 200)
             blocks = [[{"text": t, "trees": trees} for t, trees in page_blocks(h or "")] for h in part.column("html").to_pylist()]
-            yield pa.record_batch([part.column("page_id"), part.column("url"), pa.array(blocks, BLOCK_TYPE)], names=["page_id", "url", "blocks"])
+            words = [xxhash.xxh3_64_intdigest(" ".join(b["text"] for b in page)) - (1 << 63) for page in blocks]
+            yield pa.record_batch(
+                [part.column("page_id"), part.column("url"), pa.array(words, pa.int64()), pa.array(blocks, BLOCK_TYPE)], names=["page_id", "url", "words", "blocks"]
+            )
 
 
-def extract_text(pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+def extract_text(pages: DataFrame, template_texts: int = TEMPLATE_TEXTS, template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """``page_id, url, text``: the blocks of main text of each page, joined by spaces."""
     parsed = written(
-        pages.select("page_id", "url", "html").mapInArrow(_parse, "page_id long, url string, blocks array<struct<text string, trees array<long>>>"),
+        pages.select("page_id", "url", "html").mapInArrow(_parse, "page_id long, url string, words long, blocks array<struct<text string, trees array<long>>>"),
         "page_blocks",
     )
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][^:/]*://([^/?#]*)", 1)), F.lit(""))
     trees = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["trees"])))
-    seen = written(parsed.select("page_id", host.alias("host"), F.explode(trees).alias("tree")).distinct(), "page_subtrees")
-    template = seen.groupBy("host", "tree").count().where(F.col("count") >= template_pages).select("host", "tree")
+    seen = written(parsed.select("page_id", host.alias("host"), "words", F.explode(trees).alias("tree")).distinct(), "page_subtrees")
+    texts = parsed.select(host.alias("host"), "words").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= template_texts)
+    holding = seen.select("host", "tree", "words").distinct().groupBy("host", "tree").count().where(F.col("count") >= template_texts)
+    template = holding.join(texts, "host").where(F.col("count") >= template_share * F.col("texts")).select("host", "tree")
     recurring = seen.join(template, ["host", "tree"]).groupBy(F.col("page_id").alias("id")).agg(F.collect_set("tree").alias("template"))
     # Most pages have no containers in their main part: those need no look-up.
     plain = parsed.where(F.size(trees) == 0).select("page_id", "url", "blocks")

@@ -71,6 +71,17 @@ def test_text_of_marked_and_recurring_parts(spark):
     assert (got[51], got[52], got[53]) == ("", "", "no markup & more")
 
 
+def test_shared_text_is_no_template(spark):
+    # Pages made up for the test: copies of one article, and a list that a few of many articles share.
+    copy = "<article><div><p>The whole story.</p></div></article>"
+    shared = "<ul><li>Flour</li><li>Salt</li></ul>"
+    rows = [(k, "http://copies.example/", copy) for k in range(12)] + [(k, "http://copies.example/", f"<article><p>Other {k}</p></article>") for k in range(20, 40)]
+    rows += [(k, "http://large.example/", f"<article><p>Recipe {k}</p>{shared if k < 112 else ''}</article>") for k in range(100, 200)]
+    got = {r.page_id: r.text for r in page_text.extract_text(pages(spark, rows)).collect()}
+    assert {got[k] for k in range(12)} == {"The whole story."}
+    assert all(got[k] == f"Recipe {k} Flour Salt" for k in range(100, 112))
+
+
 def test_empty_table(spark, scratch):
     web_archive.write_archive(pages(spark, []), scratch + "/archive")
     assert web_archive.read_records(spark, scratch + "/archive").count() == 0
