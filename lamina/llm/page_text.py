@@ -1,7 +1,9 @@
 """Extract the main text of web pages, without the templates of their sites.
 
 Each page is parsed once. Blocks of text inside the article are kept, without the
-parts that HTML or their class names mark as navigation, notices and the like.
+parts that HTML or their class names mark as navigation, notices and the like. A
+class name or a form never hides an article, nor an element that holds one, except
+that comments below an article may be articles themselves and are left out.
 What a site does not mark is found by counting: every remaining container inside
 the main part is hashed with its whole subtree, and subtrees that recur in many
 different texts of a host, and in a fair share of them, are deleted. Copies of a
@@ -9,7 +11,8 @@ page count once, so that they do not turn their own text into a template.
 
 Paragraphs and headings are never templates on their own, as articles may share
 them. Defined results: null or empty html gives an empty text. A page without an
-article or main element is treated as a whole. Rows that repeat a ``page_id`` each
+article or main element is treated as a whole; if all its text lies in forms or
+marked parts, the outermost of them are kept. Rows that repeat a ``page_id`` each
 get their text. An empty table gives an empty result; other columns are ignored.
 """
 
@@ -29,12 +32,13 @@ from .shared_tables import written
 #: A subtree in this many different texts of a host, and in this share of them, is part of its template.
 TEMPLATE_TEXTS, TEMPLATE_SHARE = 10, 0.2
 #: Elements that never hold main text.
-SKIPPED = frozenset("head script style noscript template nav footer aside form button select textarea iframe object svg canvas dialog menu".split())
-#: Words in a class, id or role that mark such parts too.
+SKIPPED = frozenset("head script style noscript template nav footer aside button select textarea iframe object svg canvas dialog menu".split())
+#: Words in a class, id or role that mark such parts too, unless they hold an article. Forms count as marked.
 MARKS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies footer masthead menu modal "
     "nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar".split()
 )
+COMMENTS = frozenset(("comment", "comments"))
 MAIN = frozenset(("article", "main"))
 #: Elements whose recurring subtrees count as template.
 CONTAINERS = frozenset("div section ul ol dl table header figure details blockquote".split())
@@ -45,21 +49,29 @@ ENDS_PARAGRAPH = BLOCKS - {"br"}
 
 
 class _Page(HTMLParser):
-    """Collects ``blocks``: text, whether it lies in a main element, and the containers around it."""
+    """Collects ``blocks``: pieces of text with the marked elements around each, whether they lie in a main element, and the containers around them.
+
+    Elements are known by their number in page order.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []
-        self.blocks: list[tuple[str, bool, tuple[int, ...]]] = []
-        self.text: list[str] = []
-        self.skipping = self.main = 0
+        self.open: list[tuple[str, tuple]] = []  # Each with the state to return to at its end.
+        self.blocks: list[tuple[list[tuple[str, tuple[int, ...]]], bool, tuple[int, ...]]] = []
+        self.text: list[tuple[str, tuple[int, ...]]] = []
+        self.skipping = self.main = False
         self.around: tuple[int, ...] = ()
-        self.content: list[list[str]] = []  # What each container seen so far holds, in page order.
+        self.marked: tuple[int, ...] = ()
+        self.number = 0
+        self.content: dict[int, list[str]] = {}  # What each container seen so far holds.
+        self.holders: set[int] = set()  # Marked elements that hold a main element.
+        self.discussions: set[int] = set()  # Elements marked as comments.
+        self.article_seen = False
 
     def end_block(self):
         if self.text:
-            if text := " ".join("".join(self.text).split()):
-                self.blocks.append((text, self.main > 0, self.around))
+            if any(not data.isspace() for data, _ in self.text):
+                self.blocks.append((self.text, self.main, self.around))
             self.text = []
 
     def handle_starttag(self, tag, attrs):
@@ -69,21 +81,27 @@ class _Page(HTMLParser):
             self.content[k].append(f"<{tag}>")
         if tag in VOID:
             return
-        if tag in ENDS_PARAGRAPH and any(name == "p" for name, _, _ in self.open[-8:]):
+        if tag in ENDS_PARAGRAPH and any(name == "p" for name, _ in self.open[-8:]):
             self.end_element("p")
+        self.open.append((tag, (self.skipping, self.main, self.around, self.marked)))
+        self.number += 1
         marks = re.findall(r"[a-z]+", " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()) if attrs else ()
-        # The page and its main part hold the text, whatever they are called, unless they are comments.
-        named = tag not in ("html", "body", "main") and not MARKS.isdisjoint(marks)
-        header = tag == "header" and not self.main
-        skipped = tag in SKIPPED or named or header
-        self.skipping += skipped
-        self.main += tag in MAIN and not self.skipping
-        container = -1
+        self.skipping |= tag in SKIPPED or tag == "header" and not self.main
+        if tag in MAIN:
+            # A comment is marked itself and lies in a part for comments that holds no earlier article.
+            comment = tag == "article" and self.article_seen and not COMMENTS.isdisjoint(marks)
+            self.skipping |= comment and any(k in self.discussions and k not in self.holders for k in self.marked)
+            if not self.skipping:
+                self.main = True
+                self.article_seen |= tag == "article"
+                self.holders.update(self.marked)
+        elif tag == "form" or tag not in ("html", "body") and not MARKS.isdisjoint(marks):
+            self.marked += (self.number,)
+            if not COMMENTS.isdisjoint(marks):
+                self.discussions.add(self.number)
         if tag in CONTAINERS and not self.skipping:
-            container = len(self.content)
-            self.content.append([f"<{tag}>"])
-            self.around += (container,)
-        self.open.append((tag, skipped, container))
+            self.content[self.number] = [f"<{tag}>"]
+            self.around += (self.number,)
 
     def handle_endtag(self, tag):
         if tag in BLOCKS:
@@ -93,23 +111,22 @@ class _Page(HTMLParser):
 
     def end_element(self, tag):
         """Close the innermost ``tag`` and all elements left open inside it."""
-        if all(name != tag for name, _, _ in self.open):
+        if all(name != tag for name, _ in self.open):
             return
         while True:
-            name, skipped, container = self.open.pop()
-            if name in MAIN and not self.skipping:
-                self.main -= 1
-            self.skipping -= skipped
-            if container >= 0:
-                self.around = self.around[:-1]
+            name, state = self.open.pop()
             if name == tag:
+                self.skipping, self.main, self.around, self.marked = state
                 return
 
     def handle_data(self, data):
         if not self.skipping:
-            self.text.append(data)
+            self.text.append((data, self.marked))
+            # Marked parts may change from page to page, so they do not count as content of what is around them.
+            inner = max((k for k in self.marked if k not in self.holders), default=0)
             for k in self.around:
-                self.content[k].append(data)
+                if k >= inner:
+                    self.content[k].append(data)
 
 
 def page_blocks(html: str) -> list[tuple[str, list[int]]]:
@@ -118,9 +135,13 @@ def page_blocks(html: str) -> list[tuple[str, list[int]]]:
     page.feed(html)
     page.close()
     page.end_block()
-    hashes = [xxhash.xxh3_64_intdigest("".join(parts)) - (1 << 63) for parts in page.content]
-    main = any(inside for _, inside, _ in page.blocks)
-    return [(text, [hashes[k] for k in around]) for text, inside, around in page.blocks if inside or not main]
+    hashes = {k: xxhash.xxh3_64_intdigest("".join(parts)) - (1 << 63) for k, parts in page.content.items()}
+    blocks = [b for b in page.blocks if b[1]] or page.blocks
+    depth = {marked: len(set(marked) - page.holders) for pieces, _, _ in blocks for data, marked in pieces if not data.isspace()}
+    least = min(depth.values(), default=0)
+    shown = {marked for marked in depth if depth[marked] == least}
+    texts = ((" ".join("".join(data for data, marked in pieces if marked in shown).split()), around) for pieces, _, around in blocks)
+    return [(text, [hashes[k] for k in around]) for text, around in texts if text]
 
 
 BLOCK_TYPE = pa.list_(pa.struct([("text", pa.string()), ("trees", pa.list_(pa.int64()))]))

@@ -82,6 +82,21 @@ def test_shared_text_is_no_template(spark):
     assert all(got[k] == f"Recipe {k} Flour Salt" for k in range(100, 112))
 
 
+def test_marked_words_and_forms_hide_no_article():
+    text = lambda html: " ".join(t for t, _ in page_text.page_blocks(html))
+    # Pages made up for the test.
+    story = "<article class='post comments-open'><h1>Title</h1><p>Story<span class='ad'>Buy</span> text</p></article>"
+    for page in (
+        story, f"<div class='layout has-sidebar'><div class='menu'>Home</div>{story}</div>", f"<form><input>{story}<p>Send</p></form>",
+        f"<main><div class='has-sidebar'>{story}</div></main>", f"<nav>Home</nav><main class='related'>{story}</main>",
+        f"<main>{story}<div id='comments'><article class='comment'>First!</article><article class='comment'>Second!</article></div></main>",
+    ):
+        assert text(page) == "Title Story text"
+    assert text(f"<main>{story}{story}</main>") == "Title Story text Title Story text"
+    assert text("<main><div class='has-sidebar'><p>Before</p><article>Story</article></div><form>Search</form></main>") == "Before Story"
+    assert text("<body><form><div class='menu'>Home</div><p>Story</p></form></body>") == "Story"
+
+
 def test_empty_table(spark, scratch):
     web_archive.write_archive(pages(spark, []), scratch + "/archive")
     assert web_archive.read_records(spark, scratch + "/archive").count() == 0
