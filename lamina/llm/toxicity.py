@@ -32,8 +32,9 @@ SAMPLE = 4_000
 LEAST_SHARE, LEAST_RATIO = 0.02, 20.0
 #: Its documents would be toxic by chance with at most a probability of exp(-EVIDENCE).
 EVIDENCE = 12.0
-#: Letters in the shortest term, in the shortest one that may be misspelled, and in the longest stem tried.
-SHORTEST, FUZZY_FROM, LONGEST = 4, 5, 12
+#: Letters in the shortest term, in the shortest one that may be misspelled, and in the longest stem tried. No common
+#: word has more, and as stems match with any ending, misspellings further on in a word are found all the same.
+SHORTEST, FUZZY_FROM, LONGEST = 4, 5, 64
 #: Share of a stem's documents that a longer term must cover to replace it.
 COVER = 0.9
 #: Words around a hit that are its context; weight of a quoted hit, and what each other hit nearby adds.
@@ -54,7 +55,7 @@ class Automaton:
 
 
 def compile_terms(terms: list[str], misspelled: set[str]) -> Automaton:
-    """One table for all terms; those in ``misspelled`` also match with one letter added, lost or changed."""
+    """One table for all terms; those in ``misspelled`` also match with one letter added, lost or changed, stems before any ending."""
     plain = [t.removesuffix(END) for t in terms]
     letters = {c: k for k, c in enumerate(sorted(set("".join(plain))), 1)}
     other = len(letters) + 1
@@ -216,16 +217,22 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
     sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return None
-    counts = {r.stem: (r.a, r.b) for r in _stem_counts(rows.dropDuplicates(["text"])).where(F.col("a") >= LEAST_SHARE * sizes[1]).where("a > 2 AND a > b").collect()}
+    texts = written(rows.dropDuplicates(["text"]), "toxicity_texts")
+    counts = {r.stem: (r.a, r.b) for r in _stem_counts(texts).where(F.col("a") >= LEAST_SHARE * sizes[1]).where("a > 2 AND a > b").collect()}
     terms = choose_terms(counts, sizes[1], sizes[0])
-    fuzzy = {t for t in terms if t.endswith(END) and len(t) > FUZZY_FROM}
+    fuzzy = {t for t in terms if len(t.removesuffix(END)) >= FUZZY_FROM}
     schema = "doc_id long, toxic int, term int, weight double"
-    # A term whose misspellings are common in clean documents must match exactly.
-    hits = rows.mapInArrow(_sample_hits(compile_terms(terms, fuzzy)), schema).where("term >= 0").groupBy("term").agg(
-        F.count_distinct(F.when(F.col("toxic") == 1, F.col("doc_id"))).alias("a"), F.count_distinct(F.when(F.col("toxic") == 0, F.col("doc_id"))).alias("b")
-    ).collect()
-    fuzzy -= {terms[r.term] for r in hits if r.a / sizes[1] < LEAST_RATIO * r.b / sizes[0]}
     automaton = compile_terms(terms, fuzzy)
+    # A term whose misspellings are common in clean documents must match exactly. Its hits may then go to another term, so look again.
+    while fuzzy:
+        hits = texts.mapInArrow(_sample_hits(automaton), schema).where("term >= 0").groupBy("term").agg(
+            F.count_distinct(F.when(F.col("toxic") == 1, F.col("doc_id"))).alias("a"), F.count_distinct(F.when(F.col("toxic") == 0, F.col("doc_id"))).alias("b")
+        ).collect()
+        common = fuzzy & {terms[r.term] for r in hits if r.a / sizes[1] < LEAST_RATIO * r.b / sizes[0]}
+        if not common:
+            break
+        fuzzy -= common
+        automaton = compile_terms(terms, fuzzy)
     strengths = rows.mapInArrow(_sample_hits(automaton), schema).groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.sum("weight").alias("x")).collect()
     base, slope = _logistic(np.log1p([r.x for r in strengths]), np.array([r.toxic for r in strengths], float))
     return ToxicityModel(automaton, base, slope)

@@ -34,6 +34,30 @@ def test_automaton_finds_all_words_within_one_edit():
     assert hits.tolist() == expected
 
 
+def labelled(spark, toxic, clean):
+    """Documents and labels made up for a test."""
+    rows = [(k, text, int(k < len(toxic))) for k, text in enumerate(toxic + clean)]
+    both = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    return both.select("doc_id", "text"), both.select("doc_id", "toxic")
+
+
+def predicted(spark, model, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.predicted for r in toxicity.score_toxicity(docs, model).orderBy("doc_id").collect()]
+
+
+def test_misspelled_stems_and_long_words(spark):
+    automaton = toxicity.compile_terms(["abbab"], {"abbab"})
+    words = ["".join(w) for n in range(1, 8) for w in itertools.product("abc", repeat=n)]
+    text = " ".join(words)
+    _, hits, _ = toxicity.find_terms(automaton, codes(text), np.array([0, len(text)]))
+    assert hits.tolist() == [k for k, w in enumerate(words) if min(distance(w[:n], "abbab") for n in range(len(w) + 1)) <= 1]
+    forms = ["grässlicher", "grässliches", "grässlichen", "incomprehensible", "incomprehensible", "incomprehensible"]
+    docs, labels = labelled(spark, [f"number {k} is {forms[k % 6]}" for k in range(180)], [f"number {k} is fine" for k in range(360)])
+    model = toxicity.learn_toxicity(docs, labels)
+    assert predicted(spark, model, ["a gräsliches one", "a grässlichem one", "so incmprehensible", "so incomprehensibl", "so fine"]) == [1, 1, 1, 1, 0]
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     labels = {r.doc_id: r.toxic for r in read_table(spark, base, "labels").where("toxic IS NOT NULL").collect()}
