@@ -28,13 +28,15 @@ from .text_arrays import split_words, text_slices
 
 #: Labelled documents of each kind that terms and weights are learned from.
 SAMPLE = 4_000
-#: A term occurs in at least this share of the toxic documents, and this many times as often in them as in others.
-LEAST_SHARE, LEAST_RATIO = 0.02, 20.0
+#: A term occurs at least this many times as often in toxic documents as in others.
+LEAST_RATIO = 20.0
 #: Its documents would be toxic by chance with at most a probability of exp(-EVIDENCE).
 EVIDENCE = 12.0
 #: Letters in the shortest term, in the shortest one that may be misspelled, and in the longest stem tried. No common
 #: word has more, and as stems match with any ending, misspellings further on in a word are found all the same.
 SHORTEST, FUZZY_FROM, LONGEST = 4, 5, 64
+#: Words of the phrases by which near copies are known.
+PHRASE = 5
 #: Share of a stem's documents that a longer term must cover to replace it.
 COVER = 0.9
 #: Words around a hit that are its context; weight of a quoted hit, and what each other hit nearby adds.
@@ -161,7 +163,7 @@ def choose_terms(counts: dict[str, tuple[int, int]], toxic: int, clean: int) ->
     """Terms from the documents per stem: the shortest telling stems, each made as long as its documents allow."""
     telling = {
         stem for stem, (a, b) in counts.items()
-        if a / toxic >= max(LEAST_SHARE, LEAST_RATIO * b / clean) and _evidence(a, b, toxic / (toxic + clean)) >= EVIDENCE
+        if a and a / toxic >= LEAST_RATIO * b / clean and _evidence(a, b, toxic / (toxic + clean)) >= EVIDENCE
     }
     longer = defaultdict(list)
     for stem in telling:
@@ -186,6 +188,14 @@ def _stem_counts(sample: DataFrame) -> DataFrame:
     return stems.groupBy("stem").agg(of(1).alias("a"), of(0).alias("b"))
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """One of each group of texts whose least hash of ``PHRASE`` words in a row is equal: near copies are no evidence of their own."""
+    words = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - (PHRASE - 1), F.lit(1)))
+    least = F.array_min(F.transform(starts, lambda n: F.xxhash64(F.slice("words", n, PHRASE))))
+    return sample.withColumn("words", words).withColumn("least", least).dropDuplicates(["toxic", "least"]).select(sample.columns)
+
+
 def _sample_hits(automaton: Automaton):
     def run(batches):
         for texts in text_slices(batches):
@@ -217,8 +227,11 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE
     sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return None
-    texts = written(rows.dropDuplicates(["text"]), "toxicity_texts")
-    counts = {r.stem: (r.a, r.b) for r in _stem_counts(texts).where(F.col("a") >= LEAST_SHARE * sizes[1]).where("a > 2 AND a > b").collect()}
+    texts = written(_without_copies(rows), "toxicity_texts")
+    # Fewer toxic documents than this are no evidence, even without clean ones.
+    fewest = EVIDENCE / np.log1p(sizes[0] / sizes[1])
+    frequent = _stem_counts(texts).where((F.col("a") >= float(fewest)) & (F.col("a") / sizes[1] >= LEAST_RATIO * F.col("b") / sizes[0]))
+    counts = {r.stem: (r.a, r.b) for r in frequent.collect()}
     terms = choose_terms(counts, sizes[1], sizes[0])
     fuzzy = {t for t in terms if len(t.removesuffix(END)) >= FUZZY_FROM}
     schema = "doc_id long, toxic int, term int, weight double"

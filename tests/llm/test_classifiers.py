@@ -58,6 +58,18 @@ def test_misspelled_stems_and_long_words(spark):
     assert predicted(spark, model, ["a gräsliches one", "a grässlichem one", "so incmprehensible", "so incomprehensibl", "so fine"]) == [1, 1, 1, 1, 0]
 
 
+def test_rare_terms_with_strong_evidence(spark):
+    toxic = [f"number {k} is {'horrendous' if k % 60 else 'abominable'}" for k in range(1500)]
+    docs, labels = labelled(spark, toxic, [f"number {k} is fine" for k in range(1500)])
+    assert predicted(spark, toxicity.learn_toxicity(docs, labels), ["so abominable", "so horrendous", "so fine"]) == [1, 1, 0]
+
+
+def test_near_copies_are_no_evidence(spark):
+    story = " ".join(f"{k}word" for k in range(200))
+    docs, labels = labelled(spark, [f"{story} {k} horrendous" for k in range(40)] + [f"{k} is horrendous" for k in range(200)], [f"number {k} is fine" for k in range(300)])
+    assert predicted(spark, toxicity.learn_toxicity(docs, labels), ["so horrendous", "7word and 8word"]) == [1, 0]
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     labels = {r.doc_id: r.toxic for r in read_table(spark, base, "labels").where("toxic IS NOT NULL").collect()}
