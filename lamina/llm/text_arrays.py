@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 #: Bytes of text handled at once; a longer text is handled alone.
 SLICE_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
+#: Bytes of a word that one polynomial covers.
+WORD_BLOCK = 64
 U64 = np.uint64
 
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -106,7 +108,16 @@ def split_words(data: np.ndarray, ends: np.ndarray, separators: np.ndarray = SPA
 
 
 def word_hashes(data: np.ndarray, words: Words) -> np.ndarray:
-    return mixed(span_hashes(prefix_hashes(data), words.start, words.end))
+    """Hash of each word. Polynomials modulo 2**64 fail on long periodic strings, so long words are hashed in blocks."""
+    prefix, size = prefix_hashes(data), words.end - words.start
+    if size.max(initial=0) <= WORD_BLOCK:
+        return mixed(span_hashes(prefix, words.start, words.end))
+    blocks = -(-size // WORD_BLOCK)
+    nth, of = ranges(np.zeros_like(blocks), blocks), np.repeat(np.arange(len(size)), blocks)
+    start = words.start[of] + nth * WORD_BLOCK
+    hashes = mixed(span_hashes(prefix, start, np.minimum(start + WORD_BLOCK, words.end[of])) + nth.astype(U64) * U64(BASE))
+    # The first block counts as it is, so that words of one block hash alike in any company.
+    return np.add.reduceat(hashes, np.cumsum(blocks) - blocks)
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
