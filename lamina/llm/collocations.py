@@ -38,7 +38,7 @@ TOP = 2000
 UNKNOWN_LANGUAGE = "und"
 
 #: Bytes of text whose pairs are counted together.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 #: A tile spans 2 to this power ids each way.
 TILE_BITS = 10
 #: Pairs from which a tile is counted in a dense array.
@@ -217,7 +217,8 @@ def collocations(
     last, phrases = known, None
     for size in range(2, most_words + 1):
         counts = texts.mapInArrow(_phrase_counts(size, _filter(last, size - 1), seed), "key binary, n long")
-        counts = written(counts.groupBy("key").agg(F.sum("n").alias("a")).where(F.col("a") >= least_count), "phrase_counts")
+        # Each block has counted its own phrases, so counting again before the shuffle would only take memory.
+        counts = written(counts.repartition("key").groupBy("key").agg(F.sum("n").alias("a")).where(F.col("a") >= least_count), "phrase_counts")
         last = written(_scored(counts, lookup(known), size), "phrases")
         known = known.unionByName(last.select(known.columns))
         phrases = last if phrases is None else phrases.unionByName(last)

@@ -1,6 +1,7 @@
 """Documents as token ids, cut into pieces that fit a training sequence.
 
-Words repeat, so each distinct word of a task is tokenised once. A text may be cut
+Words repeat, so a worker tokenises each distinct word once and remembers it for the tasks
+that follow. A text may be cut
 at white space, and between a plain letter or digit and a following mark: no token
 of a tokenizer that splits there crosses such a place.
 """
@@ -8,9 +9,12 @@ of a tokenizer that splits there crosses such a place.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
@@ -18,7 +22,7 @@ from .text_arrays import SPACE, ranges, split_words, text_slices
 
 #: Bytes of text whose words are looked up together.
 SLICE_BYTES = 4 << 20
-#: Distinct words that a task remembers before it starts afresh.
+#: Distinct words that a worker remembers before it starts afresh.
 KNOWN_WORDS = 1_000_000
 MARKS = np.isin(np.arange(256), list(b".,;:!?"))
 PLAIN = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"))
@@ -33,23 +37,37 @@ class KnownWords:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        normalizer = self.tokenizer.normalizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str("AZ") == "az"
         self.forget()
 
     def forget(self) -> None:
-        self.places: dict[bytes, int] = {}
+        self.places: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def find(self, words: list[bytes]) -> np.ndarray:
-        """Places of the words; ``ends[p]`` to before ``ends[p + 1]`` are the ids of place p."""
+    def find(self, spans: pa.Array) -> np.ndarray:
+        """Places of the spans; ``ends[p]`` to before ``ends[p + 1]`` are the ids of place p."""
+        words = pc.ascii_rtrim_whitespace(spans.cast(pa.large_string()))
+        if self.ignores_case:
+            words = pc.if_else(pc.utf8_is_alpha(words), pc.ascii_lower(words), words)
+        words = words.dictionary_encode()
+        return self._places(words.dictionary.to_pylist())[words.indices.to_numpy()]
+
+    def _places(self, words: list[str]) -> np.ndarray:
         if len(self.places) > KNOWN_WORDS:
             self.forget()
         new = [w for w in words if w not in self.places]
         if new:
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
-            found = [e.ids for e in self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)]
-            self.ids = np.r_[self.ids, np.fromiter((i for ids in found for i in ids), np.uint32)]
-            self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum([len(ids) for ids in found])]
-        return np.fromiter((self.places[w] for w in words), np.int64, len(words))
+            found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+            self.ids = np.r_[self.ids, np.fromiter(chain.from_iterable(found), np.uint32)]
+            self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))]
+        return np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
+
+
+@lru_cache(maxsize=1)
+def known_words(tokenizer: str) -> KnownWords:
+    return KnownWords(tokenizer)
 
 
 def _token_ids(known: KnownWords, data: np.ndarray, ends: np.ndarray, last: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +82,7 @@ def _token_ids(known: KnownWords, data: np.ndarray, ends: np.ndarray, last: int)
     if len(start):
         offsets = np.r_[start, len(data)].astype(np.int64)
         spans = pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
-        place = known.find(spans.dictionary.to_pylist())[spans.indices.to_numpy()]
+        place = known.find(spans.dictionary)[spans.indices.to_numpy()]
         lengths = known.ends[place + 1] - known.ends[place]
         ids = known.ids[ranges(known.ends[place], lengths)]
         of = np.r_[0, np.cumsum(lengths)][of]
@@ -82,7 +100,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, last: int)
     """
 
     def run(batches):
-        known, block, seen = KnownWords(tokenizer), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        known, block, seen = known_words(tokenizer), TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for texts in text_slices(batches, limit=SLICE_BYTES):
             ids, of = _token_ids(known, texts.data, texts.ends, last)
             sizes = np.diff(of)

@@ -66,7 +66,7 @@ def test_plan_fills_sequences():
 
 ODD = [
     None, "", " \t\n", "a", "don't stop'stuff it's.", "x≠y, é.́ ́z", "3.14,15 A.B.C!?", "naïve café x\u0085y", "日本語。テスト 한국어",
-    "<|endoftext|> a <|startoftext|>.", "word " * 9000, "ﬁ ǅ İstanbul Σίσυφος ΟΔΟΣ.", "a\x00b\x1cc\x1fd", "😀😀 :) ...!!!x",
+    "<|endoftext|> a <|startoftext|>. <|ENDOFTEXT|> ÉTÉ Été ǅ", "word " * 9000, "ﬁ ǅ İstanbul Σίσυφος ΟΔΟΣ.", "a\x00b\x1cc\x1fd", "😀😀 :) ...!!!x",
 ]
 
 
