@@ -50,6 +50,8 @@ class FitSettings:
 
 #: For models of few parameters: about a dozen passes over the data instead of a hundred.
 NEWTON = FitSettings(solver="newton")
+#: For wide models: some tens of passes, none of which adds up a whole Hessian.
+NEWTON_CG = FitSettings(solver="newton_cg")
 
 
 def class_labels(df: DataFrame, label: str) -> list[int]:
@@ -73,8 +75,8 @@ def fit(
 ) -> tuple[LinearClassifier, object]:
     """Fit on z-scored ``features`` of ``train``; returns the classifier and the fitted solver model.
 
-    ``settings.solver`` is 'lbfgs' (MLlib, for models of any width) or 'newton'
-    (one distributed sum per step, for models of few parameters).
+    ``settings.solver`` is 'lbfgs' (MLlib), 'newton' (one distributed sum per step, for
+    models of few parameters) or 'newton_cg' (for wide models).
     """
     classes = class_labels(train, label)
     if len(classes) < 2:
@@ -88,14 +90,15 @@ def fit(
         class_index(col(label), classes).cast("double").alias(_IDX),
     )
     solver = settings.solver
-    if solver not in ("lbfgs", "newton"):
+    if solver not in ("lbfgs", "newton", "newton_cg"):
         raise ValueError(f"unknown solver {solver!r}")
     model = None
-    if solver == "newton":
-        w, b = newton.fit_newton(prepared, inputs, _IDX, len(classes), settings.C, settings.newton_tol)
+    if solver != "lbfgs":
+        solve = newton.fit_newton if solver == "newton" else newton.fit_newton_cg
+        w, b, *passes = solve(prepared, inputs, _IDX, len(classes), settings.C, settings.newton_tol)
         coef = tuple(tuple(float(v) for v in row) for row in w)
         intercept = tuple(float(v) for v in b)
-        iterations = None
+        iterations = passes[0] if passes else None
     else:
         assembled = assemble_features(prepared, inputs, _IDX, output=_VEC)
         lr = LogisticRegression(

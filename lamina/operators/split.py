@@ -23,6 +23,7 @@ Labelling is then a narrow comparison against the cut-off key.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -60,35 +61,67 @@ def test_count(n: int, test_size: float) -> int:
     return int(math.ceil(test_size * n))
 
 
-def _bucket_counts(keyed: DataFrame, prefix_len: int, within: str) -> list[tuple[str, int]]:
-    rows = keyed
-    if within:
-        rows = rows.where(F.substring("_h", 1, len(within)) == F.lit(within))
-    hist = rows.groupBy(F.substring("_h", 1, prefix_len).alias("p")).count().collect()
-    if any(r["p"] is None for r in hist):
+def _rows_at(keyed: DataFrame, ranks: Callable[[int], list[int]]) -> tuple[int, list[tuple[str, object]]]:
+    """The number of rows n, and the (hash, id) of the rows at the 1-based ``ranks(n)`` in order.
+
+    One histogram serves all ranks, and a second one all buckets that hold one.
+    """
+    counts = sorted_counts(keyed.groupBy(F.substring("_h", 1, PREFIX_DIGITS[0]).alias("p")).count())
+    n = sum(c for _, c in counts)
+    wanted = [_bucket_of(counts, k) for k in ranks(n)]
+    within = keyed.where(F.substring("_h", 1, PREFIX_DIGITS[0]).isin([p for p, _ in wanted]))
+    finer = sorted_counts(within.groupBy(F.substring("_h", 1, PREFIX_DIGITS[1]).alias("p")).count())
+    wanted = [_bucket_of([c for c in finer if c[0].startswith(p)], k) for p, k in wanted]
+    found = [keyed.where(F.col("_h").startswith(p)).orderBy("_h", "_id").offset(k - 1).first() for p, k in wanted]
+    return n, [(r["_h"], r["_id"]) for r in found]
+
+
+def sorted_counts(histogram: DataFrame) -> list[tuple[str, int]]:
+    rows = histogram.collect()
+    if any(r["p"] is None for r in rows):
         raise SplitError("row ids must not be NULL")
-    return sorted((r["p"], int(r["count"])) for r in hist)
+    return sorted((r["p"], int(r["count"])) for r in rows)
+
+
+def _bucket_of(counts: list[tuple[str, int]], rank: int) -> tuple[str, int]:
+    """The prefix of the row at a 1-based rank, and the row's rank among those with that prefix."""
+    for prefix, count in counts:
+        if rank <= count:
+            return prefix, rank
+        rank -= count
+    raise SplitError("no row has that rank")
+
+
+def _keyed(df: DataFrame, id_col: str, seed: int) -> DataFrame:
+    return df.select(split_hash(id_col, seed).alias("_h"), col(id_col).alias("_id"))
 
 
 def find_cutoff(df: DataFrame, id_col: str, seed: int = 42, test_size: float = 0.2) -> SplitInfo:
     """Size of the split and the (hash, id) of its last test row."""
-    keyed = df.select(split_hash(id_col, seed).alias("_h"), col(id_col).alias("_id"))
-    within, n, k = "", 0, 0
-    for digits in PREFIX_DIGITS:
-        counts = _bucket_counts(keyed, digits, within)
-        if not within:
-            n = sum(c for _, c in counts)
-            if n < 2:
-                raise SplitError(f"a split needs at least two rows, got {n}")
-            n_test = k = test_count(n, test_size)
-            if n_test <= 0 or n_test >= n:
-                raise SplitError(f"test size {test_size} leaves an empty side for {n} rows")
-        for within, count in counts:
-            if k <= count:
-                break
-            k -= count
-    cut = keyed.where(F.col("_h").startswith(within)).orderBy("_h", "_id").offset(k - 1).first()
-    return SplitInfo(n=n, n_test=n_test, cut_hash=cut["_h"], cut_id=cut["_id"])
+
+    def last_test_row(n: int) -> list[int]:
+        if n < 2:
+            raise SplitError(f"a split needs at least two rows, got {n}")
+        if not 0 < test_count(n, test_size) < n:
+            raise SplitError(f"test size {test_size} leaves an empty side for {n} rows")
+        return [test_count(n, test_size)]
+
+    n, [(cut_hash, cut_id)] = _rows_at(_keyed(df, id_col, seed), last_test_row)
+    return SplitInfo(n=n, n_test=test_count(n, test_size), cut_hash=cut_hash, cut_id=cut_id)
+
+
+def with_folds(df: DataFrame, id_col: str, folds: int = 5, seed: int = 42, name: str = "fold") -> DataFrame:
+    """Add the fold of every row: equal parts, from 0, of the order by which :func:`find_cutoff` splits."""
+
+    def last_rows(n: int) -> list[int]:
+        if n < folds:
+            raise SplitError(f"{n} rows leave one of {folds} folds empty")
+        return [-(-n * fold // folds) for fold in range(1, folds)]
+
+    _, cuts = _rows_at(_keyed(df, id_col, seed), last_rows)
+    h = split_hash(id_col, seed)
+    after = [(h > F.lit(cut)) | ((h == F.lit(cut)) & (col(id_col) > F.lit(cut_id))) for cut, cut_id in cuts]
+    return df.withColumn(name, sum((passed.cast("int") for passed in after), F.lit(0)))
 
 
 def is_test(info: SplitInfo, id_col: str, seed: int = 42) -> Column:

@@ -39,9 +39,12 @@ def prepared_measurements(spark: SparkSession, base_dir: str, fit_on: str = "all
 
 
 def scaler_fit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fitted scaler: mean, population standard deviation (1 when zero) and rows used, per feature."""
+    """Fitted scaler: mean, population standard deviation (1 when zero) and rows used, per feature.
+
+    The state is kept as a table in the run folder.
+    """
     kept, _ = quality.split_clean(measurements_labelled(spark, base_dir), FEATURES, LABEL)
-    return fit_scaler(kept, FEATURES).to_frame(spark)
+    return saved(fit_scaler(kept, FEATURES).to_frame(spark).coalesce(1), f"{run_folder(spark, 'scaler_fit')}/scaler")
 
 
 def scaler_transform(spark: SparkSession, base_dir: str) -> DataFrame:

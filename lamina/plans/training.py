@@ -18,7 +18,7 @@ from ..functions.columns import col
 from ..operators import split
 from ..operators.features import name_columns
 from ..operators.linear import LinearClassifier
-from ..operators.logreg import NEWTON, fit, score_with_pipeline
+from ..operators.logreg import NEWTON, NEWTON_CG, fit, score_with_pipeline
 from ..sources.requests import one_per_request
 from ..sources.tables import (
     MEASUREMENT_FEATURES as FEATURES,
@@ -57,8 +57,12 @@ def models_folder(spark: SparkSession) -> str:
 
 
 def register_trained_model(spark: SparkSession, base_dir: str) -> tuple[LinearClassifier, StoredModel]:
-    """Fit on measurements, store the model in the workspace and append its manifest row."""
+    """Fit on measurements, store the model in the workspace and append its manifest row.
+
+    Rows with an infinite feature go to a quarantine in the run folder.
+    """
     prepared, clf, solver_model = _fit_measurements(spark, base_dir)
+    prepared.quarantined.write.parquet(f"{run_folder(spark, 'register_trained_model')}/quarantine")
     prepared.release()
     return clf, store_model(spark, clf, solver_model, models_folder(spark), MODEL_NAME)
 
@@ -74,8 +78,8 @@ def serve_trained_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train and register a model, then answer the requests sent to its name with the version in the manifest."""
     register_trained_model(spark, base_dir)
     model = served_model(spark, models_folder(spark), MODEL_NAME)
-    requests = read_table(spark, base_dir, "predict_requests").where(F.col("model_name") == MODEL_NAME)
-    return saved(score_request_table(one_per_request(requests), model), run_folder(spark, "serve_trained_model"))
+    requests = one_per_request(read_table(spark, base_dir, "predict_requests")).where(F.col("model_name") == MODEL_NAME)
+    return saved(score_request_table(requests, model), run_folder(spark, "serve_trained_model"))
 
 
 def _train_evaluate(spark: SparkSession, base_dir: str, job: str, fit_on: str) -> DataFrame:
@@ -99,6 +103,7 @@ def store_and_reload_model(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_folder(spark, "store_and_reload_model")
     prepared, clf, solver_model = _fit_measurements(spark, base_dir)
     try:
+        prepared.quarantined.write.parquet(f"{out}/quarantine")
         stored = store_model(spark, clf, solver_model, f"{out}/models", MODEL_NAME)
         test_raw = prepared.kept.where(split.is_test(prepared.info, KEY)).select(KEY, *FEATURES)
         before = test_raw.withColumn("predicted_before", clf.predict_columns(FEATURES))
@@ -146,7 +151,7 @@ def train_evaluate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     df = embeddings_labelled(spark, base_dir)
     features: Sequence[str] = [c for c in df.columns if c not in ("row_id", "target")]
     out = run_folder(spark, "train_evaluate_embeddings")
-    workflow.run(spark, df, "row_id", features, "target", out, "embeddings-clf")
+    workflow.run(spark, df, "row_id", features, "target", out, "embeddings-clf", settings=NEWTON_CG)
     return spark.read.parquet(f"{out}/confusion")
 
 

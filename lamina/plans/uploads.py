@@ -24,8 +24,8 @@ def ingest_csv_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Outcome of each upload; new accepted rows join the table of all uploads.
 
     ``upload_rows`` in the workspace is that table: typed rows (upload_id,
-    line_no, row_id, four features, target) of every upload accepted so far. Uploads
-    that it holds already are not added again. The run folder gets the rejected
+    line_no, row_id, four features, target) of every upload accepted so far. Rows
+    that it holds already are not added again, so a repeated run completes one that was cut off. The run folder gets the rejected
     files with a reason.
     """
     out = run_folder(spark, "ingest_csv_uploads")
@@ -34,8 +34,8 @@ def ingest_csv_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = saved(up.accepted_rows(parsed, names=ROW_COLUMNS), f"{out}/rows")
     table = f"{workspace(spark)}/upload_rows"
     rows.limit(0).write.mode("append").parquet(table)
-    held = saved(spark.read.schema(rows.schema).parquet(table).select("upload_id").distinct(), f"{out}/held")
-    rows.join(held, "upload_id", "left_anti").write.mode("append").parquet(table)
+    held = saved(spark.read.schema(rows.schema).parquet(table).select("row_id"), f"{out}/held")
+    rows.join(held, "row_id", "left_anti").select(rows.columns).write.mode("append").parquet(table)
     return up.upload_outcomes(parsed)
 
 

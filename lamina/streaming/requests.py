@@ -1,28 +1,32 @@
 """Score predict requests as they arrive, with Structured Streaming.
 
 Source: a table of requests (one file or a folder of part files) read with a
-declared schema. A retried or redelivered request shares its request_id and is
-answered once, however late the retry: each micro-batch takes the earliest
-delivery of every request_id it holds and skips the ids answered by earlier
-batches. If a retry overtakes the original into an earlier batch, the answer to
-the retry stands; both carry the same body. Scoring is the same as in the batch
+declared schema. Deliveries that share a request_id are one request, answered from
+the one with the earliest received_at, in whatever order they arrive. The stream's
+state keeps that time for each request_id, in a keyed store on disk, so a batch costs
+the same however many requests were answered before. A later delivery is skipped; an
+earlier one that arrives late replaces the answer. Scoring is the same as in the batch
 job (:func:`lamina.plans.serving.score_request_table`).
 
 Sink: answers are written per micro-batch to ``<sink>/batch_id=<n>`` with
 overwrite, and progress is checkpointed, so a batch retried after a failure
 replaces its own output and a stopped query restarts without losing or
-repeating answers.
+repeating answers. The few requests whose answer replaces an earlier one are listed
+beside the sink, where :func:`read_answers` finds them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..plans.serving import score_request_table, serving_models
 from ..session import run_folder, table_path
-from ..sources.requests import one_per_request
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -35,7 +39,9 @@ REQUEST_SCHEMA = T.StructType(
     ]
 )
 
-LEDGER_SCHEMA = "request_id bigint, batch_id long"
+#: Keeps the state of a stream in files of the executors, backed up in the checkpoint folder.
+STATE_STORE = ("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+REPLACED_SCHEMA = "request_id bigint, batch_id long"
 
 
 def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, fmt: str = "parquet") -> DataFrame:
@@ -46,21 +52,33 @@ def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.load(path)
 
 
-def answer_batch(batch: DataFrame, batch_id: int, models: DataFrame, sink: str, ledger: str) -> None:
-    """Answer the requests of one micro-batch that no earlier batch has answered.
+def earliest_deliveries(key: tuple, deliveries: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest delivery of a request in a batch, if no earlier batch had an earlier one."""
+    first = None
+    for rows in deliveries:
+        at = rows["received"].to_numpy().argmin()
+        if first is None or rows["received"].iat[at] < first["received"].iat[0]:
+            first = rows.iloc[at : at + 1]
+    received = int(first["received"].iat[0])
+    if not state.exists or received < state.get[0]:
+        yield first.assign(again=state.exists)[["request_id", "model_name", "body", "again"]]
+        state.update((received,))
+
+
+def answer_batch(batch: DataFrame, batch_id: int, models: DataFrame, sink: str) -> None:
+    """Answer the requests of one micro-batch.
 
-    The answers and the ledger of answered ids go to folders named by the batch
-    id, so a batch that is retried after a failure replaces its own output.
+    Answers, and the ids whose answer replaces an earlier one, go to folders named by
+    the batch id, so a batch that is retried after a failure replaces its own output.
     """
-    spark = batch.sparkSession
-    own = f"{ledger}/batch_id={batch_id}"
-    # An empty part first: the ledger then exists, and any fault in reading it stops the batch.
-    spark.createDataFrame([], "request_id bigint").write.mode("overwrite").parquet(own)
-    done = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("batch_id") < batch_id).select("request_id")
-    fresh = one_per_request(batch).join(done, "request_id", "left_anti").persist()
-    score_request_table(fresh, models).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-    fresh.select("request_id").write.mode("overwrite").parquet(own)
-    fresh.unpersist()
+    batch.persist()
+    score_request_table(batch, models).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+    batch.where("again").select("request_id").write.mode("overwrite").parquet(f"{replaced_path(sink)}/batch_id={batch_id}")
+    batch.unpersist()
+
+
+def replaced_path(sink: str) -> str:
+    return f"{sink.rstrip('/')}_replaced"
 
 
 def run_stream(
@@ -74,25 +92,39 @@ def run_stream(
 ):
     """Start the scoring stream; with ``available_now`` it processes what has arrived and stops.
 
-    Answers go to ``<sink>/batch_id=<n>`` (read the sink folder as one table);
-    the ledger of answered ids lies beside the checkpoint.
+    Answers go to ``<sink>/batch_id=<n>``.
     """
-    ledger = f"{checkpoint.rstrip('/')}_answered"
+    received = F.unix_micros("received_at").alias("received")
+    earliest = (
+        requests.select("request_id", "model_name", "body", received)
+        .groupBy("request_id")
+        .applyInPandasWithState(
+            earliest_deliveries, "request_id bigint, model_name string, body string, again boolean", "received bigint", "update", GroupStateTimeout.NoTimeout
+        )
+    )
     writer = (
-        requests.select("request_id", "model_name", "received_at", "body")
-        .writeStream.foreachBatch(lambda batch, batch_id: answer_batch(batch, batch_id, models, sink, ledger))
+        earliest.writeStream.foreachBatch(lambda batch, batch_id: answer_batch(batch, batch_id, models, sink))
+        .outputMode("update")
         .option("checkpointLocation", checkpoint)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    before = spark.conf.get(STATE_STORE[0], None)
+    spark.conf.set(*STATE_STORE)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE[0], before) if before else spark.conf.unset(STATE_STORE[0])
 
 
 def read_answers(spark: SparkSession, sink: str) -> DataFrame:
-    """Everything the stream has answered, as (request_id, pos, predicted, error)."""
-    return spark.read.parquet(sink).select("request_id", "pos", "predicted", "error")
+    """The standing answer to every request so far, as (request_id, pos, predicted, error)."""
+    answers = spark.read.parquet(sink)
+    replaced = spark.read.schema(REPLACED_SCHEMA).parquet(replaced_path(sink)).groupBy("request_id").agg(F.max("batch_id").alias("standing"))
+    standing = answers.join(replaced, "request_id", "left").where(F.col("standing").isNull() | (F.col("batch_id") >= F.col("standing")))
+    return standing.select("request_id", "pos", "predicted", "error")
 
 
 def score_request_stream(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -238,3 +238,24 @@ def test_stream_answers_the_earliest_delivery_in_a_batch(spark, scratch):
     stream.run_stream(spark, stream.request_stream(spark, incoming), _model(spark), sink, ckpt).awaitTermination()
     got = [tuple(r) for r in stream.read_answers(spark, sink).collect()]
     assert got == [(5, None, None, "malformed")]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_stream_answers_do_not_depend_on_the_order_of_arrival(spark, scratch, order):
+    """Deliveries of one request made up for the test: the earliest has no instance, the others have one or two."""
+    t0 = dt.datetime(2026, 3, 1)
+    bodies = ['{"instances": []}', '{"instances": [[3, 0]]}', '{"instances": [[3, 0], [0, 3]]}']
+    incoming, sink, ckpt = (os.path.join(scratch, name) for name in ("incoming", "sink", "ckpt"))
+    for k in order:
+        rows = [(5, "m", t0 + dt.timedelta(seconds=k), bodies[k]), (6 + k, "m", t0, bodies[1])]
+        df = spark.createDataFrame(rows, "request_id bigint, model_name string, received_at timestamp, body string")
+        df.withColumn("sent_at", F.col("received_at")).withColumn("content_type", F.lit("x")).write.mode("append").parquet(incoming)
+        stream.run_stream(spark, stream.request_stream(spark, incoming), _model(spark), sink, ckpt).awaitTermination()
+    assert sorted((r.request_id, r.pos) for r in stream.read_answers(spark, sink).collect()) == [(6, 0), (7, 0), (8, 0)]
+
+
+@pytest.mark.parametrize("extra", [', "z": {}', ', "request": {"instances": [[9, 9]]}', ', "complete": true} {', ', true] [', " 1", "]"])
+def test_text_after_the_body_makes_it_malformed(spark, extra):
+    """Bodies with further text, made up for the test."""
+    bodies = spark.createDataFrame([('{"instances": [[1, 2]]}' + extra,), (' {"instances": [[1, 2]], "complete": "x"}\n',)], "body string")
+    assert [r.structure_ok for r in req.with_parsed_body(bodies).collect()] == [False, True]
