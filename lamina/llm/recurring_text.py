@@ -9,12 +9,19 @@ The windows of one anchor form a stretch. Stretches that are equal as a whole
 are settled by counting. Where one anchor has different stretches, as at the edges
 of a copied passage, one sample of each is cut out with its surroundings and
 examined closely by the caller.
+
+An anchor may have more samples than one task should examine. Then the windows are
+divided by how far they begin before the anchor. All windows of a half share a longer
+core, so samples meet only if they agree on that, and those that agree on all of the half
+are settled by counting. Halves that are still crowded are divided again, at the latest
+until all their windows are equal.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +34,13 @@ from .text_arrays import (
 )
 
 #: Samples of one anchor up to which they are examined together in one task.
-CROWD = 50_000
+CROWD = 2_000
 #: Bytes of samples that a task examines at once.
 BLOCK_BYTES = 8 << 20
 SPANS = "doc_id long, first int, windows int"
 ANCHORS = "gram long, stretch long, doc_id long, first int, windows int, anchor int"
 SAMPLES = "gram long, doc_id long, anchor int, before int, text binary"
+HALVES = SAMPLES + ", span long, windows int, low int, high int"
 
 
 @dataclass(frozen=True)
@@ -107,12 +115,9 @@ def sample_rows(unit: Unit) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
             at = anchors.flatten().to_numpy(zero_copy_only=False) + of[doc]
             first, last = np.maximum(at - unit.reach, of[doc]), np.minimum(at + unit.window, of[doc + 1])
             start, end = (first, last) if words is None else (words.start[first], words.end[last - 1])
-            sizes = end - start
-            data = texts.data[ranges(start, sizes)]
-            text = pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.py_buffer(data)])
             yield pa.record_batch([
                 texts.rows.column("grams").flatten(), texts.rows.column("doc_id").take(pa.array(doc)), anchors.flatten(),
-                pa.array((at - first).astype(np.int32)), text,
+                pa.array((at - first).astype(np.int32)), byte_spans(texts.data, start, end),
             ], names=["gram", "doc_id", "anchor", "before", "text"])
 
     return run
@@ -154,27 +159,66 @@ def in_blocks(examine: Callable[[pa.Table], Iterator[pa.RecordBatch]], size: int
     return run
 
 
-def window_rows(unit: Unit) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Arrow function from samples to one row per window: two independent hashes and its place."""
+def half_rows(unit: Unit) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Arrow function from samples to their halves.
+
+    A row stands for the windows that begin ``low`` to ``high`` symbols before its anchor.
+    In the result, ``gram`` is a hash of what all windows of the half share, and ``span``
+    one of all that they cover.
+    """
 
     def run(batches):
         for texts in text_slices(batches):
-            symbols, of, _ = unit.symbols(texts)
-            windows = np.maximum(np.diff(of) - unit.window + 1, 0)
-            start, doc = ranges(of[:-1], windows), np.repeat(np.arange(len(windows)), windows)
-            if not len(start):
-                continue
-            one = mixed(span_hashes(prefix_hashes(symbols), start, start + unit.window))
-            two = mixed(span_hashes(prefix_hashes(mixed(symbols.astype(U64) + U64(77))), start, start + unit.window))
-            offset = (texts.rows.column("anchor").to_numpy() - texts.rows.column("before").to_numpy())[doc]
-            yield pa.record_batch([
-                pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), texts.rows.column("doc_id").take(pa.array(doc)),
-                pa.array((start - of[doc] + offset).astype(np.int32)),
-            ], names=["one", "two", "doc_id", "first"])
+            symbols, of, words = unit.symbols(texts)
+            prefix = prefix_hashes(symbols)
+            before, low, high = (texts.rows.column(name).to_numpy().astype(np.int64) for name in ("before", "low", "high"))
+            at, middle = of[:-1] + before, (low + high) >> 1
+            for near, far in ((low, middle), (middle + 1, high)):
+                last, first = np.minimum(far, before), np.maximum(near, unit.window - (of[1:] - at))
+                rows = np.flatnonzero(first <= last)
+                if not len(rows):
+                    continue
+                a, near, far, first, last = at[rows], near[rows], far[rows], first[rows], last[rows]
+                core = mixed(span_hashes(prefix, a - near, a - far + unit.window) + near.astype(U64))
+                begin, end = a - last, a - first + unit.window
+                span = mixed(span_hashes(prefix, begin, end) + last.astype(U64) * U64(77))
+                start, stop = (begin, end) if words is None else (words.start[begin], words.end[end - 1])
+                yield pa.record_batch([
+                    pa.array(core.view(np.int64)), texts.rows.column("doc_id").take(pa.array(rows)), texts.rows.column("anchor").take(pa.array(rows)),
+                    pa.array(last.astype(np.int32)), byte_spans(texts.data, start, stop), pa.array(span.view(np.int64)),
+                    *[pa.array(x.astype(np.int32)) for x in (last - first + 1, near, far)],
+                ], names=["gram", "doc_id", "anchor", "before", "text", "span", "windows", "low", "high"])
 
     return run
 
 
+def byte_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    sizes = end - start
+    offsets = np.r_[0, np.cumsum(sizes)].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(data[ranges(start, sizes)])])
+
+
+def divided(samples: DataFrame, unit: Unit, keep_first: bool, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """Samples of crowded anchors, divided until each group has at most ``crowd``; and the windows settled on the way."""
+    left = samples.withColumns({"low": F.lit(0), "high": F.lit(unit.reach)})
+    groups, settled = [], []
+    while True:
+        halves = written(left.mapInArrow(half_rows(unit), HALVES), "sample_halves")
+        kinds = halves.groupBy("gram", "span").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "anchor")).alias("sample"))
+        joined = halves.join(kinds, ["gram", "span"]).withColumn("is_sample", F.struct("doc_id", "anchor").eqNullSafe(F.col("sample")))
+        joined = written(joined, "sample_copies")
+        repeated = joined.where(F.col("copies") > 1)
+        repeated = repeated.where(~F.col("is_sample")) if keep_first else repeated
+        settled.append(repeated.select("doc_id", (F.col("anchor") - F.col("before")).alias("first"), "windows"))
+        samples = joined.where("is_sample").dropDuplicates(["gram", "span"])
+        sizes = samples.groupBy("gram").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+        samples = written(samples.join(sizes, "gram").select(*halves.columns, "size"), "divided_samples")
+        groups.append(samples.where(F.col("size") <= crowd).select("gram", "doc_id", "anchor", "before", "text"))
+        left = samples.where(F.col("size") > crowd).drop("size")
+        if left.isEmpty():
+            return reduce(DataFrame.union, groups), reduce(DataFrame.union, settled)
+
+
 def repeated_windows(documents: DataFrame, unit: Unit, examine: Callable, keep_first: bool, crowd: int = CROWD, block: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id, first, windows``: runs of windows that also occur elsewhere.
 
@@ -206,15 +250,13 @@ def repeated_windows(documents: DataFrame, unit: Unit, examine: Callable, keep_f
     )
     samples = written(found.mapInArrow(sample_rows(unit), SAMPLES), "samples")
     crowded = written(kinds.where(F.col("kinds") > crowd).select("gram"), "crowded_anchors")
-    near = samples.join(crowded, "gram", "left_anti").repartition("gram").sortWithinPartitions("gram", "doc_id", "anchor")
+    near = samples.join(crowded, "gram", "left_anti")
+    if not crowded.isEmpty():
+        groups, equal = divided(samples.join(crowded, "gram", "left_semi"), unit, keep_first, crowd)
+        near, settled = near.union(groups), settled.union(equal)
+    near = near.repartition("gram").sortWithinPartitions("gram", "doc_id", "anchor")
     examined = near.mapInArrow(in_blocks(examine, block), SPANS)
-    # Anchors with very many different surroundings: every window becomes a row of its own, grouped by its hashes.
-    rows = written(samples.join(crowded, "gram").mapInArrow(window_rows(unit), "one long, two long, doc_id long, first int").distinct(), "crowded_windows")
-    earliest = rows.groupBy("one", "two").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "first")).alias("sample")).where("n > 1")
-    single = rows.join(earliest, ["one", "two"])
-    if keep_first:
-        single = single.where(~(F.col("doc_id").eqNullSafe(F.col("sample.doc_id")) & (F.col("first") == F.col("sample.first"))))
-    return settled.union(examined).union(single.select("doc_id", "first", F.lit(1).alias("windows")))
+    return settled.union(examined)
 
 
 def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:

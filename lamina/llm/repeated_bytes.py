@@ -30,6 +30,10 @@ WINDOW = 400
 GRAM = 100
 #: Bytes of samples that are sorted at once; the sort needs about fifty times as much memory.
 BLOCK_BYTES = 2 << 20
+#: Bytes that are compared directly at once.
+COMPARED_BYTES = 1 << 20
+#: Suffixes that are sorted at once, unless a single group has more.
+SORTED_SUFFIXES = 100_000
 
 
 class SuffixText:
@@ -57,7 +61,12 @@ class SuffixText:
         return np.sign(left - right)
 
     def verified(self, a: np.ndarray, b: np.ndarray, length: np.ndarray) -> np.ndarray:
-        """The common lengths after a direct comparison of the bytes."""
+        """The common lengths after a direct comparison of the bytes, some at a time."""
+        part = np.cumsum(length) // COMPARED_BYTES
+        cuts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(length)]
+        return np.concatenate([self._verified(a[i:j], b[i:j], length[i:j]) for i, j in zip(cuts[:-1], cuts[1:], strict=True)])
+
+    def _verified(self, a: np.ndarray, b: np.ndarray, length: np.ndarray) -> np.ndarray:
         wrong = self.data[ranges(a, length)] != self.data[ranges(b, length)]
         if not wrong.any():
             return length
@@ -131,6 +140,12 @@ def examine(samples: pa.Table, window: int, reach: int):
     reached = np.full((len(grams), reach + 1), -1, np.int16)
 
     def sort_at(groups: np.ndarray, offsets: np.ndarray) -> None:
+        part = np.cumsum(size[groups]) // SORTED_SUFFIXES
+        cuts = np.r_[0, np.flatnonzero(np.diff(part)) + 1, len(groups)]
+        for i, j in zip(cuts[:-1], cuts[1:], strict=True):
+            sort_some(groups[i:j], offsets[i:j])
+
+    def sort_some(groups: np.ndarray, offsets: np.ndarray) -> None:
         rows, offset = ranges(head[groups], size[groups]), np.repeat(offsets, size[groups])
         task = np.repeat(np.arange(len(groups)), size[groups])
         real = before[rows] >= offset

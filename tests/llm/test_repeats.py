@@ -5,9 +5,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from lamina.llm.repeated_bytes import remove_repeated_bytes
+from lamina.llm.repeated_bytes import examine, remove_repeated_bytes
 from lamina.llm.repeated_phrases import remove_repeated_phrases
 
 SCHEMA = "doc_id long, text string, gone string"
@@ -33,7 +34,7 @@ def runs(flags):
     return sum(f and not p for f, p in zip(flags, [False, *flags], strict=False))
 
 
-@pytest.mark.parametrize("seed,crowd", [(1, 50_000), (2, 50_000), (3, 2)])
+@pytest.mark.parametrize("seed,crowd", [(1, 2_000), (2, 2_000), (3, 2), (4, 1)])
 def test_repeated_bytes(spark, seed, crowd):
     docs = texts(seed)
     window = 24
@@ -51,7 +52,7 @@ def test_repeated_bytes(spark, seed, crowd):
         assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == (len(d), sum(gone), runs(gone), hashlib.sha256(kept).hexdigest())
 
 
-@pytest.mark.parametrize("seed,crowd", [(1, 50_000), (2, 50_000), (3, 2)])
+@pytest.mark.parametrize("seed,crowd", [(1, 2_000), (2, 2_000), (3, 2), (4, 1)])
 def test_repeated_phrases(spark, seed, crowd):
     docs = texts(seed)
     window = 6
@@ -77,3 +78,29 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert remove_repeated_bytes(empty).count() == 0
     assert remove_repeated_phrases(empty).count() == 0
+
+
+def test_edited_copies_of_one_passage_need_bounded_memory():
+    """The suffix sort of many edited copies, which share one anchor."""
+    import tracemalloc
+
+    rng = random.Random(9)
+    passage = bytes(rng.choice(b"abcdefghij ") for _ in range(700))
+    copies = []
+    for _ in range(800):
+        text = bytearray(passage)
+        for _ in range(rng.randint(0, 4)):
+            at = rng.choice([rng.randrange(300), rng.randrange(400, 700)])
+            text[at] = rng.randrange(97, 123)
+        copies.append(bytes(text))
+    samples = pa.table({
+        "gram": pa.array([1] * 800), "doc_id": pa.array(range(800)), "anchor": pa.array([300] * 800, pa.int32()),
+        "before": pa.array([300] * 800, pa.int32()), "text": pa.array(copies, pa.binary()),
+    })
+    tracemalloc.start()
+    found = [r for batch in examine(samples, 400, 300) for r in batch.to_pylist()]
+    assert tracemalloc.get_traced_memory()[1] < 100e6
+    tracemalloc.stop()
+    seen = Counter(t[i : i + 400] + b"%d" % i for t in copies for i in range(301))
+    expected = {(d, i) for d, t in enumerate(copies) for i in range(301) if seen[t[i : i + 400] + b"%d" % i] > 1}
+    assert {(r["doc_id"], r["first"] + k) for r in found for k in range(r["windows"])} == expected
