@@ -4,7 +4,8 @@ Each document gets a fixed pseudo-random position from a hash of its id. Per
 source, a budget of words becomes a threshold on that position: a histogram of
 words by leading hash bits finds the bucket in which the budget runs out, and
 only that bucket is refined by the next bits. A source whose target exceeds its
-size is taken whole as often as it fits, and the threshold picks the rest.
+size is taken whole as often as it fits, and the threshold picks the rest. What a long
+document at the threshold leaves open goes to the documents behind it that fit best.
 
 Defined results: a null text has no words and a null source is a source of its
 own. Documents without words are never taken. Rows that repeat a ``doc_id``
@@ -28,8 +29,8 @@ SHARE = 1.5
 REPEATS = 2
 #: Bits of the hash position, and bits that one histogram resolves.
 POSITION_BITS, LEVEL_BITS = 60, 15
-#: Times that the room left below a budget is offered to documents that still fit.
-FILL_ROUNDS = 3
+#: Documents of a source that may be added behind its threshold, each the one that comes nearest to the target.
+LAST_PICKS = 4
 
 
 def word_count(text: Column) -> Column:
@@ -96,6 +97,22 @@ def below_budget(items: DataFrame, budgets: DataFrame) -> DataFrame:
     return found
 
 
+def _with_best_pick(items: DataFrame, cuts: DataFrame) -> DataFrame:
+    """``cuts`` with one more pick for each source: the document whose size comes nearest to the room left, if it comes nearer at all."""
+    free = items.join(cuts, "number").where(
+        (F.col("position") >= F.col("threshold")) & (F.col("size") < 2 * F.col("room")) & ~F.array_contains("picks", F.struct("position", "size"))
+    )
+    # One number orders by distance, then position, so that each task keeps only the best of a source.
+    distance = F.abs(F.col("size") - F.floor("room")).cast("decimal(18,0)")
+    rank = distance * F.lit(1 << POSITION_BITS).cast("decimal(19,0)") + F.col("position")
+    best = free.groupBy("number").agg(F.min(rank).alias("best"))
+    nearest = free.join(best, "number").where(rank == F.col("best")).groupBy("number").agg(F.min("position").alias("position"), F.min("size").alias("size"))
+    pick = F.when(F.col("size").isNotNull(), F.array(F.struct("position", "size"))).otherwise(F.array())
+    return cuts.join(nearest, "number", "left").select(
+        "number", "threshold", (F.col("room") - F.coalesce("size", F.lit(0))).alias("room"), F.concat("picks", pick).alias("picks")
+    )
+
+
 def mix(documents: DataFrame, **shares) -> DataFrame:
     """How often the mix takes each document.
 
@@ -115,23 +132,15 @@ def mix(documents: DataFrame, **shares) -> DataFrame:
         F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long").alias("whole"),
     )
     budgets = targets.select("number", F.when(F.col("source_size") > 0, F.col("target") % F.col("source_size")).otherwise(0.0).alias("budget"))
-    # The document at the threshold may be long: offer the room it leaves to those behind it that fit.
-    rounds, rest = [], items.where("size > 0")
-    for k in range(FILL_ROUNDS):
-        cut = below_budget(rest.select("number", "size", "position"), budgets)
-        room = (F.col("budget") - F.col("used")).alias(f"room{k}")
-        rounds.append(cut.select("number", F.col("threshold").alias(f"threshold{k}"), room))
-        rest = rest.join(rounds[-1], "number").where(
-            (F.col("position") >= F.col(f"threshold{k}")) & (F.col("size") <= F.col(f"room{k}"))
-        ).select(items.columns)
-        budgets = cut.select("number", (F.col("budget") - F.col("used")).alias("budget"))
-    extra, offered, with_cuts = F.lit(False), F.col("size") > 0, items
-    for k, cut in enumerate(rounds):
-        with_cuts = with_cuts.join(cut, "number", "left")
-        below = F.col("position") < F.col(f"threshold{k}")
-        extra = extra | (offered & below)
-        offered = offered & ~below & (F.col("size") <= F.col(f"room{k}"))
-    copies = F.when(F.col("size") > 0, F.col("whole") + extra.cast("long")).otherwise(0)
+    cut = below_budget(items.where("size > 0").select("number", "size", "position"), budgets)
+    picked = F.lit(None).cast("array<struct<position: bigint, size: bigint>>")
+    cut = written(cut.select("number", "threshold", (F.col("budget") - F.col("used")).alias("room"), F.coalesce(picked, F.array()).alias("picks")), "mix_cuts")
+    behind = items.where("size > 0").select("number", "size", "position")
+    for _ in range(LAST_PICKS):
+        cut = written(_with_best_pick(behind, cut), "mix_cuts")
+    with_cuts = items.join(cut, "number", "left")
+    extra = (F.col("position") < F.col("threshold")) | F.array_contains("picks", F.struct("position", "size"))
+    copies = F.when(F.col("size") > 0, F.col("whole") + F.coalesce(extra, F.lit(False)).cast("long")).otherwise(0)
     return with_cuts.select("doc_id", "size", "source_size", "target", (copies * F.col("size")).alias("taken"), copies.alias("copies"))
 
 

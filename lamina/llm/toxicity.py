@@ -13,6 +13,7 @@ ignored.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 
@@ -43,7 +44,7 @@ COVER = 0.9
 CONTEXT, QUOTED, NEARBY = 8, 0.25, 0.5
 #: Marks the end of a whole word; a term without it is a stem and matches every word that begins so.
 END = "$"
-QUOTES = frozenset('"“”„«»‹›')
+QUOTES = re.compile("[\"'“”„‘’‚«»‹›]")
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,7 @@ def compile_terms(terms: list[str], misspelled: set[str]) -> Automaton:
         # A place with an edit left is an exact match, which goes before others.
         hits = sorted((-left, ends[node]) for node, left in places if node in ends)
         term[state] = hits[0][1] if hits else 0
-    classes = np.zeros(1 << 16, np.uint8)
+    classes = np.zeros(1 << 16, np.uint16 if other < 1 << 16 else np.int32)
     for code in range(1 << 16):
         c = chr(code)
         classes[code] = letters.get(c.lower(), other) if c.isalnum() else 0
@@ -112,7 +113,7 @@ def compile_terms(terms: list[str], misspelled: set[str]) -> Automaton:
 def find_terms(automaton: Automaton, codes: np.ndarray, ends: np.ndarray):
     """Words of the texts (code points), and for each hit the word's number and the term."""
     classes = automaton.classes[np.minimum(codes, 0xFFFF)]
-    words = split_words(classes, ends, np.arange(256) == 0)
+    words = split_words(classes, ends, np.arange(int(automaton.classes.max()) + 1) == 0)
     state, alive, at = np.ones(len(words.start), np.int32), np.arange(len(words.start)), words.start.copy()
     while len(alive):
         state[alive] = automaton.step[state[alive], classes[at]]
@@ -124,6 +125,27 @@ def find_terms(automaton: Automaton, codes: np.ndarray, ends: np.ndarray):
     return words, hits, term[hits] - 1
 
 
+def _opens(text: str, at: int) -> bool | None:
+    """Whether the mark at ``at`` opens a quotation (true) or closes one; None for an apostrophe.
+
+    Languages use the same marks either way, so what stands beside a mark decides.
+    """
+    before, after = text[at - 1 : at].isalnum(), text[at + 1 : at + 2].isalnum()
+    if before and after:
+        return None
+    if before or after:
+        return after
+    spaced = not text[at - 1 : at].strip()
+    return text[at] in "«‹" if spaced and not text[at + 1 : at + 2].strip() else spaced
+
+
+def inside_quotation(text: str, start: int, end: int) -> bool:
+    """Whether the nearest mark before the span opens a quotation and the nearest one after it closes one."""
+    marks = [(m.start(), opens) for m in QUOTES.finditer(text) if (opens := _opens(text, m.start())) is not None]
+    left, right = [opens for at, opens in marks if at < start], [opens for at, opens in marks if at >= end]
+    return bool(left and right and left[-1] and not right[0])
+
+
 def _hits(automaton: Automaton, rows: pa.RecordBatch, data: np.ndarray, ends: np.ndarray):
     """For each hit of the texts: its text, term and weight in context."""
     raw = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
@@ -134,8 +156,8 @@ def _hits(automaton: Automaton, rows: pa.RecordBatch, data: np.ndarray, ends: np
     near = np.searchsorted(hits, last) - np.searchsorted(hits, first) - 1
     quoted = np.zeros(len(hits), bool)
     for k, (a, b, c, d) in enumerate(zip(words.start[first], words.start[hits], words.end[hits], words.end[last - 1], strict=True)):
-        left, right = (raw[x:y].tobytes().decode("utf-32-le") for x, y in ((max(a - 1, 0), b), (c, d + 1)))
-        quoted[k] = not QUOTES.isdisjoint(left) and not QUOTES.isdisjoint(right)
+        begin = max(a - 2, 0)
+        quoted[k] = inside_quotation(raw[begin : d + 2].tobytes().decode("utf-32-le"), b - begin, c - begin)
     return doc, terms, np.where(quoted, QUOTED, 1.0) * (1 + NEARBY * near)
 
 

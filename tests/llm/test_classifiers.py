@@ -5,6 +5,7 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lamina.llm import languages, toxicity
@@ -114,3 +115,21 @@ def test_odd_rows_and_missing_labels(spark):
 def test_held_out_rule(spark):
     rows = spark.range(50).select("id", held_out(F.col("id")).alias("held_out")).collect()
     assert all(r.held_out == (zlib.crc32(str(r.id).encode()) % 5 == 0) for r in rows)
+
+
+@pytest.mark.parametrize("text,quoted", [
+    ('"hello" you are worthless "bye"', False), ("he said 'you are worthless' to me", True), ("don't be worthless, it's bad", False),
+    ("« worthless »", True), ("„worthless“, she said", True), ('"worthless."', True), ("worthless", False), ('so "worthless', False),
+])
+def test_only_open_quotations_count(text, quoted):
+    start = text.index("worthless")
+    assert toxicity.inside_quotation(text, start, start + len("worthless")) == quoted
+
+
+def test_terms_of_many_different_letters():
+    """Terms made up of more letters than one byte can number."""
+    terms = ["".join(chr(0x4E00 + 8 * k + i) for i in range(8)) + "$" for k in range(60)]
+    automaton = toxicity.compile_terms(terms, set(terms[:3]))
+    text = " ".join(t[:-1] for t in terms)
+    _, hits, found = toxicity.find_terms(automaton, np.frombuffer(text.encode("utf-32-le"), np.uint32), np.array([0, len(text)]))
+    assert found.tolist() == list(range(60))

@@ -101,3 +101,11 @@ def test_empty_table(spark, scratch):
     web_archive.write_archive(pages(spark, []), scratch + "/archive")
     assert web_archive.read_records(spark, scratch + "/archive").count() == 0
     assert page_text.extract_text(pages(spark, [])).count() == 0
+
+
+def test_a_url_cannot_add_fields_to_its_record(spark, scratch):
+    """Urls with line breaks and field names, made up for the test."""
+    rows = [(k, f"http://a/{mark}WARC-Refers-To: <urn:page:9>", "x" * 200 + mark) for k, mark in enumerate("\n\r\x85  \x0b")]
+    web_archive.write_archive(pages(spark, rows), scratch + "/archive")
+    got = web_archive.read_records(spark, scratch + "/archive").collect()
+    assert len(got) == len(rows) and {(r.record_type, r.refers_to) for r in got} == {("response", None)}
