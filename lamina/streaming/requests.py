@@ -41,6 +41,7 @@ REQUEST_SCHEMA = T.StructType(
 
 #: Keeps the state of a stream in files of the executors, backed up in the checkpoint folder.
 STATE_STORE = ("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+DELIVERY_SCHEMA = "request_id bigint, model_name string, body string, received bigint, again boolean"
 REPLACED_SCHEMA = "request_id bigint, batch_id long"
 
 
@@ -56,13 +57,18 @@ def earliest_deliveries(key: tuple, deliveries: Iterator[pd.DataFrame], state: G
     """The earliest delivery of a request in a batch, if no earlier batch had an earlier one."""
     first = None
     for rows in deliveries:
-        at = rows["received"].to_numpy().argmin()
-        if first is None or rows["received"].iat[at] < first["received"].iat[0]:
-            first = rows.iloc[at : at + 1]
+        if len(rows) > 1:
+            at = rows["received"].to_numpy().argmin()
+            rows = rows.iloc[at : at + 1]
+        if first is None or rows["received"].iat[0] < first["received"].iat[0]:
+            first = rows
     received = int(first["received"].iat[0])
-    if not state.exists or received < state.get[0]:
-        yield first.assign(again=state.exists)[["request_id", "model_name", "body", "again"]]
-        state.update((received,))
+    if state.exists:
+        if received >= state.get[0]:
+            return
+        first = first.assign(again=True)
+    state.update((received,))
+    yield first
 
 
 def answer_batch(batch: DataFrame, batch_id: int, models: DataFrame, sink: str) -> None:
@@ -96,10 +102,10 @@ def run_stream(
     """
     received = F.unix_micros("received_at").alias("received")
     earliest = (
-        requests.select("request_id", "model_name", "body", received)
+        requests.select("request_id", "model_name", "body", received, F.lit(False).alias("again"))
         .groupBy("request_id")
         .applyInPandasWithState(
-            earliest_deliveries, "request_id bigint, model_name string, body string, again boolean", "received bigint", "update", GroupStateTimeout.NoTimeout
+            earliest_deliveries, DELIVERY_SCHEMA, "received bigint", "update", GroupStateTimeout.NoTimeout
         )
     )
     writer = (
