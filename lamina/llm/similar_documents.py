@@ -1,15 +1,17 @@
 """Link documents with similar sets of word shingles, by filters under several token orders.
 
 If two sets are similar enough, then under any order of all shingles the first
-few of one set share a member with the first few of the other. The first order,
-rare shingles first, runs across the cluster: documents that share an early
-shingle meet in the block of that shingle's smallest document. There a bitmap of
-each set, about one bit per shingle, bounds how much two sets differ, and only
-documents that it leaves in doubt are compared closer: two more orders must agree
-before a pair is verified on the whole sets.
-
-Equal sets are one class with one representative throughout, and pairs that
-are already connected through others are not verified again, so large groups of
+few of one set share a member with the first few of the other, and somewhat longer
+beginnings share several. Two orders run across the cluster. Under the first, a
+document that shares too few of its early shingles with any other is similar to
+none and leaves. Under the second, rare shingles first, the documents left that
+share an early shingle meet in the block of that shingle's smallest document. There
+a bitmap of each set, about one bit per shingle, bounds how much two sets differ,
+and only documents that it leaves in doubt are compared closer: two more orders
+must agree before a pair is verified on the whole sets.
+
+Equal sets are one class, and only its representative is compared with others. Pairs
+that are already connected through others are not verified again, so large groups of
 copies never turn into all their pairs.
 
 Defined results: a null or empty text has an empty set and links with nothing.
@@ -35,6 +37,9 @@ from .text_arrays import LOWER, U64, Texts, gram_hashes, list_array, mixed, rang
 
 #: Words in a shingle, and the least similarity of linked sets in percent.
 SHINGLE, PERCENT = 4, 85
+#: Under the first order, similar sets must share this percentage of the shingles that they have in common at least.
+#: More shingles are counted for a higher one, and fewer documents stay.
+AGREEMENT = 8
 #: The frequency sketch has two to this power counters of fixed size, however large the corpus.
 SKETCH_BITS = 20
 SKETCH_PARTS = 64
@@ -61,6 +66,18 @@ def early(size: int, percent: int) -> int:
     return size - -(-size * percent // 100) + 1 if size else 0
 
 
+def agreement(size: int, percent: int) -> tuple[int, int]:
+    """How many of the first shingles to count, and how many of these a set with a similar one can have alone.
+
+    Two sets with c common shingles share at least k of them in their first ``size - c + k``.
+    The similar set may be the smaller one, which counts fewer.
+    """
+    least = lambda n: -(-n * percent // 100)
+    extra = lambda n: 1 + (least(n) - 1) * AGREEMENT // 100
+    count = size - least(size) + extra(size)
+    return (count, count - extra(max(least(size), 1))) if size else (0, 0)
+
+
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
     """Bitmap of one to two bits per shingle; a bit tells whether an odd number of shingles fall on it."""
     bits = max(64, 1 << int(len(shingles)).bit_length())
@@ -68,11 +85,54 @@ def parity_bits(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8), bitorder="little")
 
 
-PROFILE = "doc_id long, size long, one long, two long, bits binary, part int, counts binary"
+def _identities(shingle: int, percent: int):
+    """Size and two hashes of each set, and how many of its first shingles it may have alone."""
+
+    def run(batches):
+        for texts in text_slices(batches):
+            sets = list(shingle_sets(texts, shingle))
+            one = np.array([s.sum(dtype=U64) for s in sets], U64).view(np.int64)
+            two = np.array([mixed(s).sum(dtype=U64) for s in sets], U64).view(np.int64)
+            alone = pa.array([agreement(len(s), percent)[1] for s in sets], pa.int64())
+            yield pa.record_batch(
+                [texts.rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(one), pa.array(two), alone],
+                names=["doc_id", "size", "one", "two", "may_be_alone"],
+            )
+
+    return run
+
+
+def _first_shingles(shingle: int, percent: int):
+    """The first shingles of each set in the order of their hashes."""
+
+    def run(batches):
+        for texts in text_slices(batches):
+            sets = [s[: agreement(len(s), percent)[0]] for s in shingle_sets(texts, shingle)]
+            doc = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            yield pa.record_batch([pa.array(np.concatenate(sets).view(np.int64)), texts.rows.column("doc_id").take(pa.array(doc))], names=["shingle", "doc_id"])
+
+    return run
+
+
+def _with_relatives(texts: DataFrame, members: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The texts of representatives that share enough of their first shingles with other documents.
+
+    Copies share all of theirs, so the representative of several documents always stays.
+    """
+    first = texts.mapInArrow(_first_shingles(shingle, percent), "shingle long, doc_id long")
+    alone = first.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
+    alone = alone.groupBy("doc_id").agg(F.count(F.lit(1)).alias("alone"))
+    # Rows that repeat an id with other texts are counted together, so they stay too.
+    documents = members.where("size > 0 AND doc_id = class_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.max("may_be_alone").alias("may_be_alone"))
+    kept = documents.join(alone, "doc_id", "left").where("rows > 1 OR alone IS NULL OR alone <= may_be_alone")
+    return texts.join(written(kept.select("doc_id"), "related_ids"), "doc_id", "left_semi")
+
+
+PROFILE = "doc_id long, size long, bits binary, part int, counts binary"
 
 
 def _profiles(shingle: int):
-    """Size, two hashes and bitmap of each set; at the end of a task, its part of the frequency sketch."""
+    """Size and bitmap of each set; at the end of a task, its part of the frequency sketch."""
 
     def run(batches):
         counts = np.zeros(1 << SKETCH_BITS, np.int64)
@@ -80,19 +140,17 @@ def _profiles(shingle: int):
             sets = list(shingle_sets(texts, shingle))
             counts += np.bincount(np.concatenate(sets) >> U64(64 - SKETCH_BITS), minlength=len(counts))
             n, bits = len(sets), [parity_bits(s).tobytes() for s in sets]
-            one = np.array([s.sum(dtype=U64) for s in sets], U64).view(np.int64)
-            two = np.array([mixed(s).sum(dtype=U64) for s in sets], U64).view(np.int64)
             yield pa.record_batch(
-                [texts.rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(one), pa.array(two),
-                 pa.array(bits, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
-                names=["doc_id", "size", "one", "two", "bits", "part", "counts"],
+                [texts.rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(bits, pa.binary()),
+                 pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())],
+                names=["doc_id", "size", "bits", "part", "counts"],
             )
         if counts.any():
             parts = [x.tobytes() for x in np.split(counts, SKETCH_PARTS)]
             none = pa.nulls(SKETCH_PARTS, pa.int64())
             yield pa.record_batch(
-                [none, none, none, none, pa.nulls(SKETCH_PARTS, pa.binary()), pa.array(range(SKETCH_PARTS), pa.int32()), pa.array(parts, pa.binary())],
-                names=["doc_id", "size", "one", "two", "bits", "part", "counts"],
+                [none, none, pa.nulls(SKETCH_PARTS, pa.binary()), pa.array(range(SKETCH_PARTS), pa.int32()), pa.array(parts, pa.binary())],
+                names=["doc_id", "size", "bits", "part", "counts"],
             )
 
     return run
@@ -327,12 +385,15 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     all their distinct runs of ``shingle`` words.
     """
     spark, texts = documents.sparkSession, documents.select("doc_id", "text")
+    sets = written(texts.mapInArrow(_identities(shingle, percent), "doc_id long, size long, one long, two long, may_be_alone long"), "shingle_sets")
+    classes = sets.groupBy("size", "one", "two").agg(F.min("doc_id").alias("class_id"))
+    class_id = F.when(F.col("size") > 0, F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id")
+    members = written(sets.join(classes, ["size", "one", "two"]).select("doc_id", "size", "may_be_alone", class_id), "shingle_classes")
+
+    texts = written(_with_relatives(texts, members, shingle, percent), "related_texts")
     profiles = written(texts.mapInArrow(_profiles(shingle), PROFILE), "shingle_profiles")
     levels = spark.sparkContext.broadcast(frequency_levels(profiles))
-    profiles = profiles.where("part IS NULL").drop("part", "counts")
-    classes = profiles.groupBy("size", "one", "two").agg(F.min("doc_id").alias("class_id"))
-    members = written(profiles.join(classes, ["size", "one", "two"]).select("doc_id", "size", F.when(F.col("size") > 0, F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id")), "shingle_classes")
-
+    profiles = written(profiles.where("part IS NULL").groupBy("doc_id").agg(F.first("size").alias("size"), F.first("bits").alias("bits")), "shingle_bitmaps")
     shingles = texts.mapInArrow(_early_shingles(shingle, percent, levels), "shingle long, doc_id long, band int")
     leaders = shingles.groupBy("shingle").agg(
         F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"), F.expr("bit_or(shiftleft(1L, band)) AS bands"), F.count(F.lit(1)).alias("n")
@@ -340,9 +401,8 @@ def similar_groups(documents: DataFrame, shingle: int = SHINGLE, percent: int =
     # A document whose size is unlike that of all others with the shingle need not meet them.
     fits = F.expr("shared_band OR bands & (shiftleft(1L, (band + 1) % 64) | shiftleft(1L, (band + 63) % 64)) != 0")
     meetings = shingles.join(leaders, "shingle").where(fits).select("leader", "doc_id").repartition("doc_id").distinct()
-    blocks = written(meetings.join(members, "doc_id").select("leader", F.col("class_id").alias("doc_id"), "size").distinct(), "shingle_blocks")
-    bitmaps = profiles.groupBy("doc_id").agg(F.first("bits").alias("bits"))
-    roots = components(_connect_blocks(blocks, bitmaps, texts, shingle, percent, tile_shingles))
+    blocks = written(meetings.join(profiles.select("doc_id", "size"), "doc_id").select("leader", "doc_id", "size"), "shingle_blocks")
+    roots = components(_connect_blocks(blocks, profiles.select("doc_id", "bits"), texts, shingle, percent, tile_shingles))
     return members.join(roots, F.col("class_id") == F.col("id"), "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "class_id").alias("component_id")
     )

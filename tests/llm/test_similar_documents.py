@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from lamina.llm.similar_documents import one_of_each_group, similar_groups
+from lamina.llm.similar_documents import agreement, one_of_each_group, similar_groups
 
 SCHEMA = "doc_id long, text string, size string"
 
@@ -57,3 +57,25 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert similar_groups(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+@pytest.mark.parametrize("percent", [50, 85, 100])
+def test_similar_sets_agree_in_their_first_members(percent):
+    rng = random.Random(percent)
+    found = 0
+    for _ in range(4000):
+        a = set(rng.sample(range(400), rng.randint(1, 60)))
+        b = (a - set(rng.sample(sorted(a), rng.randint(0, len(a) // 6)))) | set(rng.sample(range(400), rng.randint(0, len(a) // 8)))
+        if b and 100 * len(a & b) >= percent * len(a | b):
+            found += 1
+            first = [set(sorted(s)[: agreement(len(s), percent)[0]]) for s in (a, b)]
+            assert len(first[0] - first[1]) <= agreement(len(a), percent)[1]
+            assert len(first[1] - first[0]) <= agreement(len(b), percent)[1]
+    assert found > 100
+
+
+def test_repeated_ids_keep_their_links(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(7, text + " end", "x"), (7, " ".join(f"v{i}" for i in range(80)), "x"), (9, text, "x"), (9, text, "x"), (5, None, "x")]
+    got = {(r.doc_id, r.component_id) for r in similar_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {(7, 7), (9, 7), (5, 5)}
