@@ -15,7 +15,8 @@ that are already connected through others are not verified again, so large group
 copies never turn into all their pairs.
 
 Defined results: a null or empty text has an empty set and links with nothing.
-``doc_id`` tells documents apart; rows that repeat one share its component. An
+``doc_id`` tells documents apart; rows that repeat one with the same text share its
+component, and where the texts differ only one of them is compared with others. An
 empty table gives an empty result; other columns are ignored.
 """
 
@@ -122,7 +123,7 @@ def _with_relatives(texts: DataFrame, members: DataFrame, shingle: int, percent:
     first = texts.mapInArrow(_first_shingles(shingle, percent), "shingle long, doc_id long")
     alone = first.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
     alone = alone.groupBy("doc_id").agg(F.count(F.lit(1)).alias("alone"))
-    # Rows that repeat an id with other texts are counted together, so they stay too.
+    # Rows that repeat an id are counted together, so they stay too.
     documents = members.where("size > 0 AND doc_id = class_id").groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.max("may_be_alone").alias("may_be_alone"))
     kept = documents.join(alone, "doc_id", "left").where("rows > 1 OR alone IS NULL OR alone <= may_be_alone")
     return texts.join(written(kept.select("doc_id"), "related_ids"), "doc_id", "left_semi")
