@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import os
+import time
 
 from lamina.llm import page_text, web_archive
 
@@ -83,7 +84,7 @@ def test_shared_text_is_no_template(spark):
 
 
 def test_marked_words_and_forms_hide_no_article():
-    text = lambda html: " ".join(t for t, _ in page_text.page_blocks(html))
+    text = lambda html: " ".join(page_text.page_blocks(html)[0])
     # Pages made up for the test.
     story = "<article class='post comments-open'><h1>Title</h1><p>Story<span class='ad'>Buy</span> text</p></article>"
     for page in (
@@ -109,3 +110,20 @@ def test_a_url_cannot_add_fields_to_its_record(spark, scratch):
     web_archive.write_archive(pages(spark, rows), scratch + "/archive")
     got = web_archive.read_records(spark, scratch + "/archive").collect()
     assert len(got) == len(rows) and {(r.record_type, r.refers_to) for r in got} == {("response", None)}
+
+
+def test_counting_alone_finds_menus_and_footers(spark):
+    """Pages made up for the test."""
+    page = "<body><nav><a>Home</a></nav><div class='menu'><ul><li>News</li></ul></div><div><p>Story {k}</p></div><footer><p>Imprint</p></footer></body>"
+    rows = [(k, "http://a.example/", page.format(k=k)) for k in range(12)]
+    got = page_text.extract_text(pages(spark, rows), skipped=frozenset(["script"]), marks=frozenset()).collect()
+    assert {r.page_id: r.text for r in got} == {k: f"Story {k}" for k in range(12)}
+
+
+def test_deeply_nested_pages_take_linear_time():
+    """Pages of 100,000 unclosed elements, made up for the test."""
+    for tag in ("<div>", "<div class='ad'>", "<form>", "<b>"):
+        start = time.process_time()
+        blocks, trees = page_text.page_blocks(f"{tag}x</i>" * 100_000)
+        assert "".join(blocks).replace(" ", "").startswith("x") and len(trees) <= 100_000
+        assert time.process_time() - start < 20
