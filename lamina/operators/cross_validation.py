@@ -1,8 +1,7 @@
 """Cross-validation: each row is judged by a model that never saw it.
 
-All folds are fitted side by side. Each model has its own scaler, label codes and
-Newton iterations, but one pass over the rows adds up the gradients and Hessians of
-all of them, so five folds cost about as many passes as one fit.
+The models of all folds are fitted side by side (:mod:`lamina.operators.part_models`),
+so five folds cost about as many passes over the rows as one fit.
 """
 
 from __future__ import annotations
@@ -10,96 +9,51 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..functions.columns import col
-from .logreg import TrainingError
-from .newton import as_sums, added_up, class_probabilities, newton_steps, row_sums, size_of_sums, with_ones
-from .scaler import effective_scale
-
-KEPT = "n"
-
-
-class FoldModel:
-    """Scaler, label codes and weights of the model that leaves out one fold."""
-
-    def __init__(self, fold: int, moments: pd.DataFrame, features: Sequence[str], C: float):
-        """``moments`` has a row for each other fold and label: rows, means and population variances."""
-        self.fold, self.classes = fold, sorted(moments["label"].unique().tolist())
-        if len(self.classes) < 2:
-            raise TrainingError(f"without fold {fold}, the training rows hold {len(self.classes)} class(es); at least two are needed")
-        n = moments[KEPT].to_numpy(float)[:, None]
-        means, variances = (moments[[f"{kind}{k}" for k in range(len(features))]].to_numpy(float) for kind in ("mean", "var"))
-        self.mean = (n * means).sum(axis=0) / n.sum()
-        spread = (n * (variances + (means - self.mean) ** 2)).sum(axis=0) / n.sum()
-        self.scale = np.array([effective_scale(float(s), float(m)) for s, m in zip(np.sqrt(spread), self.mean, strict=True)])
-        self.steps = newton_steps(len(self.classes), len(features), C)
-        self.w, self.done = next(self.steps), False
-
-    def inputs(self, x: np.ndarray) -> np.ndarray:
-        return np.hstack([(x[:, :-1] - self.mean) / self.scale, x[:, -1:]])
-
-    def sums(self, x: np.ndarray, labels: np.ndarray) -> np.ndarray:
-        return row_sums(self.inputs(x), np.searchsorted(self.classes, labels), self.w)
-
-    def advance(self, values: np.ndarray) -> None:
-        try:
-            self.w = self.steps.send(as_sums(values, self.w))
-        except StopIteration as ended:
-            coef, intercept = ended.value
-            self.w, self.done = np.hstack([coef, intercept[:, None]]), True
-
-    def without_steps(self) -> "FoldModel":
-        """A copy that can be sent to tasks."""
-        copy = object.__new__(FoldModel)
-        copy.__dict__ = {k: v for k, v in self.__dict__.items() if k != "steps"}
-        return copy
-
-    def judge(self, x: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Predicted labels, and the probability that the model gives to the true ones."""
-        scores = self.inputs(x) @ self.w.T
-        if len(self.classes) == 2:
-            scores = np.hstack([np.zeros_like(scores), scores])
-        probabilities, _ = class_probabilities(scores)
-        code = np.minimum(np.searchsorted(self.classes, labels), len(self.classes) - 1)
-        known = np.asarray(self.classes)[code] == labels
-        return np.asarray(self.classes)[scores.argmax(axis=1)], np.where(known, probabilities[np.arange(len(code)), code], 0.0)
-
-
-def fit_folds(rows: DataFrame, features: Sequence[str], label: str, fold: str = "fold", C: float = 1.0) -> list[FoldModel]:
+from .newton import added_up, with_ones
+from .part_models import PartModel, columns_of, fit_side_by_side, part_moments
+
+
+def fit_folds(rows: DataFrame, features: Sequence[str], label: str, fold: str = "fold", C: float = 1.0) -> list[PartModel]:
     """One model per fold, trained on all other folds. ``rows`` should be persisted or stored."""
-    moments = rows.groupBy(col(fold).alias("fold"), col(label).alias("label")).agg(
-        F.count(F.lit(1)).alias(KEPT),
-        *[F.avg(col(f)).alias(f"mean{k}") for k, f in enumerate(features)], *[F.var_pop(col(f)).alias(f"var{k}") for k, f in enumerate(features)],
-    ).toPandas()
-    models = [FoldModel(k, moments[moments["fold"] != k], features, C) for k in sorted(moments["fold"].unique().tolist())]
-    while active := [m for m in models if not m.done]:
-        ends = np.cumsum([0, *[size_of_sums(m.w) for m in active]])
-        sent = [m.without_steps() for m in active]
-
-        def sums_of(pdf: pd.DataFrame) -> np.ndarray:
-            x, labels, folds = with_ones(pdf, features), pdf[label].to_numpy(), pdf[fold].to_numpy()
-            return np.concatenate([m.sums(x[folds != m.fold], labels[folds != m.fold]) for m in sent])
+    return fit_penalties(rows, features, label, [C], fold)[C]
+
 
-        values = added_up(rows.select(*[col(f) for f in features], col(label), col(fold)), sums_of, int(ends[-1]))
-        for model, start, end in zip(active, ends[:-1], ends[1:], strict=True):
-            model.advance(values[start:end])
+def fit_penalties(rows: DataFrame, features: Sequence[str], label: str, penalties: Sequence[float], fold: str = "fold") -> dict[float, list[PartModel]]:
+    """For each value of C, one model per fold, trained on all other folds; all are fitted in the same passes."""
+    moments = part_moments(rows, features, label, fold)
+    folds = sorted(moments["part"].unique().tolist())
+    models = {c: [PartModel(k, [other for other in folds if other != k], moments, features, c) for k in folds] for c in penalties}
+    fit_side_by_side(rows, [m for of in models.values() for m in of], features, label, fold)
     return models
 
 
-def judged(rows: DataFrame, models: Sequence[FoldModel], id_col: str, features: Sequence[str], label: str, fold: str = "fold") -> DataFrame:
+def mean_log_loss(rows: DataFrame, models: dict[float, list[PartModel]], features: Sequence[str], label: str, fold: str = "fold") -> dict[float, float]:
+    """For each value of C, the mean log loss of all rows under the models that left out their fold."""
+    sent = [[m.without_steps() for m in of] for of in models.values()]
+
+    def sums_of(pdf):
+        x, labels, folds = with_ones(pdf, features), pdf[label].to_numpy(), pdf[fold].to_numpy()
+        losses = [-sum(m.log_probabilities(x[folds == m.name], labels[folds == m.name]).sum() for m in of) for of in sent]
+        return np.array([len(pdf), *losses])
+
+    n, *losses = added_up(columns_of(rows, features, label, fold), sums_of, 1 + len(sent))
+    return {c: float(loss / n) for c, loss in zip(models, losses, strict=True)}
+
+
+def judged(rows: DataFrame, models: Sequence[PartModel], id_col: str, features: Sequence[str], label: str, fold: str = "fold") -> DataFrame:
     """``id, fold, label, predicted, p_<label>`` of every row, from the model that left out its fold."""
-    sent = {m.fold: m.without_steps() for m in models}
+    sent = {m.name: m.without_steps() for m in models}
 
     def run(batches):
         for pdf in batches:
             x, labels, folds = with_ones(pdf, features), pdf[label].to_numpy(), pdf[fold].to_numpy()
             predicted, share = np.zeros(len(pdf), np.int64), np.zeros(len(pdf))
             for k in np.unique(folds):
-                here = folds == k
-                predicted[here], share[here] = sent[int(k)].judge(x[here], labels[here])
+                here, model = folds == k, sent[int(k)]
+                predicted[here], share[here] = model.predict(x[here]), np.exp(model.log_probabilities(x[here], labels[here]))
             yield pdf[[id_col, fold, label]].assign(predicted=predicted, share=share)
 
     kinds = dict(rows.dtypes)

@@ -116,15 +116,24 @@ def usable(values: Column) -> Column:
     return F.col("vectors").isNotNull() & F.forall(values, lambda x: F.coalesce(finite(x), F.lit(False)))
 
 
-def predicted(values: Column) -> Column:
-    """Label that the model in the row's ``vectors`` and ``classes`` gives to raw feature values."""
+def class_scores(values: Column) -> Column:
+    """``score, minus_label`` of each stored vector in the row's ``vectors``, for raw feature values."""
 
     def score(vector: Column) -> Column:
         parts = F.zip_with(vector["terms"], values, lambda t, x: t["weight"] * ((x - t["mean"]) / t["scale"]))
         return F.aggregate(parts, vector["intercept"], lambda total, part: total + part)
 
-    scores = F.transform("vectors", lambda v: F.struct(score(v).alias("score"), (-v["class_label"]).alias("minus_label")))
-    best, only = F.array_max(scores), F.get("vectors", F.lit(0))["class_label"]
-    other = F.coalesce(F.get(F.filter("classes", lambda c: c != only), F.lit(0)), only)
-    top = F.when((F.size("vectors") == 1) & (best["score"] <= 0), other).otherwise(-best["minus_label"])
+    return F.transform("vectors", lambda v: F.struct(score(v).alias("score"), (-v["class_label"]).alias("minus_label")))
+
+
+def other_class() -> Column:
+    """For a model of two classes, the one without a stored vector."""
+    only = F.get("vectors", F.lit(0))["class_label"]
+    return F.coalesce(F.get(F.filter("classes", lambda c: c != only), F.lit(0)), only)
+
+
+def predicted(values: Column) -> Column:
+    """Label that the model in the row's ``vectors`` and ``classes`` gives to raw feature values."""
+    best = F.array_max(class_scores(values))
+    top = F.when((F.size("vectors") == 1) & (best["score"] <= 0), other_class()).otherwise(-best["minus_label"])
     return top.cast("int")
