@@ -24,11 +24,12 @@ from ..sources.tables import read_table
 from .labelled_sample import bounded_sample, held_out
 from .text_arrays import text_slices
 
-#: Labelled documents per language that the filter is built from, and n-grams per language in it.
-SAMPLE, GRAMS = 3_000, 30_000
+#: Labelled documents per language that the filter is built from.
+SAMPLE = 3_000
 #: Least rate of an n-gram in a language, as a share of its highest rate in any language.
 LEAST_SHARE = 0.2
-SLOT_BITS = 20
+#: Slots for each n-gram of the language with the most of them, at least; few n-grams then match by chance.
+SPARE_SLOTS = 16
 HASHES = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 UNKNOWN = "und"
 
@@ -51,33 +52,35 @@ def _grams(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageFilter:
-    """``slices[s][slot]`` has a bit for each of up to 64 languages."""
+    """``slices[s][slot]`` has a bit for each of up to 64 languages; there are ``2 ** slot_bits`` slots."""
 
     languages: tuple[str, ...]
     slices: tuple[np.ndarray, ...]
+    slot_bits: int
 
     @classmethod
     def build(cls, grams: dict[str, np.ndarray]) -> LanguageFilter:
         languages = tuple(sorted(grams))
+        slot_bits = int(SPARE_SLOTS * max(map(len, grams.values()), default=1)).bit_length()
         slices = []
         for start in range(0, len(languages), 64):
             part = languages[start : start + 64]
             kind = next(k for k, bits in ((np.uint8, 8), (np.uint16, 16), (np.uint32, 32), (np.uint64, 64)) if len(part) <= bits)
-            slots = np.zeros(1 << SLOT_BITS, kind)
+            slots = np.zeros(1 << slot_bits, kind)
             for bit, language in enumerate(part):
-                for place in cls.places(grams[language]):
+                for place in cls.places(grams[language], slot_bits):
                     slots[place] |= kind(1 << bit)
             slices.append(slots)
-        return cls(languages, tuple(slices))
+        return cls(languages, tuple(slices), slot_bits)
 
     @staticmethod
-    def places(grams: np.ndarray):
-        return [(grams * np.uint32(h)) >> np.uint32(32 - SLOT_BITS) for h in HASHES]
+    def places(grams: np.ndarray, slot_bits: int):
+        return [(grams * np.uint32(h)) >> np.uint32(32 - slot_bits) for h in HASHES]
 
     def shares(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each text and language, the corrected share of n-grams that the language contains."""
         grams = _grams(data) if len(data) > 3 else np.zeros(0, np.uint32)
-        places = self.places(grams)
+        places = self.places(grams, self.slot_bits)
         first, last = np.minimum(ends[:-1], len(grams)), np.minimum(np.maximum(ends[1:] - 3, ends[:-1]), len(grams))
         count = np.maximum(last - first, 1)
         out = np.zeros((len(first), len(self.languages)))
@@ -102,7 +105,7 @@ def _gram_counts(batches):
         ], names=["lang", "gram", "count"])
 
 
-def learn_languages(labelled: DataFrame, sample: int = SAMPLE, grams: int = GRAMS) -> LanguageFilter:
+def learn_languages(labelled: DataFrame, sample: int = SAMPLE) -> LanguageFilter:
     """A filter from a bounded sample of ``doc_id, text, lang``.
 
     An n-gram belongs to each language in which it is about as common as
@@ -112,8 +115,7 @@ def learn_languages(labelled: DataFrame, sample: int = SAMPLE, grams: int = GRAM
     counts = rows.mapInArrow(_gram_counts, "lang string, gram long, count long").groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     rate = F.col("count") / F.sum("count").over(Window.partitionBy("lang"))
     common = counts.withColumn("rate", rate).withColumn("highest", F.max("rate").over(Window.partitionBy("gram")))
-    order = Window.partitionBy("lang").orderBy(F.desc("rate"), "gram")
-    kept = common.where(F.col("rate") >= LEAST_SHARE * F.col("highest")).withColumn("number", F.row_number().over(order)).where(F.col("number") <= grams)
+    kept = common.where(F.col("rate") >= LEAST_SHARE * F.col("highest"))
     found = kept.groupBy("lang").agg(F.collect_list("gram").alias("grams")).collect()
     return LanguageFilter.build({r.lang: np.array(r.grams, np.uint32) for r in found})
 

@@ -33,8 +33,8 @@ SAMPLE = 4_000
 LEAST_RATIO = 20.0
 #: Its documents would be toxic by chance with at most a probability of exp(-EVIDENCE).
 EVIDENCE = 12.0
-#: Letters in the shortest term, in the shortest one that may be misspelled, and in the longest stem tried. No common
-#: word has more, and as stems match with any ending, misspellings further on in a word are found all the same.
+#: Letters in the shortest stem (shorter terms are whole words), in the shortest term that may be misspelled, and in the
+#: longest stem tried. No common word has more, and as stems match with any ending, misspellings further on in a word are found all the same.
 SHORTEST, FUZZY_FROM, LONGEST = 4, 5, 64
 #: Words of the phrases by which near copies are known.
 PHRASE = 5
@@ -203,9 +203,10 @@ def choose_terms(counts: dict[str, tuple[int, int]], toxic: int, clean: int) ->
 def _stem_counts(sample: DataFrame) -> DataFrame:
     """``stem, toxic, clean``: documents of each kind in which a word begins with the stem."""
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"))
-    marked = sample.select("toxic", F.explode(words).alias("word")).groupBy("toxic", "word").count().where(F.length("word") >= SHORTEST)
+    marked = sample.select("toxic", F.explode(words).alias("word")).groupBy("toxic", "word").count().where("word != ''")
     whole = F.concat("word", F.lit(END))
-    stems = marked.select("toxic", "count", F.explode(F.transform(F.sequence(F.lit(SHORTEST), F.least(F.length(whole), F.lit(LONGEST))), lambda n: F.substring(whole, F.lit(1), n))).alias("stem"))
+    lengths = F.sequence(F.least(F.length(whole), F.lit(SHORTEST)), F.least(F.length(whole), F.lit(LONGEST)))
+    stems = marked.select("toxic", "count", F.explode(F.transform(lengths, lambda n: F.substring(whole, F.lit(1), n))).alias("stem"))
     of = lambda kind: F.sum(F.when(F.col("toxic") == kind, F.col("count")).otherwise(0))
     return stems.groupBy("stem").agg(of(1).alias("a"), of(0).alias("b"))
 

@@ -65,6 +65,11 @@ def test_rare_terms_with_strong_evidence(spark):
     assert predicted(spark, toxicity.learn_toxicity(docs, labels), ["so abominable", "so horrendous", "so fine"]) == [1, 1, 0]
 
 
+def test_short_terms_are_whole_words(spark):
+    docs, labels = labelled(spark, [f"number {k} is an {'oaf' if k % 2 else '蠢'}" for k in range(200)], [f"number {k} is an oafish one" for k in range(400)])
+    assert predicted(spark, toxicity.learn_toxicity(docs, labels), ["an oaf", "so 蠢", "so oafish", "so fine"]) == [1, 1, 0, 0]
+
+
 def test_near_copies_are_no_evidence(spark):
     story = " ".join(f"{k}word" for k in range(200))
     docs, labels = labelled(spark, [f"{story} {k} horrendous" for k in range(40)] + [f"{k} is horrendous" for k in range(200)], [f"number {k} is fine" for k in range(300)])
@@ -99,6 +104,14 @@ def test_more_languages_than_one_mask_holds():
     assert len(known.slices) == 2 and known.languages == tuple(sorted(grams))
 
 
+def test_filter_grows_with_its_grams():
+    """Almost no n-gram matches by chance, however many a language has."""
+    known = languages.LanguageFilter.build({"many": np.arange(0, 900_000, 3, dtype=np.uint32), "one": np.array([1], np.uint32)})
+    others = np.arange(1_000_001, 1_100_000, 3, dtype=np.uint32)
+    held = np.bitwise_and.reduce([known.slices[0][place] for place in known.places(others, known.slot_bits)])
+    assert np.mean(held != 0) < 0.02
+
+
 def test_odd_rows_and_missing_labels(spark):
     schema = "doc_id long, text string, lang string, score double"
     docs = spark.createDataFrame([(1, None, None, 0.0), (2, "", "en", 0.0), (3, "12 34 !", "en", 0.0), (4, "word " * 10_000, None, 0.0)], schema)
