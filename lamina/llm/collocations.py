@@ -5,6 +5,10 @@ frequency, and pairs of ids fall into square tiles: the few tiles that hold most
 are counted in a dense array, the others as sorted coordinates. Frequent pairs then get
 ids by frequency themselves and pair up with the next word, and so on.
 
+The counts of a block leave it as packed arrays, one for each bucket of phrases, and are
+added up bucket by bucket. So Spark moves a few large rows instead of one per phrase, nearly
+all of which are too rare to be kept.
+
 A phrase can only be frequent if its parts are. A bit array of fixed size that holds the
 frequent phrases of one length rules out most longer ones before they are shuffled. It may
 let others pass, however full it is, but never holds a frequent one back.
@@ -17,7 +21,7 @@ from __future__ import annotations
 
 import itertools
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -45,6 +49,9 @@ TILE_BITS = 10
 DENSE_PAIRS = 1 << 15
 #: Bits of a filter, as a power of two.
 FILTER_BITS = 26
+#: Words of text for each bucket of phrases, and the most buckets, as powers of two.
+BUCKET_WORDS_BITS = 20
+MOST_BUCKETS_BITS = 16
 #: Parts in which the phrases of a language are ranked before the final ranking.
 RANK_PARTS = 64
 KEY_BYTES = 8
@@ -115,14 +122,25 @@ def tile_counts(left: np.ndarray, right: np.ndarray, dense: int = DENSE_PAIRS) -
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def _joined_hashes(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """One hash for each phrase whose words are at the same place of all ``parts``."""
+    return reduce(lambda done, part: mixed(done * U64(BASE) + part), parts)
+
+
 def _phrase_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     """One hash for each run of ``size`` words."""
     n = max(0, len(codes) - size + 1)
-    return reduce(lambda done, k: mixed(done * U64(BASE) + codes[k : k + n]), range(1, size), codes[:n])
+    return _joined_hashes([codes[k : k + n] for k in range(size)])
+
 
+def _packed(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, cut at ``ends``."""
+    width = values.itemsize * (values.size // max(1, len(values)))
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((ends * width).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(values))])
 
-def _phrase_counts(size: int, frequent: np.ndarray, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Arrow function from ``text, lang`` to ``key, n`` of phrases whose parts pass the filter of frequent ones."""
+
+def _phrase_counts(size: int, frequent: np.ndarray, seed: int, bucket_bits: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Arrow function from ``text, lang`` to ``bucket, codes, n``: phrases whose parts pass the filter of frequent ones."""
 
     def run(batches):
         for texts in text_slices(batches, limit=BLOCK_BYTES):
@@ -140,7 +158,49 @@ def _phrase_counts(size: int, frequent: np.ndarray, seed: int) -> Callable[[Iter
                 left_at = at[first]
             a, b, n = tile_counts(left, words[at + size - 1])
             parts = [codes[left_at[a] + k] for k in range(size - 1)] + [codes[word_at[b]]]
-            yield pa.record_batch([_keys(np.stack(parts, axis=1)), pa.array(n)], names=["key", "n"])
+            bucket = (_joined_hashes(parts) >> U64(64 - MOST_BUCKETS_BITS)).astype(np.uint16) >> (MOST_BUCKETS_BITS - bucket_bits)
+            order = np.argsort(bucket, kind="stable")
+            ends = np.r_[0, np.cumsum(np.bincount(bucket, minlength=1 << bucket_bits))]
+            filled = np.flatnonzero(np.diff(ends))
+            ends = np.r_[ends[filled], len(order)]
+            yield pa.record_batch([
+                pa.array(filled.astype(np.int32)), _packed(np.stack(parts, axis=1)[order], ends), _packed(n[order].astype(np.int64), ends)
+            ], names=["bucket", "codes", "n"])
+
+    return run
+
+
+def _groups(ordered: Sequence[np.ndarray]) -> np.ndarray:
+    """Where runs of equal rows start; a row has one value in each of the ``ordered`` arrays."""
+    return np.flatnonzero(np.r_[True, reduce(np.logical_or, [x[1:] != x[:-1] for x in ordered])])
+
+
+def bucket_totals(codes: np.ndarray, n: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of ``codes`` whose ``n`` add up to at least ``least``, and these sums."""
+    if len(codes):
+        # Hashes rule out nearly all rows; phrases that share one by chance are told apart below.
+        hashes = _joined_hashes(list(codes.T))
+        order = np.argsort(hashes)
+        start = _groups([hashes[order]])
+        enough = np.add.reduceat(n[order], start) >= least
+        rows = order[np.repeat(enough, np.diff(np.r_[start, len(order)]))]
+        codes, n = codes[rows], n[rows]
+    if not len(codes):
+        return codes, n
+    order = np.lexsort(codes.T)
+    codes, n = codes[order], n[order]
+    start = _groups(list(codes.T))
+    total = np.add.reduceat(n, start)
+    return codes[start][total >= least], total[total >= least]
+
+
+def _frequent_phrases(size: int, least: int) -> Callable[[pa.Table], pa.Table]:
+    """Arrow function from the rows of a bucket to ``key, a`` of its frequent phrases."""
+
+    def run(bucket):
+        codes, n = (np.frombuffer(b"".join(bucket.column(c).to_pylist()), kind) for c, kind in (("codes", U64), ("n", np.int64)))
+        codes, total = bucket_totals(codes.reshape(-1, size), n, least)
+        return pa.table({"key": _keys(codes), "a": pa.array(total)})
 
     return run
 
@@ -214,11 +274,12 @@ def collocations(
     texts = documents.select("text", F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
     words, seed = _vocabulary(texts)
     known = words.where(F.col("n") >= least_count).select("key", F.lit(1).alias("size"), "lang", F.col("word").alias("phrase"), F.col("n").alias("a"))
+    n_words = words.agg(F.sum("n")).first()[0] or 0
+    bucket_bits = min(MOST_BUCKETS_BITS, max(6, (n_words >> BUCKET_WORDS_BITS).bit_length()))
     last, phrases = known, None
     for size in range(2, most_words + 1):
-        counts = texts.mapInArrow(_phrase_counts(size, _filter(last, size - 1), seed), "key binary, n long")
-        # Each block has counted its own phrases, so counting again before the shuffle would only take memory.
-        counts = written(counts.repartition("key").groupBy("key").agg(F.sum("n").alias("a")).where(F.col("a") >= least_count), "phrase_counts")
+        counts = texts.mapInArrow(_phrase_counts(size, _filter(last, size - 1), seed, bucket_bits), "bucket int, codes binary, n binary")
+        counts = written(counts.groupBy("bucket").applyInArrow(_frequent_phrases(size, least_count), "key binary, a long"), "phrase_counts")
         last = written(_scored(counts, lookup(known), size), "phrases")
         known = known.unionByName(last.select(known.columns))
         phrases = last if phrases is None else phrases.unionByName(last)

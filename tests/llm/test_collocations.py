@@ -4,9 +4,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from lamina.llm.collocations import collocations, document_collocations, ranked, tile_counts
+from lamina.llm.collocations import _phrase_counts, bucket_totals, collocations, document_collocations, ranked, tile_counts
 from lamina.llm.text_arrays import split_words, word_hashes
 
 
@@ -72,6 +73,24 @@ def test_tiles_count_all_pairs():
         assert Counter(dict(zip(zip(a.tolist(), b.tolist()), n.tolist()))) == Counter(zip(left.tolist(), right.tolist()))
 
 
+def test_buckets_add_up_equal_phrases():
+    rng = np.random.default_rng(5)
+    codes, n = rng.integers(0, 12, (5000, 3)).astype(np.uint64), rng.integers(1, 4, 5000)
+    expected = Counter()
+    for row, k in zip(map(tuple, codes.tolist()), n.tolist(), strict=True):
+        expected[row] += k
+    found, total = bucket_totals(codes, n, 8)
+    assert dict(zip(map(tuple, found.tolist()), total.tolist(), strict=True)) == {p: a for p, a in expected.items() if a >= 8}
+
+
+def test_a_block_sends_few_rows_however_many_phrases_it_has():
+    text = " ".join(f"w{k}" for k in np.random.default_rng(1).integers(0, 5000, 50_000))
+    every = np.full(1 << 20, 2**64 - 1, np.uint64)
+    rows = [b for b in _phrase_counts(2, every, 0, 6)(iter([pa.record_batch([[text], ["en"]], names=["text", "lang"])]))]
+    assert sum(len(b) for b in rows) <= 64
+    assert sum(np.frombuffer(x, np.int64).sum() for b in rows for x in b.column("n").to_pylist()) == 49_999
+
+
 def test_long_periodic_words_differ():
     """Two words of a pattern for which polynomials modulo a power of two are equal."""
     flips = [bin(i).count("1") % 2 for i in range(4096)]
