@@ -254,6 +254,11 @@ def test_stream_answers_do_not_depend_on_the_order_of_arrival(spark, scratch, or
     assert sorted((r.request_id, r.pos) for r in stream.read_answers(spark, sink).collect()) == [(6, 0), (7, 0), (8, 0)]
 
 
+def test_stream_state_needs_no_python_per_request(spark):
+    plan = stream.earliest_deliveries(_requests(spark))._jdf.queryExecution().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan and "Python" not in plan
+
+
 @pytest.mark.parametrize("extra", [', "z": {}', ', "request": {"instances": [[9, 9]]}', ', "complete": true} {', ', true] [', " 1", "]"])
 def test_text_after_the_body_makes_it_malformed(spark, extra):
     """Bodies with further text, made up for the test."""
