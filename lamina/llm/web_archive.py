@@ -1,11 +1,13 @@
 """Content-addressed web archive.
 
-An archive is a folder with two tables. ``payloads`` holds the bytes of each
-distinct payload once, under its SHA-256 digest. ``records`` holds the exact
-header bytes of every WARC record and the digest of its payload. Joining the two
-gives the original records back. Records that repeat an earlier payload are
+An archive is a folder. ``warc`` holds the archive proper: gzip-compressed WARC files,
+from which the records are read back. Records that repeat an earlier payload are
 ``revisit`` records, which refer to the record that holds it.
 
+The files are put together from two tables beside them. ``payloads`` holds the bytes of
+each distinct payload once, under its SHA-256 digest. ``records`` holds the exact header
+bytes of every WARC record and the digest of its payload.
+
 Defined results: null html is an empty payload, and a null url leaves the target
 URI out. Pages that repeat a ``page_id`` and its html share one record type. An
 empty table gives an empty archive; other columns are ignored.
@@ -13,9 +15,15 @@ empty table gives an empty archive; other columns are ignored.
 
 from __future__ import annotations
 
+import gzip
+import hashlib
+import io
+import re
+from collections.abc import Iterator
 from functools import reduce
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +33,10 @@ from .shared_tables import written
 
 #: Payloads below this many bytes are stored as responses each time: a revisit would save nothing.
 REVISIT_BYTES = 100
+#: Bytes of payload in a WARC file, about. A task reads its files whole.
+FILE_BYTES = 32 << 20
+#: Records that are handed to Spark at once.
+BATCH_RECORDS = 1000
 CRLF = "\r\n"
 LINE_BREAKS = "\n\x0b\x0c\r\x85\u2028\u2029"
 
@@ -73,6 +85,8 @@ def write_archive(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z
     # Copies of a payload collapse inside each task first, so a page with very many copies is no hot group.
     stored = pages.select(digest.alias("digest"), payload.alias("payload")).dropDuplicates(["digest"])
     stored.write.option("compression", "zstd").parquet(f"{path}/payloads")
+    mean = prints.agg(F.avg("bytes")).first()[0] or 0
+    write_warc(pages.sparkSession, path, f"{path}/warc", max(1, int(FILE_BYTES / (mean + 1))))
 
 
 def _field(name: str) -> Column:
@@ -81,24 +95,68 @@ def _field(name: str) -> Column:
     return F.regexp_extract(fields, rf"\r\n{name}: ([^\r]*)", 1)
 
 
+def warc_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes, bytes]]:
+    """The records of a gzip-compressed WARC file: fields, header with HTTP head, and payload."""
+    with gzip.open(io.BytesIO(data)) as file:
+        while line := file.readline():
+            lines = [line]
+            while (line := file.readline()) != b"\r\n":
+                if not line:
+                    raise ValueError("a WARC file ends within a header")
+                lines.append(line)
+            fields = dict(x.decode().rstrip(CRLF).split(": ", 1) for x in lines[1:])
+            size = int(fields["Content-Length"])
+            block = file.read(size)
+            if len(block) != size or file.read(4) != b"\r\n\r\n":
+                raise ValueError("a WARC record is not as long as its header says")
+            head, _, payload = block.partition(b"\r\n\r\n")
+            yield fields, b"".join([*lines, b"\r\n", head, b"\r\n\r\n"]), payload
+
+
+def _page_number(uri: str | None) -> int | None:
+    found = re.fullmatch(r"<urn:page:(-?\d+)>", uri or "")
+    return int(found[1]) if found else None
+
+
+RECORD_SCHEMA = "record_id long, record_type string, refers_to long, payload_bytes long, payload_digest string, header binary"
+
+
+def _parsed_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Arrow function from the ``content`` of WARC files to ``RECORD_SCHEMA``; a revisit has no size of its own."""
+    kinds = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+    names = [column.split()[0] for column in RECORD_SCHEMA.split(", ")]
+    batch_of = lambda rows: pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows, strict=True), kinds, strict=True)], names=names)
+    rows = []
+    for batch in batches:
+        for content in batch.column("content"):
+            for fields, header, payload in warc_records(content.as_py()):
+                digest, size = fields["WARC-Payload-Digest"].removeprefix("sha256:"), None
+                if fields["WARC-Type"] == "response":
+                    size = len(payload)
+                    if hashlib.sha256(payload).hexdigest() != digest:
+                        raise ValueError(f"archive payload does not match its digest {digest}")
+                rows.append((_page_number(fields["WARC-Record-ID"]), fields["WARC-Type"], _page_number(fields.get("WARC-Refers-To")), size, digest, header))
+                if len(rows) == BATCH_RECORDS:
+                    yield batch_of(rows)
+                    rows = []
+    if rows:
+        yield batch_of(rows)
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of an archive, with payload sizes and digests recomputed from the stored bytes.
+    """The records in the WARC files of an archive, with sizes and digests recomputed from the payloads.
 
     Returns ``record_id, record_type, refers_to, payload_bytes, payload_digest,
-    header``. A stored payload that no longer matches its digest fails the job.
+    header``. A revisit has the payload of the response it refers to. A payload that
+    does not match its digest, or that is missing, fails the job.
     """
-    actual = F.sha2("payload", 256)
-    sound = F.when(actual == F.col("digest"), actual).otherwise(
-        F.raise_error(F.concat(F.lit("archive payload does not match its digest "), "digest")).cast("string")
-    )
-    payloads = spark.read.parquet(f"{path}/payloads").select(
-        "digest", F.octet_length("payload").cast("long").alias("payload_bytes"), sound.alias("payload_digest")
-    )
-    number = lambda name: F.regexp_extract(_field(name), r"<urn:page:(-?\d+)>", 1).try_cast("long")
-    return spark.read.parquet(f"{path}/records").join(written(payloads, "verified_payloads"), "digest").select(
-        number("WARC-Record-ID").alias("record_id"), _field("WARC-Type").alias("record_type"),
-        number("WARC-Refers-To").alias("refers_to"), "payload_bytes", "payload_digest", "header",
-    )
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(f"{path}/warc").select("content")
+    records = written(files.mapInArrow(_parsed_files, RECORD_SCHEMA), "archive_records")
+    revisit = F.col("record_type") == "revisit"
+    held = records.where(~revisit & (F.col("payload_bytes") >= REVISIT_BYTES)).groupBy("payload_digest").agg(F.max("payload_bytes").alias("held"))
+    missing = F.raise_error(F.concat(F.lit("the archive lacks the payload "), "payload_digest")).cast("long")
+    revisits = records.where(revisit).join(held, "payload_digest", "left").withColumn("payload_bytes", F.coalesce("held", missing))
+    return records.where(~revisit).unionByName(revisits.select(records.columns))
 
 
 def original_records(spark: SparkSession, path: str) -> DataFrame:
@@ -111,10 +169,10 @@ def original_records(spark: SparkSession, path: str) -> DataFrame:
     return plain.union(full).select(F.concat("header", "payload", F.lit((CRLF * 2).encode())).alias("record"))
 
 
-def write_warc(spark: SparkSession, path: str, target: str) -> None:
-    """Export an archive as gzip-compressed WARC files in the new folder ``target``."""
+def write_warc(spark: SparkSession, path: str, target: str, file_records: int = 0) -> None:
+    """Write the records as gzip-compressed WARC files in the new folder ``target``, at most ``file_records`` in each (0: any number)."""
     lines = original_records(spark, path).select(F.expr("cast(substring(record, 1, octet_length(record) - 4) as string)").alias("record"))
-    lines.write.option("lineSep", CRLF * 2).option("compression", "gzip").text(target)
+    lines.write.option("maxRecordsPerFile", file_records).option("lineSep", CRLF * 2).option("compression", "gzip").text(target)
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:

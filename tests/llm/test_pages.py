@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import os
+import shutil
 import time
 
 from lamina.llm import page_text, web_archive
@@ -55,6 +56,18 @@ def test_exported_files_hold_every_payload(spark, scratch):
     assert found == {k: (b"revisit", b"") if k == 2 else (b"response", (html or "").encode()) for k, _, html in PAGES}
 
 
+def test_records_are_read_from_the_warc_files(spark, scratch):
+    path = scratch + "/archive"
+    web_archive.write_archive(pages(spark, PAGES), path)
+    # Only the WARC files are needed to read the archive.
+    os.makedirs(scratch + "/copy/warc")
+    for name in os.listdir(path + "/warc"):
+        if name.endswith(".gz"):
+            shutil.copy(f"{path}/warc/{name}", f"{scratch}/copy/warc/{name}")
+    read = lambda folder: sorted(tuple(r) for r in web_archive.read_records(spark, folder).drop("refers_to").collect())
+    assert len(read(path)) == len(PAGES) and read(scratch + "/copy") == read(path)
+
+
 def test_text_of_marked_and_recurring_parts(spark):
     box = "<div><h3>Read next</h3><ul><li>One</li><li>Two</li></ul></div>"
     page = (
