@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from ..functions.columns import col
 from .newton import added_up, with_ones
-from .part_models import PartModel, columns_of, fit_side_by_side, part_moments
+from .part_models import PartModel, columns_of, fit_overlapping, part_moments
 
 
 def fit_folds(rows: DataFrame, features: Sequence[str], label: str, fold: str = "fold", C: float = 1.0) -> list[PartModel]:
@@ -26,7 +26,7 @@ def fit_penalties(rows: DataFrame, features: Sequence[str], label: str, penaltie
     moments = part_moments(rows, features, label, fold)
     folds = sorted(moments["part"].unique().tolist())
     models = {c: [PartModel(k, [other for other in folds if other != k], moments, features, c) for k in folds] for c in penalties}
-    fit_side_by_side(rows, [m for of in models.values() for m in of], features, label, fold)
+    fit_overlapping(rows, [m for of in models.values() for m in of], moments, features, label, fold)
     return models
 
 

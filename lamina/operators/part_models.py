@@ -37,9 +37,18 @@ class PartModel:
         self.n, self.mean = int(n.sum()), (n * means).sum(axis=0) / n.sum()
         spread = (n * (variances + (means - self.mean) ** 2)).sum(axis=0) / n.sum()
         self.scale = np.array([effective_scale(float(s), float(m)) for s, m in zip(np.sqrt(spread), self.mean, strict=True)])
+        self.C = C
         self.steps = newton_steps(len(self.classes), len(features), C)
         self.w, self.done = next(self.steps), False
 
+    def start_from(self, other: "PartModel") -> None:
+        """Begin with the weights of a fitted model of the same classes, put in terms of this model's scaler."""
+        coef = other.w[:, :-1] / other.scale
+        intercept = other.w[:, -1] + coef @ (self.mean - other.mean)
+        start = np.hstack([coef * self.scale, intercept[:, None]])
+        self.steps = newton_steps(len(self.classes), len(self.mean), self.C, start=start)
+        self.w = next(self.steps)
+
     def inputs(self, x: np.ndarray) -> np.ndarray:
         return np.hstack([(x[:, :-1] - self.mean) / self.scale, x[:, -1:]])
 
@@ -124,6 +133,21 @@ def fit_side_by_side(
     return [m for m in models if m.done]
 
 
+def fit_overlapping(rows: DataFrame, models: Sequence[PartModel], moments: pd.DataFrame, features: Sequence[str], label: str, part: str) -> list[PartModel]:
+    """Train ``models`` that share most of their rows, as :func:`fit_side_by_side` does.
+
+    One model of all their rows is fitted first. The others start from its weights, so
+    they need one or two passes instead of about ten, and end at the same optimum.
+    """
+    if len(models) > 1:
+        common = PartModel("common", sorted({p for m in models for p in m.parts.tolist()}), moments, features)
+        for fitted in fit_side_by_side(rows, [common], features, label, part, skip_failed=True):
+            for model in models:
+                if model.classes == fitted.classes:
+                    model.start_from(fitted)
+    return fit_side_by_side(rows, models, features, label, part)
+
+
 def fit_here(pdf: pd.DataFrame, features: Sequence[str], label: str) -> PartModel | None:
     """One model of rows that fit into a task; None if they cannot train one."""
     x, labels = with_ones(pdf, features), pdf[label].to_numpy()

@@ -7,11 +7,13 @@ from collections import defaultdict
 from statistics import median
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from lamina.operators.medians import exact_medians
 from lamina.operators.ranking import roc_auc
+from lamina.operators.part_models import PartModel
 from lamina.plans import backtests, repair, upgrades
 from lamina.plans.store import read_manifest
 from lamina.session import WORKSPACE_CONF
@@ -220,3 +222,28 @@ def test_replayed_requests(spark, source, own_workspace):
     assert {(r["request_id"], r["pos"]): (r["live_run_id"], r["live_predicted"], r["newest_run_id"], r["newest_predicted"]) for r in rows} == expected
     changes = spark.read.parquet(output(own_workspace, "replay_served_versions", "changes")).agg(F.sum("n_changed")).first()[0]
     assert changes == sum(old != new for run, old, _, new in expected.values() if run)
+
+
+@pytest.mark.parametrize("n_classes", [2, 3])
+def test_a_shared_start_saves_passes_and_keeps_the_optimum(n_classes):
+    rng = np.random.default_rng(n_classes)
+    labels, parts = rng.integers(0, n_classes, 6000), rng.integers(0, 5, 6000)
+    x = np.hstack([rng.normal(50, 3, (6000, 2)) + 8 * labels[:, None], np.ones((6000, 1))])
+    groups = [(p, c, x[(parts == p) & (labels == c)]) for p in range(5) for c in range(n_classes)]
+    moments = pd.DataFrame([
+        {"part": p, "label": c, "n": len(g)} | {f"mean{k}": g[:, k].mean() for k in range(2)} | {f"var{k}": g[:, k].var() for k in range(2)}
+        for p, c, g in groups
+    ])
+
+    def passes(model):
+        here, n = np.isin(parts, model.parts), 0
+        while not model.done:
+            model.advance(model.sums(x[here], labels[here]))
+            n += 1
+        return n
+
+    common, alone, helped = (PartModel(k, of, moments, ["a", "b"]) for k, of in enumerate([range(5), range(1, 5), range(1, 5)]))
+    passes(common)
+    helped.start_from(common)
+    assert passes(helped) <= passes(alone) - 3
+    assert np.allclose(helped.w, alone.w, atol=1e-7)
