@@ -14,7 +14,7 @@ from ..operators import quality, registry, scaler, split
 from ..operators.cross_validation import fit_penalties, mean_log_loss
 from ..operators.logreg import NEWTON, FitSettings, TrainingError, class_labels, fit
 from ..operators.newton import added_up, with_ones
-from ..operators.part_models import PartModel, columns_of, fit_each_group, fit_side_by_side, part_moments
+from ..operators.part_models import PartModel, columns_of, fit_each_group, fit_overlapping, part_moments
 from ..session import run_folder, saved
 from ..sources.tables import (
     MEASUREMENT_FEATURES as FEATURES,
@@ -84,8 +84,8 @@ def backtest(rows: DataFrame, features: Sequence[str], label: str, month: str) -
     """The result of :func:`monthly_backtest` for stored rows whose ``month`` counts months since the year 0."""
     moments = part_moments(rows, features, label, month)
     months = sorted(moments["part"].unique().tolist())
-    fresh = fit_side_by_side(
-        rows, [PartModel(m, months[:k], moments, features) for k, m in enumerate(months) if k], features, label, month
+    fresh = fit_overlapping(
+        rows, [PartModel(m, months[:k], moments, features) for k, m in enumerate(months) if k], moments, features, label, month
     )
     sent = [m.without_steps() for m in fresh]
 
