@@ -147,8 +147,8 @@ def evaluate_stored_model(spark: SparkSession, base_dir: str, model_uri: str | N
         raise LookupError(f"no stored parameters for {model_uri or MAIN_MODEL!r}")
     out = run_folder(spark, "evaluate_stored_model")
     test, _ = _test_split(spark, base_dir, f"{out}/specimens")
-    inputs = registry.feature_values(FEATURES)
-    scored = test.crossJoin(registry.place_features(model, FEATURES)).select(col(LABEL), F.when(registry.usable(inputs), registry.predicted(inputs)).alias("predicted"))
+    pairs = test.crossJoin(registry.place_features(model, FEATURES)).withColumn("inputs", registry.feature_values(FEATURES))
+    scored = pairs.select(col(LABEL), F.when(registry.usable(F.col("inputs")), registry.predicted(F.col("inputs"))).alias("predicted"))
     counts = saved(metrics.pair_counts(scored, LABEL, "predicted"), f"{out}/pair_counts")
     metrics.confusion_matrix(counts).write.parquet(f"{out}/confusion")
     return saved(metrics.metrics_table(counts), f"{out}/metrics")
@@ -164,9 +164,10 @@ def evaluate_all_registered(spark: SparkSession, base_dir: str) -> DataFrame:
     models = registered_models(spark, base_dir)
     test, info = _test_split(spark, base_dir, f"{out}/specimens")
     # Every test row is wanted for every run, so this join has no key.
-    pairs = test.crossJoin(registry.place_features(models, FEATURES)).withColumn("inputs", registry.feature_values(FEATURES)).where(registry.usable(F.col("inputs")))
+    pairs = test.crossJoin(registry.place_features(models, FEATURES)).withColumn("inputs", registry.feature_values(FEATURES))
     code = F.when(F.size("classes") == 2, F.least(col(LABEL), F.lit(1))).otherwise(col(LABEL))
-    scored = pairs.select("run_id", F.get("classes", code).alias("t"), registry.predicted(F.col("inputs")).alias("p"))
+    label = F.when(registry.usable(F.col("inputs")), registry.predicted(F.col("inputs")))
+    scored = pairs.select("run_id", F.get("classes", code).alias("t"), label.alias("p"))
     # The pair counts (runs x K^2 rows) are written once; every metric reads them.
     counts = saved(metrics.pair_counts(scored, "t", "p", ["run_id"]), f"{out}/pair_counts")
     macro = metrics.class_report(counts, ["run_id"]).groupBy("run_id").agg(F.avg("f1").alias("macro_f1"))

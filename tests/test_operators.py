@@ -237,6 +237,37 @@ def test_model_table_scoring_matches_column_expressions(spark):
         assert r.got == (None if bad else r[f"p{r.run_id}"])
 
 
+def test_models_of_any_size_give_equal_scores_to_the_smaller_label(spark):
+    from lamina.operators import registry
+
+    def model(n_features, classes):
+        names = tuple(f"x{k}" for k in range(n_features))
+        vectors = classes[1:] if len(classes) == 2 else classes
+        # The first two vectors are equal, so their scores tie.
+        coef = tuple(tuple((max(c, 1) % 7 - 2) * (k % 3 - 1.0) for k in range(n_features)) for c, _ in enumerate(vectors))
+        return LinearClassifier(names, (0.5,) * n_features, (2.0,) * n_features, classes, vectors, coef, (0.0,) * len(vectors))
+
+    columns = [f"x{k}" for k in range(registry.MOST_TERMS + 2)]
+    models = {1: model(3, (2, 5)), 2: model(3, (1, 4, 6)), 3: model(len(columns), (2, 5)), 4: model(3, tuple(range(registry.MOST_VECTORS + 2)))}
+    table = registry.model_table(
+        spark.createDataFrame([(k, list(m.features), list(m.classes)) for k, m in models.items()], "run_id bigint, feature_names array<string>, classes array<int>"),
+        spark.createDataFrame([(k, *r) for k, m in models.items() for r in m.params_rows()], "run_id bigint, param string, class_label int, feature string, value double"),
+    )
+    rows = [tuple(float((i * (k + 1)) % 5) for k in range(len(columns))) for i in range(20)]
+    df = spark.createDataFrame(rows, columns).withColumns({f"p{k}": m.predict_columns(m.features) for k, m in models.items()})
+    x = registry.feature_values(columns)
+    got = df.crossJoin(registry.place_features(table, columns)).select("*", F.when(registry.usable(x), registry.predicted(x)).alias("got")).collect()
+    assert len(got) == 80 and all(r.got == r[f"p{r.run_id}"] for r in got)
+    assert len({(r.run_id, r.got) for r in got}) > 6
+
+
+def test_counting_pairs_computes_each_prediction_once(spark):
+    pairs = spark.range(10).select((F.col("id") % 2).alias("t"), F.when(F.col("id") > 1, F.sqrt("id")).alias("p"))
+    counts = metrics.pair_counts(pairs, "t", "p")
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("SQRT(") == 1
+    assert {tuple(r) for r in counts.select("t", "p", "n").collect()} == {(0, 1, 1), (1, 1, 1), (0, 2, 3), (1, 2, 2), (1, 3, 1)}
+
+
 def test_confusion_matrix_of_many_classes(spark):
     pairs = spark.range(1000).select(F.col("id").cast("int").alias("t"), ((F.col("id") + 1) % 1000).cast("int").alias("p"))
     cells = metrics.confusion_matrix(metrics.pair_counts(pairs, "t", "p"))
