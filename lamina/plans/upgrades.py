@@ -82,7 +82,7 @@ def _with_answers(requests: DataFrame, models: DataFrame, name: str) -> DataFram
     fits = F.forall("instances", lambda v: F.size(v) == F.size("feature_names"))
     versions = models.select(F.col("run_id").alias(f"{name}_run_id"), "feature_names", "classes", "vectors")
     return requests.join(versions, f"{name}_run_id", "left").withColumn(
-        f"{name}_predicted", F.when(fits, F.transform("instances", registry.predicted))
+        f"{name}_predicted", F.when(fits, F.transform("instances", registry.predicted_in_lambda))
     ).drop("feature_names", "classes", "vectors")
 
 
