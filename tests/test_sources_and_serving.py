@@ -264,3 +264,26 @@ def test_text_after_the_body_makes_it_malformed(spark, extra):
     """Bodies with further text, made up for the test."""
     bodies = spark.createDataFrame([('{"instances": [[1, 2]]}' + extra,), (' {"instances": [[1, 2]], "complete": "x"}\n',)], "body string")
     assert [r.structure_ok for r in req.with_parsed_body(bodies).collect()] == [False, True]
+
+
+def test_requests_for_one_model_stay_in_their_tasks(spark, scratch):
+    from datetime import datetime
+
+    from lamina.operators.linear import LinearClassifier
+    from lamina.plans.serving import score_request_table
+    from lamina.plans.store import served_model, store_model
+
+    model = LinearClassifier(("a",), (0.0,), (1.0,), (0, 1), (1,), ((1.0,),), (0.0,))
+    store_model(spark, model, None, f"{scratch}/models", "only", lambda: datetime(2026, 1, 1))
+    # Made-up requests.
+    rows = [(i, "only", f'{{"instances": [[{i - 10}]]}}') for i in range(20)]
+    requests = spark.createDataFrame(rows, "request_id long, model_name string, body string")
+    # Streams plan their joins before they know any real size.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        answers = score_request_table(requests, served_model(spark, f"{scratch}/models", "only"))
+        plan = answers._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert {r.request_id: r.predicted for r in answers.collect()} == {i: int(i > 10) for i in range(20)}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
